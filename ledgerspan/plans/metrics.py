@@ -305,3 +305,78 @@ def metrics_by_account_type(
         F.coalesce("daily_active_users", F.lit(0).cast("long")).alias("daily_active_users"),
         F.coalesce("users_with_open_account", F.lit(0).cast("long")).alias("users_with_open_account"),
     )
+
+
+# -- estimated counts ----------------------------------------------------------
+
+# Relative standard error of the HyperLogLog++ estimates: 1% keeps nearly
+# every estimate within 5% of the exact count.
+APPROX_RSD = 0.01
+# log2 of the number of buckets of the mergeable sketches behind rolling
+# estimates (about 1.1% relative standard error).
+SKETCH_LG_K = 13
+
+
+def approx_daily_active_users(transactions: DataFrame, dim: DataFrame) -> DataFrame:
+    """(date, daily_active_users) estimated with HyperLogLog++.
+
+    Works on the undeduplicated (date, user) pairs of the activity join:
+    each map task folds its rows into one small sketch per day, so neither
+    the distinct (date, user) shuffle nor any per-user state is needed.
+    """
+    return (
+        activity_pairs(transactions, dim)
+        .groupBy("date")
+        .agg(F.approx_count_distinct("user_id_hashed", APPROX_RSD).alias("daily_active_users"))
+    )
+
+
+def approx_rolling_active_users(
+    transactions: DataFrame, dim: DataFrame, activity: DataFrame, calendar: DataFrame, as_of: dt.date,
+    days: int = ROLLING_DAYS,
+) -> DataFrame:
+    """(date_day, seven_day_active_users) estimated from mergeable day sketches.
+
+    One HLL sketch per activity day, each copied to the ``days`` spine days it
+    counts toward and merged there.  The copies are sketches, not users, so
+    the shuffle is days times sketch size however many users there are.
+    """
+    per_day = activity_pairs(transactions, dim).groupBy("date").agg(
+        F.hll_sketch_agg("user_id_hashed", SKETCH_LG_K).alias("__sketch")
+    )
+    spread = per_day.select(
+        F.explode(F.sequence(F.col("date"), F.date_add(F.col("date"), days - 1))).alias("date_day"), "__sketch"
+    )
+    merged = spread.groupBy("date_day").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("__sketch", True)).alias("seven_day_active_users")
+    )
+    spine = fact_spine(calendar, activity, as_of)
+    return spine.join(merged, "date_day", "left").select(
+        "date_day", F.coalesce("seven_day_active_users", F.lit(0).cast("long")).alias("seven_day_active_users")
+    )
+
+
+def approx_users_with_open_account(activity: DataFrame, dim: DataFrame, calendar: DataFrame, as_of: dt.date) -> DataFrame:
+    """(date_day, users_with_open_account) for dashboards.
+
+    The interval sweep behind the exact count reads one row per period and
+    never expands users times days, which is already cheaper than building a
+    sketch per day; so the estimate is the exact count.
+    """
+    return users_with_open_account(activity, dim, calendar, as_of)
+
+
+def approx_monthly_active_users(transactions: DataFrame, dim: DataFrame, activity: DataFrame, calendar: DataFrame,
+                                as_of: dt.date) -> DataFrame:
+    """(month_start_date, monthly_active_users) estimated with HyperLogLog++."""
+    spine = fact_spine(calendar, activity, as_of)
+    months = spine.select(F.trunc("date_day", "month").alias("month_start_date")).distinct()
+    counts = (
+        activity_pairs(transactions, dim)
+        .where(F.col("date") <= F.lit(as_of))
+        .groupBy(F.trunc("date", "month").alias("month_start_date"))
+        .agg(F.approx_count_distinct("user_id_hashed", APPROX_RSD).alias("monthly_active_users"))
+    )
+    return months.join(counts, "month_start_date", "left").select(
+        "month_start_date", F.coalesce("monthly_active_users", F.lit(0).cast("long")).alias("monthly_active_users")
+    )
