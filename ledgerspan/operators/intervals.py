@@ -31,7 +31,9 @@ def _valid(df: DataFrame, start: str, end: str) -> DataFrame:
     return df.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end)))
 
 
-def disjoint_intervals(df: DataFrame, by: Sequence[str], start: str, end: str) -> DataFrame:
+def disjoint_intervals(
+    df: DataFrame, by: Sequence[str], start: str, end: str, *, unique_starts: bool = False
+) -> DataFrame:
     """Cut each group's inclusive [start, end] intervals so none overlap.
 
     Returns (by..., start, end) covering exactly the days the input covers,
@@ -40,8 +42,15 @@ def disjoint_intervals(df: DataFrame, by: Sequence[str], start: str, end: str) -
     longest (a map-side-combined aggregation); then, per group in start
     order, each start moves past the furthest end seen so far, and intervals
     left empty disappear.
+
+    ``unique_starts=True`` skips the first aggregation when the caller knows
+    (group, start) is already unique, as for daily activity, which holds at
+    most one row per group and day; the window then still sees at most one row
+    per distinct day of a group.
     """
-    longest = _valid(df, start, end).groupBy(*by, start).agg(F.max(end).alias(end))
+    longest = _valid(df, start, end)
+    if not unique_starts:
+        longest = longest.groupBy(*by, start).agg(F.max(end).alias(end))
     earlier = Window.partitionBy(*by).orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
     reach = F.max(end).over(earlier)
     trimmed = longest.withColumn(
@@ -76,14 +85,17 @@ def coverage_changes(
     start: str,
     end: str,
     group_by: Sequence[str] = (),
+    *,
+    unique_starts: bool = False,
 ) -> DataFrame:
     """Day-to-day changes in the number of distinct entities covering a day.
 
     Returns (group_by..., day, delta): the running sum of ``delta`` over days,
     per group, is the number of distinct ``entity`` values with an interval
     covering that day.  Only days where the count changes appear.
+    ``unique_starts`` is passed to ``disjoint_intervals``.
     """
-    disjoint = disjoint_intervals(intervals, [*group_by, *entity], start, end)
+    disjoint = disjoint_intervals(intervals, [*group_by, *entity], start, end, unique_starts=unique_starts)
     return (
         _edges(disjoint, list(group_by), start, end)
         .groupBy(*group_by, "day")

@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,8 +43,11 @@ def _day_end(day: dt.date) -> dt.datetime:
 class Model:
     """The account model over one folder of raw logs, built lazily.
 
-    Each property is a lazy DataFrame; a query built from several of them
-    shares their plans, and Spark reuses the shuffles they have in common.
+    Each property is a lazy DataFrame.  The dimension and the daily activity
+    feed several branches of one query (spine bounds, daily, rolling and open
+    counts), each pruning different columns, so Spark could not reuse their
+    shuffles; they are persisted (memory, spilling to disk) and computed once
+    per query.  A lost executor's blocks are recomputed from their lineage.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DAY,
@@ -65,7 +69,7 @@ class Model:
 
     @cached_property
     def dim(self) -> DataFrame:
-        return M.dim_account(self.history)
+        return M.dim_account(self.history).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -77,7 +81,7 @@ class Model:
 
     @cached_property
     def activity(self) -> DataFrame:
-        return M.user_activity_daily(self.transactions, self.dim)
+        return M.user_activity_daily(self.transactions, self.dim).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def fact(self) -> DataFrame:

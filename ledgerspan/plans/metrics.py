@@ -111,8 +111,12 @@ def _activity_windows(activity: DataFrame, days: int) -> DataFrame:
 
 
 def rolling_changes(activity: DataFrame, days: int = ROLLING_DAYS) -> DataFrame:
-    """Changes in the number of users active in the ``days`` days ending on a day."""
-    return coverage_changes(_activity_windows(activity, days), ["user_id_hashed"], "start", "end")
+    """Changes in the number of users active in the ``days`` days ending on a day.
+
+    ``activity`` is distinct on (date, user), so each user's windows already
+    have distinct starts and the pre-aggregation is skipped.
+    """
+    return coverage_changes(_activity_windows(activity, days), ["user_id_hashed"], "start", "end", unique_starts=True)
 
 
 def open_changes(dim: DataFrame, as_of: dt.date, entity: str = "user_id_hashed") -> DataFrame:
