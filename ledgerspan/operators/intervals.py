@@ -69,7 +69,8 @@ def expand_days(intervals: DataFrame, start: str, end: str, day: str) -> DataFra
     return intervals.select(F.explode(F.sequence(F.col(start), F.col(end))).alias(day), *others)
 
 
-def _edges(df: DataFrame, keep: Sequence[str], start: str, end: str, weight=F.lit(1)) -> DataFrame:
+def _edges(df: DataFrame, keep: Sequence[str], start: str, end: str) -> DataFrame:
+    weight = F.lit(1)
     edge = F.explode(
         F.array(
             F.struct(F.col(start).alias("day"), weight.alias("delta")),

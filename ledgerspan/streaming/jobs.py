@@ -9,6 +9,11 @@ log holds each batch exactly once; the checkpoint lets a restarted query
 resume where it stopped.  The current table is the change log folded by key
 with the same merge the state uses (max, min or "seen"), which is idempotent.
 
+Each job takes an optional ``root`` folder for its checkpoints and change
+logs; running it again with the same ``root`` resumes from the saved state
+and reads only the files that landed since.  Without one, a fresh folder
+under the storage root is used.
+
 ``trigger(availableNow=True)`` processes what has landed and stops, which is
 how a scheduled job consumes a day's loads; a long-running job would use a
 processing-time trigger instead.
@@ -117,7 +122,7 @@ def _stage_distinct_stream(spark: SparkSession, source_dir: str, root: str, name
     return read_change_log(spark, log, seen.schema).distinct()
 
 
-def stream_stage_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_stage_lifecycle(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Stage the three lifecycle logs continuously; return the timeline they give.
 
     Creations keep, per (account, time), the smallest owner and type however
@@ -126,17 +131,17 @@ def stream_stage_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
     batches are absorbed.
     """
     use_utc(spark)
-    root = new_run_dir(spark, "stream_stage_lifecycle")
+    root = root or new_run_dir(spark, "stream_stage_lifecycle")
     created = _stage_created_stream(spark, source_dir, root)
     closed = _stage_distinct_stream(spark, source_dir, root, "account_closed", "stage_closed")
     reopened = _stage_distinct_stream(spark, source_dir, root, "account_reopened", "stage_reopened")
     return M.status_history(created, closed, reopened)
 
 
-def stream_stage_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_stage_transactions(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Stage the daily counts continuously, keeping the largest count per (date, account)."""
     use_utc(spark)
-    root = new_run_dir(spark, "stream_stage_transactions")
+    root = root or new_run_dir(spark, "stream_stage_transactions")
     stream = read_log_stream(spark, source_dir, "account_transactions")
     largest = stream.groupBy("date", "account_id_hashed").agg(F.max("transactions_num").alias("transactions_num"))
     log = run_to_change_log(largest, root, "stage_transactions")
@@ -173,7 +178,7 @@ def _state_aggregates(df: DataFrame) -> list:
     ]
 
 
-def stream_account_state(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_account_state(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Each account's open state, kept per account in the state store.
 
     A period's end is the first close strictly after its start, so an account
@@ -183,7 +188,7 @@ def stream_account_state(spark: SparkSession, source_dir: str) -> DataFrame:
     Only accounts with a creation are reported, as in the dimension.
     """
     use_utc(spark)
-    root = new_run_dir(spark, "stream_account_state")
+    root = root or new_run_dir(spark, "stream_account_state")
     events = _lifecycle_events(spark, source_dir).where(F.col("account_id_hashed").isNotNull())
     state = events.groupBy("account_id_hashed").agg(*_state_aggregates(events))
     log = run_to_change_log(state, root, "account_state")
@@ -205,7 +210,7 @@ def stream_account_state(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def stream_lifecycle_events_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_lifecycle_events_daily(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Creations, closes and reopenings per UTC day, each staged event counted once.
 
     Distinct (account, time, status) keys are held in state, so repeats and
@@ -213,7 +218,7 @@ def stream_lifecycle_events_daily(spark: SparkSession, source_dir: str) -> DataF
     their own day.
     """
     use_utc(spark)
-    root = new_run_dir(spark, "stream_lifecycle_events_daily")
+    root = root or new_run_dir(spark, "stream_lifecycle_events_daily")
     events = _lifecycle_events(spark, source_dir)
     seen = events.dropDuplicates(events.columns)
     log = run_to_change_log(seen, root, "lifecycle_events", output_mode="append")
@@ -225,7 +230,7 @@ def stream_lifecycle_events_daily(spark: SparkSession, source_dir: str) -> DataF
     )
 
 
-def stream_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_daily_active_users(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Exact daily active users kept current as counts land.
 
     Each micro-batch's positive counts are matched to the dimension (built in
@@ -235,7 +240,7 @@ def stream_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame
     so one positive report is enough to make the day active.
     """
     use_utc(spark)
-    root = new_run_dir(spark, "stream_daily_active_users")
+    root = root or new_run_dir(spark, "stream_daily_active_users")
     lifecycle = {
         name: read_source(spark, source_path(source_dir, name), SOURCES[name])
         for name in ("account_created", "account_closed", "account_reopened")
