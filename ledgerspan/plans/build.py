@@ -138,6 +138,41 @@ def full_build(
     return result
 
 
+def build_refresh_state(
+    spark: SparkSession,
+    source_dir: str,
+    root: str,
+    as_of: dt.date,
+    *,
+    loaded_before: dt.datetime | None = None,
+) -> BuildResult:
+    """Write the two tables a refresh reads and merges into, as of ``as_of``.
+
+    ``open_users_daily`` and ``user_metrics_daily`` are built from the rows
+    loaded before ``loaded_before``; the upstream tables a refresh rewrites in
+    full anyway are computed in memory and not stored.
+    """
+    use_utc(spark)
+    raw = read_sources(spark, source_dir, loaded_before=loaded_before)
+    warehouse = Warehouse(spark, root)
+    result = BuildResult(warehouse)
+    staged = M.stage_all(raw)
+    history = M.status_history(staged["stage_created"], staged["stage_closed"], staged["stage_reopened"])
+    dim = M.dim_account(history).persist()
+    activity = M.user_activity_daily(staged["stage_transactions"], dim).persist()
+    _run_steps(
+        result,
+        [
+            ("open_users_daily", (), lambda: warehouse.write("open_users_daily", X.open_users_daily(dim, as_of))),
+            ("user_metrics_daily", (), lambda: warehouse.write(
+                "user_metrics_daily", X.user_metrics_daily(activity, dim, calendar(spark), as_of))),
+        ],
+    )
+    dim.unpersist()
+    activity.unpersist()
+    return result
+
+
 def refresh_open_users(
     warehouse: Warehouse,
     dim: DataFrame,

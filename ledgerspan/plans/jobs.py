@@ -361,9 +361,9 @@ def _raise_on_failure(result: B.BuildResult) -> None:
 
 
 def build_state(spark: SparkSession, source_dir: str, job: str) -> str:
-    """Stored tables as of ``STATE_DAY``, from rows loaded by its end; returns their root."""
+    """Stored open users and fact as of ``STATE_DAY``, from rows loaded by its end; returns their root."""
     root = new_run_dir(spark, job)
-    result = B.full_build(spark, source_dir, root, STATE_DAY, loaded_before=_day_end(STATE_DAY), checks=False)
+    result = B.build_refresh_state(spark, source_dir, root, STATE_DAY, loaded_before=_day_end(STATE_DAY))
     _raise_on_failure(result)
     return root
 
