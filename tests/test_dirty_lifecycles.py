@@ -9,7 +9,7 @@ from ledgerspan.operators import checks as C
 from ledgerspan.plans import build as B
 from ledgerspan.plans import model as M
 
-T1, T2, T3 = W.ts("2024-03-01 10:00:00"), W.ts("2024-03-05 10:00:00"), W.ts("2024-03-09 10:00:00")
+EARLY, MIDDLE, LATE = W.ts("2024-03-01 10:00:00"), W.ts("2024-03-05 10:00:00"), W.ts("2024-03-09 10:00:00")
 
 
 def naive(t):
@@ -47,27 +47,27 @@ def row_count(dim, history):
 
 
 def test_reopen_never_closed(spark):
-    _, history, dim = build(spark, created=[("A", "U", "uk_retail", T1)], reopened=[("A", T2)])
-    assert periods(dim) == [(naive(T1), None), (naive(T2), None)]
+    _, history, dim = build(spark, created=[("A", "U", "uk_retail", EARLY)], reopened=[("A", MIDDLE)])
+    assert periods(dim) == [(naive(EARLY), None), (naive(MIDDLE), None)]
     assert one_current(dim) == [2]
     assert overlaps(dim) == 1
 
 
 def test_two_starts_one_close(spark):
-    _, _, dim = build(spark, created=[("A", "U", "uk_retail", T1)], reopened=[("A", T2)], closed=[("A", T3)])
-    assert periods(dim) == [(naive(T1), naive(T3)), (naive(T2), naive(T3))]
+    _, _, dim = build(spark, created=[("A", "U", "uk_retail", EARLY)], reopened=[("A", MIDDLE)], closed=[("A", LATE)])
+    assert periods(dim) == [(naive(EARLY), naive(LATE)), (naive(MIDDLE), naive(LATE))]
     assert overlaps(dim) == 1
 
 
 def test_no_creation(spark):
-    _, history, dim = build(spark, reopened=[("A", T1)])
+    _, history, dim = build(spark, reopened=[("A", EARLY)])
     assert dim.count() == 0
     assert lifecycle(history) == [("A", "0"), ("A", "first_event_not_created")]
     assert row_count(dim, history) == [(0, 1)]
 
 
 def test_two_creations(spark):
-    _, history, dim = build(spark, created=[("A", "U", "uk_retail", T1), ("A", "U", "uk_retail", T2)])
+    _, history, dim = build(spark, created=[("A", "U", "uk_retail", EARLY), ("A", "U", "uk_retail", MIDDLE)])
     assert dim.count() == 4
     assert lifecycle(history) == [("A", "2")]
     assert C.unique(dim, "account_sk").count() == 2
@@ -77,31 +77,31 @@ def test_two_creations(spark):
 
 
 def test_close_before_creation(spark):
-    _, history, dim = build(spark, created=[("A", "U", "uk_retail", T2)], closed=[("A", T1)])
-    assert periods(dim) == [(naive(T2), None)]
+    _, history, dim = build(spark, created=[("A", "U", "uk_retail", MIDDLE)], closed=[("A", EARLY)])
+    assert periods(dim) == [(naive(MIDDLE), None)]
     assert lifecycle(history) == [("A", "first_event_not_created")]
 
 
 def test_close_at_creation_instant(spark):
-    _, history, dim = build(spark, created=[("A", "U", "uk_retail", T1)], closed=[("A", T1)])
-    assert periods(dim) == [(naive(T1), None)]
+    _, history, dim = build(spark, created=[("A", "U", "uk_retail", EARLY)], closed=[("A", EARLY)])
+    assert periods(dim) == [(naive(EARLY), None)]
     assert lifecycle(history) == []
 
 
 def test_reopen_at_close_instant(spark):
-    _, history, dim = build(spark, created=[("A", "U", "uk_retail", T1)], closed=[("A", T2)], reopened=[("A", T2)])
-    assert periods(dim) == [(naive(T1), naive(T2)), (naive(T2), None)]
+    _, history, dim = build(spark, created=[("A", "U", "uk_retail", EARLY)], closed=[("A", MIDDLE)], reopened=[("A", MIDDLE)])
+    assert periods(dim) == [(naive(EARLY), naive(MIDDLE)), (naive(MIDDLE), None)]
     assert overlaps(dim) == 0 and one_current(dim) == [] and lifecycle(history) == []
 
 
 def test_reopen_at_creation_instant(spark):
-    _, history, dim = build(spark, created=[("A", "U", "uk_retail", T1)], reopened=[("A", T1)])
-    assert periods(dim) == [(naive(T1), None)]
+    _, history, dim = build(spark, created=[("A", "U", "uk_retail", EARLY)], reopened=[("A", EARLY)])
+    assert periods(dim) == [(naive(EARLY), None)]
     assert row_count(dim, history) == [(1, 2)]
 
 
 def test_null_user_and_unknown_type(spark):
-    raw, _, dim = build(spark, created=[("A", None, "business", T1)])
+    raw, _, dim = build(spark, created=[("A", None, "business", EARLY)])
     assert C.not_null(raw["account_created"], "user_id_hashed").count() == 1
     row = dim.first()
     assert row.user_id_hashed == "not_informed"
@@ -109,7 +109,7 @@ def test_null_user_and_unknown_type(spark):
 
 
 def test_null_creation_time(spark):
-    _, _, dim = build(spark, created=[("A", "U", "uk_retail", None)], closed=[("A", T1)])
+    _, _, dim = build(spark, created=[("A", "U", "uk_retail", None)], closed=[("A", EARLY)])
     row = dim.first()
     assert row.valid_from_at is None and row.valid_to_at is None and row.account_sk is None
     assert row.valid_from_date is None and row.is_current
@@ -124,7 +124,7 @@ def test_before_the_calendar(spark):
 
 def test_creation_tie_break_prefers_smallest_values(spark):
     # Two rows for one account and instant that disagree on owner and type.
-    created = [("A", "U2", "uk_retail", T1), ("A", "U1", None, T1), ("A", "U1", "uk_retail_pot", T1)]
+    created = [("A", "U2", "uk_retail", EARLY), ("A", "U1", None, EARLY), ("A", "U1", "uk_retail_pot", EARLY)]
     raw, _, _ = build(spark, created=created)
     staged = M.stage_created(raw["account_created"]).collect()
     assert [(r.user_id_hashed, r.account_type) for r in staged] == [("U1", "uk_retail_pot")]
@@ -135,9 +135,9 @@ def test_alternation_check(spark):
 
     _, history, _ = build(
         spark,
-        created=[("A", "U", "uk_retail", T1)],
-        closed=[("A", T2), ("A", T3)],
-        reopened=[("B", T1)],
+        created=[("A", "U", "uk_retail", EARLY)],
+        closed=[("A", MIDDLE), ("A", LATE)],
+        reopened=[("B", EARLY)],
     )
     got = sorted((r.account_id_hashed, r.account_status, r.previous_status)
                  for r in close_reopen_alternation(history).collect())

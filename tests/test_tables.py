@@ -16,12 +16,12 @@ from ledgerspan.plans.warehouse import TABLES, Warehouse
 from ledgerspan.session import new_run_dir
 from ledgerspan.sources import ACCOUNT_TRANSACTIONS, read_source, read_table, select_declared
 
-D1, D2, D3 = dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)
+DAY1, DAY2, DAY3 = dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)
 
 
 def test_declared_columns_are_selected_and_cast(spark, tmp_path):
     df = spark.createDataFrame(
-        [(D1, "A", 2.5, "x"), (D2, "B", -1.5, "y")],
+        [(DAY1, "A", 2.5, "x"), (DAY2, "B", -1.5, "y")],
         "date date, account_id_hashed string, transactions_num double, extra string",
     )
     out = select_declared(df, ACCOUNT_TRANSACTIONS)
@@ -32,7 +32,7 @@ def test_declared_columns_are_selected_and_cast(spark, tmp_path):
 
 def test_missing_declared_column_fails(spark, tmp_path):
     path = str(tmp_path / "bad.parquet")
-    spark.createDataFrame([(D1, "A")], "date date, account_id_hashed string").write.parquet(path)
+    spark.createDataFrame([(DAY1, "A")], "date date, account_id_hashed string").write.parquet(path)
     with pytest.raises(ValueError, match="transactions_num"):
         read_source(spark, path, ACCOUNT_TRANSACTIONS)
 
@@ -41,7 +41,7 @@ def test_loaded_at_window(spark, tmp_path):
     path = str(tmp_path / "t.parquet")
     early, late = W.ts("2024-01-01 08:00:00"), W.ts("2024-01-05 08:00:00")
     spark.createDataFrame(
-        [(D1, "A", 1, early), (D1, "A", 5, late)],
+        [(DAY1, "A", 1, early), (DAY1, "A", 5, late)],
         "date date, account_id_hashed string, transactions_num bigint, loaded_at timestamp",
     ).write.parquet(path)
     cut = W.ts("2024-01-03 00:00:00")
@@ -72,7 +72,7 @@ def _counts(spark, rows):
 
 def test_partitioned_roundtrip_keeps_null_dates(spark):
     w = Warehouse(spark, new_run_dir(spark, "test_partitions"))
-    rows = [(D1, "A", 1), (D2, "A", 2), (None, "B", 3), (D2, None, 4)]
+    rows = [(DAY1, "A", 1), (DAY2, "A", 2), (None, "B", 3), (DAY2, None, 4)]
     back = w.write("stage_transactions", _counts(spark, rows))
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
     parts = sorted(p for p in os.listdir(w.path("stage_transactions")) if p.startswith("date="))
@@ -81,30 +81,30 @@ def test_partitioned_roundtrip_keeps_null_dates(spark):
 
 def test_upsert_replaces_keys_inserts_new_and_keeps_null_keys(spark):
     w = Warehouse(spark, new_run_dir(spark, "test_upsert"))
-    w.write("stage_transactions", _counts(spark, [(D1, "A", 5), (D2, "A", 7), (D2, None, 1), (D3, "C", 9)]))
+    w.write("stage_transactions", _counts(spark, [(DAY1, "A", 5), (DAY2, "A", 7), (DAY2, None, 1), (DAY3, "C", 9)]))
     d3_files = sorted(p.name for p in Path(w.path("stage_transactions"), "date=2024-01-03").iterdir())
-    batch = _counts(spark, [(D1, "A", 2), (D2, "B", 3), (D2, None, 1)])
+    batch = _counts(spark, [(DAY1, "A", 2), (DAY2, "B", 3), (DAY2, None, 1)])
     out = w.upsert("stage_transactions", batch, ["date", "account_id_hashed"]).collect()
     assert sorted(map(tuple, out), key=str) == sorted(
-        [(D1, "A", 2), (D2, "A", 7), (D2, "B", 3), (D2, None, 1), (D2, None, 1), (D3, "C", 9)], key=str
+        [(DAY1, "A", 2), (DAY2, "A", 7), (DAY2, "B", 3), (DAY2, None, 1), (DAY2, None, 1), (DAY3, "C", 9)], key=str
     )
     # Only partitions holding batch keys are rewritten.
     after = sorted(p.name for p in Path(w.path("stage_transactions"), "date=2024-01-03").iterdir())
     assert after == d3_files
     # Upserting the same keyed rows again changes nothing.
-    again = w.upsert("stage_transactions", _counts(spark, [(D1, "A", 2), (D2, "B", 3)]), ["date", "account_id_hashed"])
+    again = w.upsert("stage_transactions", _counts(spark, [(DAY1, "A", 2), (DAY2, "B", 3)]), ["date", "account_id_hashed"])
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, out), key=str)
 
 
 def test_replace_empties_window_days(spark):
     w = Warehouse(spark, new_run_dir(spark, "test_replace"))
-    rows = [(D1, "U1"), (D2, "U1"), (D3, "U1"), (D3, "U2")]
+    rows = [(DAY1, "U1"), (DAY2, "U1"), (DAY3, "U1"), (DAY3, "U2")]
     w.write("open_users_daily", spark.createDataFrame(rows, TABLES["open_users_daily"].schema))
-    batch = spark.createDataFrame([(D3, "U2")], TABLES["open_users_daily"].schema)
-    out = w.replace_since("open_users_daily", batch, D2)
-    assert sorted(map(tuple, out.collect())) == [(D1, "U1"), (D3, "U2")]
-    rerun = w.replace_since("open_users_daily", batch, D2)
-    assert sorted(map(tuple, rerun.collect())) == [(D1, "U1"), (D3, "U2")]
+    batch = spark.createDataFrame([(DAY3, "U2")], TABLES["open_users_daily"].schema)
+    out = w.replace_since("open_users_daily", batch, DAY2)
+    assert sorted(map(tuple, out.collect())) == [(DAY1, "U1"), (DAY3, "U2")]
+    rerun = w.replace_since("open_users_daily", batch, DAY2)
+    assert sorted(map(tuple, rerun.collect())) == [(DAY1, "U1"), (DAY3, "U2")]
     assert read_table(spark, w.path("open_users_daily"), TABLES["open_users_daily"].schema).where(
-        F.col("date_day") == D2
+        F.col("date_day") == DAY2
     ).count() == 0
