@@ -1,11 +1,11 @@
 -- The account model in plain SQL over the raw logs, for checking the Spark
 -- jobs.  Written from the definitions with direct joins: pairwise next-close
 -- lookups, per-day expansion and range joins, not the interval sweeps the
--- jobs use.  Reporting day: 2025-12-31.  Timestamps are compared as instants
--- and turned into UTC days.
+-- jobs use.  Reporting day: 2025-12-31.  Staging turns the logs' instants into
+-- UTC wall-clock timestamps, so every later day is a UTC day.
 WITH
 stage_created AS (
-    SELECT account_id_hashed, user_id_hashed, account_type, created_ts
+    SELECT account_id_hashed, user_id_hashed, account_type, created_ts AT TIME ZONE 'UTC' AS created_ts
     FROM (
         SELECT *, row_number() OVER (
             PARTITION BY account_id_hashed, created_ts
@@ -14,8 +14,10 @@ stage_created AS (
         FROM account_created
     ) WHERE rn = 1
 ),
-stage_closed AS (SELECT DISTINCT account_id_hashed, closed_ts FROM account_closed),
-stage_reopened AS (SELECT DISTINCT account_id_hashed, reopened_ts FROM account_reopened),
+stage_closed AS (SELECT DISTINCT account_id_hashed, closed_ts AT TIME ZONE 'UTC' AS closed_ts FROM account_closed),
+stage_reopened AS (
+    SELECT DISTINCT account_id_hashed, reopened_ts AT TIME ZONE 'UTC' AS reopened_ts FROM account_reopened
+),
 stage_transactions AS (
     SELECT date, account_id_hashed, CAST(max(transactions_num) AS BIGINT) AS transactions_num
     FROM account_transactions GROUP BY date, account_id_hashed
@@ -53,7 +55,7 @@ creations AS (
 dim_account AS (
     SELECT
         md5(p.account_id_hashed
-            || strftime(p.valid_from_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S')
+            || strftime(p.valid_from_at, '%Y-%m-%d %H:%M:%S')
             || CASE
                  WHEN epoch_us(p.valid_from_at) % 1000000 = 0 THEN ''
                  WHEN epoch_us(p.valid_from_at) % 1000 = 0
@@ -63,8 +65,8 @@ dim_account AS (
             || '+00') AS account_sk,
         p.account_id_hashed, c.user_id_hashed, c.account_type,
         p.valid_to_at IS NULL AS is_current,
-        CAST(p.valid_from_at AT TIME ZONE 'UTC' AS DATE) AS valid_from_date,
-        CAST(p.valid_to_at AT TIME ZONE 'UTC' AS DATE) AS valid_to_date,
+        CAST(p.valid_from_at AS DATE) AS valid_from_date,
+        CAST(p.valid_to_at AS DATE) AS valid_to_date,
         p.valid_from_at, p.valid_to_at
     FROM periods p JOIN creations c ON c.account_id_hashed = p.account_id_hashed
 ),
