@@ -1,7 +1,7 @@
 """Generic DataFrame operators; each takes column names as parameters."""
 
 from ledgerspan.operators import checks
-from ledgerspan.operators.calendar import date_dimension, spine_from
+from ledgerspan.operators.calendar import bounds_value, date_dimension, spine_from
 from ledgerspan.operators.dedupe import distinct_rows, first_per_key, max_per_key
 from ledgerspan.operators.intervals import (
     both_covered_changes,
@@ -22,6 +22,7 @@ from ledgerspan.operators.timeline import EventLog, event_timeline, status_rank
 
 __all__ = [
     "EventLog",
+    "bounds_value",
     "both_covered_changes",
     "checks",
     "coverage_changes",

@@ -24,15 +24,22 @@ def date_dimension(spark: SparkSession, start: dt.date, end: dt.date, *, attribu
     return days.select(*calendar_columns("date_day"))
 
 
+def bounds_value(bounds: DataFrame):
+    """The single row of a one-row ``bounds`` DataFrame (__lo, __hi) as a scalar subquery.
+
+    Spark evaluates the subquery once and uses its value as a constant, so
+    bounds such as the earliest activity day need neither a join nor a
+    collect to the driver.
+    """
+    return bounds.select(F.struct("__lo", "__hi").alias("__b")).scalar()
+
+
 def spine_from(calendar: DataFrame, bounds: DataFrame, day: str = "date_day") -> DataFrame:
     """Calendar days between the bounds of a one-row DataFrame, both inclusive.
 
     ``bounds`` holds columns ``__lo`` and ``__hi``, typically a global
-    aggregate such as the earliest activity day.  It is joined to the calendar
-    as a broadcast of that single row; a NULL bound gives an empty spine.
+    aggregate such as the earliest activity day; it is applied as a scalar
+    subquery filter.  A NULL bound gives an empty spine.
     """
-    return (
-        calendar.select(day)
-        .join(F.broadcast(bounds), (F.col(day) >= F.col("__lo")) & (F.col(day) <= F.col("__hi")))
-        .select(day)
-    )
+    b = bounds_value(bounds)
+    return calendar.select(day).where((F.col(day) >= b["__lo"]) & (F.col(day) <= b["__hi"]))

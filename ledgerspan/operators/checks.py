@@ -75,11 +75,13 @@ def between(df: DataFrame, column: str, lo, hi) -> DataFrame:
 def row_count_equal(df: DataFrame, other: DataFrame, name: str = "rows", other_name: str = "other_rows") -> DataFrame:
     """One row holding both row counts when they differ, else no row.
 
-    Two global counts, each a one-row aggregate; their cross join is 1 x 1.
+    Each count is a global aggregate used as a scalar subquery.
     """
-    a = df.agg(F.count(F.lit(1)).alias(name))
-    b = other.agg(F.count(F.lit(1)).alias(other_name))
-    return a.crossJoin(b).where(F.col(name) != F.col(other_name))
+    counts = df.sparkSession.range(1).select(
+        df.agg(F.count(F.lit(1))).scalar().alias(name),
+        other.agg(F.count(F.lit(1))).scalar().alias(other_name),
+    )
+    return counts.where(F.col(name) != F.col(other_name))
 
 
 def lifecycle_start(

@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerspan.operators.calendar import bounds_value
+
 
 def _valid(df: DataFrame, start: str, end: str) -> DataFrame:
     return df.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end)))
@@ -191,8 +193,8 @@ def running_segments(
 
     ``changes`` is (group_by..., day, delta).  Per group, the running sum holds
     from one change day to the day before the next; each positive stretch is
-    clipped to the one-row ``bounds`` (__lo, __hi), joined as a broadcast, and
-    expanded to its days.  Output size is the number of (group, day) rows
+    clipped to the one-row ``bounds`` (__lo, __hi), applied as a scalar
+    subquery, and expanded to its days.  Output size is the number of (group, day) rows
     returned: no calendar is crossed with the groups.
     """
     w = Window.partitionBy(*group_by).orderBy("day")
@@ -202,14 +204,15 @@ def running_segments(
         F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(value),
         F.date_sub(F.lead("day").over(w), 1).alias("__to"),
     ).where(F.col(value) > 0)
+    b = bounds_value(bounds)
+    lo, hi = b["__lo"], b["__hi"]
     clipped = (
-        seg.crossJoin(F.broadcast(bounds))
-        .where(F.col("__lo").isNotNull() & F.col("__hi").isNotNull())
+        seg.where(lo.isNotNull() & hi.isNotNull())
         .select(
             *group_by,
             value,
-            F.greatest(F.col("__from"), F.col("__lo")).alias("__from"),
-            F.least(F.coalesce(F.col("__to"), F.col("__hi")), F.col("__hi")).alias("__to"),
+            F.greatest(F.col("__from"), lo).alias("__from"),
+            F.least(F.coalesce(F.col("__to"), hi), hi).alias("__to"),
         )
         .where(F.col("__from") <= F.col("__to"))
     )

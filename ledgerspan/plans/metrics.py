@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspan.operators import (
+    bounds_value,
     both_covered_changes,
     coverage_changes,
     disjoint_intervals,
@@ -287,10 +288,11 @@ def metrics_by_account_type(
     stretches expanded to their days, so no calendar is crossed with types.
     """
     bounds = spine_bounds(activity, as_of)
+    b = bounds_value(bounds)
     active = (
         activity_pairs(transactions, dim, extra=("account_type",))
+        .where((F.col("date") >= b["__lo"]) & (F.col("date") <= b["__hi"]))
         .distinct()
-        .join(F.broadcast(bounds), (F.col("date") >= F.col("__lo")) & (F.col("date") <= F.col("__hi")))
         .groupBy(F.col("date").alias("date_day"), "account_type")
         .agg(F.count(F.lit(1)).alias("daily_active_users"))
     )
