@@ -227,3 +227,26 @@ def fact_drift(stored: DataFrame, rebuilt: DataFrame, rel_tol: float = 1e-9) ->
     return joined.where(differs).select(
         "date_day", *[f"stored_{c}" for c in measures], *[f"rebuilt_{c}" for c in measures]
     )
+
+
+def open_users_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Days where stored open-user rows differ from a full rebuild.
+
+    ``stale_users``: stored (day, user) rows the rebuild no longer holds, such
+    as days after a close that arrived late, which a merge never deletes.
+    ``missing_users``: rebuilt rows absent from storage, such as days outside
+    every repair window.  One row per day with either count positive; two
+    anti joins on (day, user), each a single shuffle of both sides.
+    """
+    keys = ["date_day", "user_id_hashed"]
+    stale = stored.join(rebuilt, keys, "left_anti").groupBy("date_day").agg(
+        F.count(F.lit(1)).alias("stale_users")
+    )
+    missing = rebuilt.join(stored, keys, "left_anti").groupBy("date_day").agg(
+        F.count(F.lit(1)).alias("missing_users")
+    )
+    return stale.join(missing, "date_day", "full_outer").select(
+        "date_day",
+        F.coalesce("stale_users", F.lit(0).cast("long")).alias("stale_users"),
+        F.coalesce("missing_users", F.lit(0).cast("long")).alias("missing_users"),
+    )

@@ -382,6 +382,14 @@ def open_users_replace_refresh(spark: SparkSession, source_dir: str) -> DataFram
     return B.refresh_open_users(Warehouse(spark, root), fresh.dim, REPORT_DAY, mode="replace")
 
 
+def open_users_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days where open users stored by the merge refresh differ from a full rebuild."""
+    root = build_state(spark, source_dir, "open_users_drift_report")
+    fresh = Model(spark, source_dir)
+    stored = B.refresh_open_users(Warehouse(spark, root), fresh.dim, REPORT_DAY, mode="upsert")
+    return A.open_users_drift(stored, X.open_users_daily(fresh.dim, REPORT_DAY))
+
+
 def user_metrics_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored fact as of the state day, refreshed from the latest activity minus 14 days."""
     root = build_state(spark, source_dir, "user_metrics_incremental")

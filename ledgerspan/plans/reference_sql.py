@@ -41,6 +41,7 @@ REFRESH_QUERIES = {
     "user_metrics_incremental": "refresh_user_metrics",
     "daily_refresh": "refresh_user_metrics",
     "refresh_drift_report": "refresh_drift",
+    "open_users_drift_report": "refresh_open_users_drift",
 }
 
 

@@ -99,3 +99,18 @@ def test_late_transactions_repair_window(spark):
     assert changed == [W.d("2024-02-01"), W.d("2024-02-02"), W.d("2024-02-03")]
     for d in changed:
         assert after_fact[d][2] == before_fact[d][2] + 1
+
+
+def test_drift_report_finds_stale_days(spark, stored):
+    from ledgerspan.plans.analytics import open_users_drift
+
+    source, root, _ = stored
+    state = Warehouse(spark, new_run_dir(spark, "drift_state"))
+    state.write("open_users_daily", Warehouse(spark, root).read("open_users_daily"))
+    late = logs_dir(spark, "drift_close", closed=W.CLOSED + [("A1", W.ts("2024-01-07 12:00:00"))])
+    dim, _ = model(spark, late)
+    as_of = dt.date(2024, 1, 13)
+    merged = B.refresh_open_users(state, dim, as_of, mode="upsert")
+    drift = {r.date_day: (r.stale_users, r.missing_users)
+             for r in open_users_drift(merged, X.open_users_daily(dim, as_of)).collect()}
+    assert drift == {W.d(f"2024-01-{n:02d}"): (1, 0) for n in range(8, 13)}
