@@ -125,12 +125,6 @@ def dim_account(spark: SparkSession, source_dir: str) -> DataFrame:
     return Model(spark, source_dir).dim
 
 
-def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The calendar; it depends on no log."""
-    use_utc(spark)
-    return B.calendar(spark)
-
-
 def user_activity_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return Model(spark, source_dir).activity
 
