@@ -1,0 +1,19 @@
+"""Intermediate tables on the cluster's shared storage."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ledgerspan.session import new_run_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in a fresh folder of the shared storage and read it back.
+
+    Cuts the lineage: what follows reads files, so a lost executor costs a
+    re-read and never a repetition of the work that made them.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
