@@ -21,13 +21,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerspan.llm.key_filter import key_filter, may_hold
 from ledgerspan.llm.storage import stored
 from ledgerspan.llm.text_arrays import ALPHANUMERIC, shingle_hashes, text_runs, words_of
 
 WINDOW, GRAM = 10, 5
 STRIDE = WINDOW - GRAM + 1
-#: Bits of the filter that benchmark fingerprints set; its size does not grow with the benchmark.
-FILTER_BITS = 1 << 22
 
 _MARKS = "array<struct<print:bigint,size:int,position:int,words:array<bigint>>>"
 _MARKS_ARROW = pa.list_(
@@ -84,8 +83,7 @@ def _marks(batches, key: str, sizes: list[int] | None, bits: np.ndarray | None):
                     kept = counts[words.text[at]] == size if size else counts[words.text[at]] >= WINDOW
                     at, prints = at[kept], prints[kept]
                 if bits is not None:
-                    slot = prints % np.uint64(FILTER_BITS)
-                    kept = (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 > 0
+                    kept = may_hold(bits, prints)
                     at, prints = at[kept], prints[kept]
                 found += [(int(words.text[a]), size, int(a), int(p)) for a, p in zip(at, prints.view(np.int64), strict=True)]
             lists: list[list] = [[] for _ in range(len(texts))]
@@ -132,13 +130,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     prints = stored(_marked(benchmark, "item_id", None, None).select("item_id", F.explode("marks").alias("mark")), "benchmark-prints")
     prints = prints.select("item_id", "mark.*")
-    # Both collected sets are bounded: nine sizes at most, and one number per byte of the filter.
+    # Nine sizes at most.
     sizes = sorted(r[0] for r in prints.where("size > 0").select("size").distinct().collect())
-    slot = F.pmod(F.col("print"), F.lit(FILTER_BITS))
-    bytes_set = prints.groupBy(F.shiftright(slot, 3).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1, cast(pmod(print, {FILTER_BITS}) & 7 as int))")).alias("bits"))
-    bits = np.zeros(FILTER_BITS >> 3, dtype=np.uint8)
-    for at, value in bytes_set.collect():
-        bits[at] = value
+    bits = key_filter(prints, "print")
 
     marked = stored(_marked(docs, "doc_id", sizes, bits).withColumn("row", F.monotonically_increasing_id()), "document-prints")
     mine = marked.select("row", F.explode("marks").alias("mark")).select("row", "mark.*")
