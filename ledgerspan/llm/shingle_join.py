@@ -8,12 +8,12 @@ similarity of at least ``PERCENT`` / 100.  The steps:
    all but a quarter of them), so only sets that do meet at all.  Rarity comes
    from counts of all shingles of the corpus, kept in ``SLOTS`` slots: passages
    that many texts quote are common, and bring nobody together.
-3. Sets that meet, directly or in a chain, are a neighbourhood.  In it a set is
-   a point: its shingles are dealt into ``GROUPS`` groups by hash, and the
-   counts are the coordinates.  Points are packed into leaves of ``LEAF`` with
-   their bounding corners.  Two sets share at most the sum of the smaller
-   coordinates, two leaves at most that of their corners; pairs of leaves, then
-   pairs of points, that cannot reach the similarity go.
+3. The sets that share a rare shingle form the neighbourhood of the first of
+   them.  In it a set is a point: its shingles are dealt into ``GROUPS`` groups
+   by hash, and the counts are the coordinates.  Points are packed by size into
+   leaves of ``LEAF`` with their bounding corners.  Two sets share at most the
+   sum of the smaller coordinates, two leaves at most that of their corners, so
+   pairs of leaves, then pairs of points, that cannot reach the similarity go.
 4. Surviving pairs are verified on the shingles, unless links already found
    join the two.
 
@@ -23,11 +23,7 @@ words has none, and links with nothing.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,7 +34,7 @@ from ledgerspan.llm.storage import stored
 from ledgerspan.llm.text_arrays import SPACED, mixed, shingle_sets, text_runs, words_of
 
 SIZE, PERCENT = 5, 75
-GROUPS, LEAF = 32, 512
+GROUPS, LEAF = 256, 512
 SLOTS, BLOCK = 1 << 20, 1 << 10
 
 
@@ -53,6 +49,11 @@ def _slot(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(44)).astype(np.int64)
 
 
+def _identity(shingles: np.ndarray) -> int:
+    """One number for a whole set."""
+    return int(mixed(shingles ^ np.uint64(len(shingles))).sum(dtype=np.uint64).view(np.int64))
+
+
 def _counted(batches):
     """Counts of this task's shingles by slot, in blocks."""
     counts = np.zeros(SLOTS, dtype=np.int64)
@@ -91,13 +92,14 @@ def _commonness(texts: DataFrame) -> np.ndarray:
 def _profiles(batches, commonness: np.ndarray):
     """Per text the size and identity of its set, and the rare shingles it is found by."""
     for batch, first, sets in _sets(batches):
-        rare, identity = [], []
+        rare, identity, counts = [], [], []
         for shingles in sets:
             n = len(shingles)
+            counts.append(np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.uint32).tobytes())
             order = (commonness[_slot(shingles)].astype(np.uint64) << np.uint64(56)) | (shingles >> np.uint64(8))
             keep = n - -(-PERCENT * n // 100) + 1 if n else 0
             rare.append((np.partition(order, keep - 1)[:keep] if keep < n else order).view(np.int64))
-            identity.append(int(mixed(shingles ^ np.uint64(n)).sum(dtype=np.uint64).view(np.int64)) if n else None)
+            identity.append(_identity(shingles) if n else None)
         ends = np.cumsum([0] + [len(r) for r in rare])
         yield pa.RecordBatch.from_arrays(
             [
@@ -105,77 +107,121 @@ def _profiles(batches, commonness: np.ndarray):
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array(identity, pa.int64()),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rare), pa.int64())),
+                pa.array(counts, pa.binary()),
             ],
-            ["doc_id", "n_shingles", "node", "rare"],
+            ["doc_id", "n_shingles", "node", "rare", "counts"],
         )
 
 
-def _points(batches, wanted: np.ndarray):
-    """Shingles and count vectors of the texts whose keys pass the filter."""
+def _shingles(batches, wanted: np.ndarray):
+    """The shingles of the texts whose keys pass the filter."""
     for batch in batches:
         keys = batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
         batch = batch.filter(pa.array(may_hold(wanted, keys.view(np.uint64))))
         for _, _, sets in _sets([batch]):
             sets = [s for s in sets if len(s)]
-            if sets:
-                counts = [np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([int(mixed(s ^ np.uint64(len(s))).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()),
-                        pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array([c.tolist() for c in counts], pa.list_(pa.int32())),
-                        pa.array([s.tobytes() for s in sets], pa.binary()),
-                    ],
-                    ["node", "size", "counts", "shingles"],
-                )
-
-
-def _verified(frame: pd.DataFrame) -> pd.DataFrame:
-    """Links between the points of two leaves (or within one) that join them like all links would."""
-    frame = frame.sort_values(["size", "node"])
-    nodes, sizes = frame["node"].to_numpy(), frame["size"].to_numpy()
-    side, across = frame["leaf"].to_numpy(), frame["first"].iloc[0] != frame["second"].iloc[0]
-    counts = np.array(frame["counts"].tolist(), dtype=np.int32)
-    sets = [np.frombuffer(s, np.uint64) for s in frame["shingles"]]
-    joined, links = np.arange(len(nodes)), []
-    for i in range(len(nodes) - 1):
-        later = slice(i + 1, int(np.searchsorted(PERCENT * sizes, 100 * sizes[i], side="right")))
-        most = np.minimum(counts[i], counts[later]).sum(axis=1)
-        open_ = ((100 + PERCENT) * most >= PERCENT * (sizes[i] + sizes[later])) & (joined[later] != joined[i])
-        if across:
-            open_ &= side[later] != side[i]
-        for j in (np.flatnonzero(open_) + i + 1).tolist():
-            if joined[j] == joined[i]:
-                continue
-            at = np.searchsorted(sets[j], sets[i])
-            at[at == len(sets[j])] = 0
-            both = int((sets[j][at] == sets[i]).sum())
-            if (100 + PERCENT) * both >= PERCENT * (sizes[i] + sizes[j]):
-                joined[joined == joined[j]] = joined[i]
-                links.append((nodes[i], nodes[j]))
-    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-
-
-def _links(points: DataFrame) -> DataFrame:
-    """Links (a, b) between ``points`` (node, hood, size, counts, shingles), complete up to chains."""
+            nodes = pa.array([_identity(s) for s in sets], pa.int64())
+            yield pa.RecordBatch.from_arrays([nodes, pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
+
+
+def _runs(batches, key: str):
+    """Rows with equal ``key`` as one table each; the rows come sorted by it."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if held is None else pa.concat_tables([held, table])
+        keys = table.column(key).to_numpy()
+        edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist()]
+        for a, b in zip(edges[:-1], edges[1:], strict=True):
+            yield table.slice(a, b - a)
+        held = table.slice(edges[-1])
+    if held is not None and len(held):
+        yield held
+
+
+class _Leaves:
+    """The points of one leaf, or of two that are compared with one another."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        self.nodes, sizes, leaf = (rows.column(c).to_numpy() for c in ("node", "size", "leaf"))
+        order = np.lexsort((self.nodes, sizes))
+        self.rows, self.nodes, self.sizes, self.leaf = rows.take(order), self.nodes[order], sizes[order], leaf[order]
+        self.counts = np.frombuffer(b"".join(self.rows.column("counts").to_pylist()), np.uint32).reshape(-1, GROUPS).astype(np.int32)
+        self.across = rows.column("first")[0] != rows.column("second")[0]
+
+    def far(self) -> bool:
+        """Whether the corners of two leaves rule out any link between them."""
+        if not self.across:
+            return False
+        one = self.leaf == self.leaf[0]
+        corners = np.minimum(self.counts[one].max(axis=0), self.counts[~one].max(axis=0))
+        return (100 + PERCENT) * corners.sum() < PERCENT * (self.sizes[one].min() + self.sizes[~one].min())
+
+    def partners(self, i: int, apart: np.ndarray | None = None) -> np.ndarray:
+        """Points after ``i`` that may link with it by size and counts."""
+        last = int(np.searchsorted(PERCENT * self.sizes, 100 * self.sizes[i], side="right"))
+        later = np.arange(i + 1, last)
+        if apart is not None:
+            later = later[apart[later] != apart[i]]
+        if self.across:
+            later = later[self.leaf[later] != self.leaf[i]]
+        most = np.minimum(self.counts[i], self.counts[later]).sum(axis=1)
+        return later[(100 + PERCENT) * most >= PERCENT * (self.sizes[i] + self.sizes[later])]
+
+
+def _candidates(batches):
+    """Nodes that have at least one possible partner in their leaves."""
+    for rows in _runs(batches, "pair"):
+        leaves = _Leaves(rows)
+        if leaves.far():
+            continue
+        kept = np.zeros(len(leaves.nodes), dtype=bool)
+        for i in range(len(kept)):
+            found = leaves.partners(i)
+            kept[found] = True
+            kept[i] |= len(found) > 0
+        yield from leaves.rows.filter(pa.array(kept)).to_batches()
+
+
+def _verified(batches):
+    """Links that join the points of the leaves as all links between them would."""
+    for rows in _runs(batches, "pair"):
+        leaves = _Leaves(rows)
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in leaves.rows.column("shingles")]
+        joined, links = np.arange(len(sets)), []
+        for i in range(len(sets)):
+            for j in leaves.partners(i, joined).tolist():
+                if joined[j] == joined[i]:
+                    continue
+                at = np.searchsorted(sets[j], sets[i])
+                at[at == len(sets[j])] = 0
+                both = int((sets[j][at] == sets[i]).sum())
+                if (100 + PERCENT) * both >= PERCENT * (len(sets[i]) + len(sets[j])):
+                    joined[joined == joined[j]] = joined[i]
+                    links.append((i, j))
+        a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
+        yield pa.RecordBatch.from_arrays([pa.array(leaves.nodes[a]), pa.array(leaves.nodes[b])], ["a", "b"])
+
+
+def _in_leaves(members: DataFrame) -> DataFrame:
+    """``members`` (hood, node, size, counts) once for each pair of leaves to compare."""
     rank = F.row_number().over(Window.partitionBy("hood").orderBy("size", "node"))
-    leaves = points.select("node", "hood", "size", "counts").withColumn("leaf", ((rank - 1) / LEAF).cast("int"))
-    leaves = stored(leaves, "count-vectors")
-    corner = [F.max(F.col("counts")[g]).alias(f"c{g}") for g in range(GROUPS)]
-    boxes = leaves.groupBy("hood", "leaf").agg(F.min("size").alias("least"), F.max("size").alias("most"), *corner)
-    one, two = boxes.alias("one"), boxes.alias("two")
-    shared = reduce(add, [F.least(f"one.c{g}", f"two.c{g}") for g in range(GROUPS)])
-    meets = (
-        (F.col("one.hood") == F.col("two.hood"))
-        & (F.col("one.leaf") <= F.col("two.leaf"))
-        & (100 * F.col("one.most") >= PERCENT * F.col("two.least"))
-        & ((100 + PERCENT) * shared >= PERCENT * (F.col("one.least") + F.col("two.least")))
+    members = members.withColumn("leaf", ((rank - 1) / LEAF).cast("int"))
+    members = members.withColumn("leaves", F.max("leaf").over(Window.partitionBy("hood")))
+    others = F.sequence(F.lit(0), "leaves")
+    return members.withColumn("other", F.explode(others)).select(
+        "node",
+        "size",
+        "counts",
+        "leaf",
+        F.least("leaf", "other").alias("first"),
+        F.greatest("leaf", "other").alias("second"),
+        F.xxhash64("hood", F.least("leaf", "other"), F.greatest("leaf", "other")).alias("pair"),
     )
-    pairs = one.join(two, meets).select("one.hood", F.col("one.leaf").alias("first"), F.col("two.leaf").alias("second"))
-    sides = pairs.withColumn("leaf", F.explode(F.array_distinct(F.array("first", "second"))))
-    dealt = leaves.select("node", "hood", "leaf").join(sides, ["hood", "leaf"])
-    dealt = dealt.join(points.select("node", "size", "counts", "shingles"), "node")
-    return dealt.groupBy("hood", "first", "second").applyInPandas(_verified, "a bigint, b bigint")
+
+
+def _by_pair(rows: DataFrame) -> DataFrame:
+    return rows.repartition("pair").sortWithinPartitions("pair")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -189,22 +235,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     profiles = stored(
         texts.mapInArrow(
             lambda batches: _profiles(batches, commonness.value),
-            "doc_id bigint, n_shingles bigint, node bigint, rare array<bigint>",
+            "doc_id bigint, n_shingles bigint, node bigint, rare array<bigint>, counts binary",
         ),
         "shingle-profiles",
     )
     postings = profiles.select("node", F.explode("rare").alias("shingle"))
-    meeting = postings.withColumn("b", F.min("node").over(Window.partitionBy("shingle"))).where("node <> b")
-    hoods = connected_components(meeting.select(F.col("node").alias("a"), "b")).withColumnRenamed("component", "hood")
-    hoods = stored(hoods, "neighbourhoods")
-
-    chosen = profiles.join(hoods, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    wanted = key_filter(chosen.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id")), "doc_id")
-    points = texts.mapInArrow(
-        lambda batches: _points(batches, wanted), "node bigint, size bigint, counts array<int>, shingles binary"
+    first = F.min("node").over(Window.partitionBy("shingle"))
+    meeting = postings.withColumn("hood", first).where("node <> hood").select("hood", "node").distinct()
+    meeting = stored(meeting, "neighbourhoods")
+    hoods = meeting.unionByName(meeting.select("hood", F.col("hood").alias("node")).distinct())
+    points = profiles.groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("counts").alias("counts")
     )
-    points = stored(points.join(hoods, "node").dropDuplicates(["node"]), "shingle-sets")
-    joined = connected_components(_links(points))
+    members = _in_leaves(hoods.join(points.drop("doc_id"), "node"))
+    members = stored(_by_pair(members).mapInArrow(_candidates, members.schema), "candidates")
+
+    chosen = points.join(members, "node", "left_semi").select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"))
+    wanted = key_filter(chosen, "doc_id")
+    shingles = texts.mapInArrow(lambda batches: _shingles(batches, wanted), "node bigint, shingles binary")
+    shingles = shingles.join(members, "node", "left_semi").dropDuplicates(["node"])
+    links = _by_pair(members.join(shingles, "node")).mapInArrow(_verified, "a bigint, b bigint")
+    joined = connected_components(links)
 
     labelled = profiles.select("doc_id", "n_shingles", "node").join(joined, "node", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
