@@ -1,22 +1,74 @@
 """The operators applied to whole tables of a corpus folder.
 
 Each function takes a session and the folder holding the tables ``documents``,
-``benchmark``, ``embeddings``, ``labels`` and ``pages`` as Parquet.
+``benchmark``, ``embeddings``, ``labels`` and ``pages`` as Parquet.  Vocabulary
+files come from the folder that the environment variable TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspan.llm.decontamination import find_contamination
+from ledgerspan.llm.hash_ring import assign_shards
+from ledgerspan.llm.sentencepiece_codec import encode_and_decode
 from ledgerspan.llm.shingle_join import near_duplicates
+from ledgerspan.llm.token_counts import count_tokens
+from ledgerspan.llm.warc import read_archives, write_archives
+from ledgerspan.session import new_run_dir
+
+SHARDS = 16
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _vocabulary(name: str) -> str:
+    """A vocabulary file, as a path that Spark reads from the local disk."""
+    return f"file://{os.environ['TOKENIZER_DIR']}/{name}"
+
+
+def document_line_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every line of every document, from encoding each document once."""
+    return count_tokens(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.tiktoken"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Deal all documents to shards whose row counts differ by one at most."""
+    documents = _table(spark, folder, "documents").select(
+        "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+    )
+    return assign_shards(documents, ["doc_id"], SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they give its text back."""
+    documents = _table(spark, folder, "documents")
+    coded = encode_and_decode(documents, _vocabulary("piece_bpe_32k.model"))
+    return coded.select(
+        "doc_id",
+        F.size("ids").alias("n_pieces"),
+        "ids",
+        F.crc32(F.col("decoded")).alias("decoded_crc32"),
+        "same_as_sentencepiece",
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives that hold each payload once, and read the records back."""
+    archives = new_run_dir(spark, "warc")
+    write_archives(_table(spark, folder, "pages"), archives)
+    return read_archives(spark, archives).drop("url", "payload")
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents repeat benchmark passages, and how many of their words those cover."""
     found = find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

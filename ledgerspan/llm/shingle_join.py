@@ -29,13 +29,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspan.llm.components import connected_components
+from ledgerspan.llm.corpus_counts import corpus_counts
 from ledgerspan.llm.key_filter import key_filter, may_hold
 from ledgerspan.llm.storage import stored
 from ledgerspan.llm.text_arrays import SPACED, mixed, shingle_sets, text_runs, words_of
 
 SIZE, PERCENT = 5, 75
 GROUPS, LEAF = 256, 512
-SLOTS, BLOCK = 1 << 20, 1 << 10
+SLOTS = 1 << 20
 
 
 def _sets(batches):
@@ -54,39 +55,16 @@ def _identity(shingles: np.ndarray) -> int:
     return int(mixed(shingles ^ np.uint64(len(shingles))).sum(dtype=np.uint64).view(np.int64))
 
 
-def _counted(batches):
-    """Counts of this task's shingles by slot, in blocks."""
+def _tally(batches) -> np.ndarray:
     counts = np.zeros(SLOTS, dtype=np.int64)
     for _, _, sets in _sets(batches):
         counts += np.bincount(_slot(np.concatenate(sets)), minlength=SLOTS)
-    yield from _blocks({i: block for i, block in enumerate(counts.reshape(-1, BLOCK)) if block.any()})
-
-
-def _blocks(blocks: dict[int, np.ndarray]):
-    if blocks:
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(blocks), pa.int32()), pa.array([b.tobytes() for b in blocks.values()], pa.binary())],
-            ["block", "counts"],
-        )
-
-
-def _summed(batches):
-    """Sums of the blocks that meet in this task; holds one array per block."""
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for block, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.int64)
-    yield from _blocks(sums)
+    return counts
 
 
 def _commonness(texts: DataFrame) -> np.ndarray:
     """How common each slot's shingles are in the whole corpus, as 8 steps per doubling up to 255."""
-    schema = "block int, counts binary"
-    counted = texts.select("text").mapInArrow(_counted, schema).repartition("block").mapInArrow(_summed, schema)
-    steps = np.zeros((SLOTS // BLOCK, BLOCK), dtype=np.uint8)
-    for block, counts in counted.collect():  # SLOTS numbers in all, for any corpus
-        steps[block] = np.minimum(255, 8 * np.log2(1 + np.frombuffer(counts, np.int64)))
-    return steps.ravel()
+    return np.minimum(255, 8 * np.log2(1 + corpus_counts(texts.select("text"), _tally, SLOTS))).astype(np.uint8)
 
 
 def _profiles(batches, commonness: np.ndarray):

@@ -83,8 +83,10 @@ class Words:
     text: np.ndarray
 
 
-def text_runs(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
-    """Cut a string column into runs of about ``limit`` bytes; a longer text is a run of its own.
+def text_runs(column: pa.Array, limit: int = SLICE_BYTES, rows: int = 1 << 20) -> Iterator[Texts]:
+    """Cut a string column into runs of about ``limit`` bytes and at most ``rows`` texts.
+
+    A text longer than that is a run of its own.
 
     Null texts count as empty.
     """
@@ -99,6 +101,7 @@ def text_runs(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
     first = 0
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + limit, side="right")) - 1)
+        last = min(last, first + rows)
         yield Texts(first, data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first])
         first = last
 
