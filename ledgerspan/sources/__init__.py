@@ -10,9 +10,14 @@ from ledgerspan.sources.schemas import (
 )
 from ledgerspan.sources.tables import (
     describe,
+    drop_pending,
+    exists,
+    fold_in,
+    is_complete,
     read_table,
     register_table,
     replace_partitions,
+    stored,
     upsert,
     write_table,
 )
@@ -24,6 +29,10 @@ __all__ = [
     "ACCOUNT_TRANSACTIONS",
     "SOURCES",
     "describe",
+    "drop_pending",
+    "exists",
+    "fold_in",
+    "is_complete",
     "read_source",
     "read_sources",
     "read_table",
@@ -31,6 +40,7 @@ __all__ = [
     "replace_partitions",
     "select_declared",
     "source_path",
+    "stored",
     "upsert",
     "write_table",
 ]

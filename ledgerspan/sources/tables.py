@@ -10,18 +10,39 @@ Tables are Parquet folders.  Three layouts are used:
 
 Every rewrite of existing partitions first stages the new rows in a folder of
 its own and only then replaces the target's partitions from that copy, so a
-write never reads the files it is replacing, and a rerun after a stop part-way
-through ends in the same table.
+write never reads the files it is replacing.  A copy is marked once the target
+holds it.  A merge stopped part-way leaves a complete copy without that mark,
+and the next merge puts it in place before it reads the target.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import time
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerspan.session import new_run_dir
+
+CREATED_BY = "created_by"
+_OWNER = "ledgerspan"
+_APPLIED = "_APPLIED"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in a fresh folder of the shared storage and read it back.
+
+    Cuts the lineage: what follows reads files, so a lost executor costs a
+    re-read and never a repetition of the work that made them.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
 
 def describe(df: DataFrame, comments: dict[str, str] | None) -> DataFrame:
     """Attach column descriptions as field metadata.
@@ -40,15 +61,17 @@ def describe(df: DataFrame, comments: dict[str, str] | None) -> DataFrame:
 
 
 def _layout(df: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
-    """Group rows of one partition into few, large, sorted files.
+    """Group rows of one partition into few, sorted files, written by all tasks.
 
-    ``rebalance`` lets adaptive execution split a day that holds far more rows
-    than the others and merge small days, so one hot day never lands in one
-    task; sorting by the cluster key inside each file gives row-group
-    statistics that prune lookups by that key.
+    Ranges over the partition and cluster keys hold equally many rows each, so
+    a small table still spreads over all tasks, a day that holds far more rows
+    than the others is split, and neighbouring days share a task.  Sorting by
+    the cluster key inside each file gives row-group statistics that prune
+    lookups by that key.
     """
     if partition_by:
-        df = df.hint("rebalance", *partition_by)
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartitionByRange(tasks, *partition_by, *cluster_by)
     if partition_by or cluster_by:
         df = df.sortWithinPartitions(*partition_by, *cluster_by)
     return df
@@ -92,8 +115,19 @@ def register_table(
     description: str | None = None,
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Point catalog table ``name`` at the Parquet folder ``path``."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """Point catalog table ``name`` (``database.table``) at the Parquet folder ``path``.
+
+    The database is created when missing.  A table of that name is replaced only
+    if this library registered it; anyone else's stays, and registering fails.
+    """
+    database, _, _ = name.rpartition(".")
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    if spark.catalog.tableExists(name):
+        properties = {row[0]: row[1] for row in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+        if properties.get(CREATED_BY) != _OWNER:
+            raise ValueError(f"table {name} exists and was not registered by {_OWNER}; choose another database")
+        spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(
         name,
         path=path,
@@ -101,6 +135,7 @@ def register_table(
         schema=schema,
         description=description,
     )
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{CREATED_BY}' = '{_OWNER}')")
     if partition_by:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
@@ -138,6 +173,46 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: str, cluster_b
     )
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's view of ``path``: its file system and its path class."""
+    to_path = spark._jvm.org.apache.hadoop.fs.Path
+    return to_path(path).getFileSystem(spark._jsc.hadoopConfiguration()), to_path
+
+
+def _mark_applied(spark: SparkSession, copy: str) -> None:
+    files, to_path = _file_system(spark, copy)
+    files.create(to_path(f"{copy}/{_APPLIED}"), True).close()
+
+
+def pending_copies(spark: SparkSession, staging: str) -> list[str]:
+    """Complete staged copies in the folder ``staging`` that no table holds yet, oldest first."""
+    files, to_path = _file_system(spark, staging)
+    if not files.exists(to_path(staging)):
+        return []
+    copies = sorted(status.getPath().toString() for status in files.listStatus(to_path(staging)))
+    return [
+        c for c in copies if files.exists(to_path(f"{c}/_SUCCESS")) and not files.exists(to_path(f"{c}/{_APPLIED}"))
+    ]
+
+
+def drop_pending(spark: SparkSession, staging: str) -> None:
+    """Give up staged copies, for a table that is about to be rewritten in full."""
+    for copy in pending_copies(spark, staging):
+        _mark_applied(spark, copy)
+
+
+def _new_copy(staging: str) -> str:
+    return f"{staging}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _apply(
+    spark: SparkSession, copy: str, path: str, schema: T.StructType, partition_by: str, cluster_by: Sequence[str]
+) -> None:
+    """Replace the partitions of ``path`` that the staged ``copy`` holds; repeating it changes nothing."""
+    _overwrite_partitions(read_table(spark, copy, schema), path, partition_by, cluster_by)
+    _mark_applied(spark, copy)
+
+
 def upsert(
     spark: SparkSession,
     path: str,
@@ -146,7 +221,7 @@ def upsert(
     *,
     partition_by: str,
     schema: T.StructType,
-    staging_path: str,
+    staging: str,
     cluster_by: Sequence[str] = (),
 ) -> None:
     """Merge ``batch`` into the partitioned table at ``path`` by ``keys``.
@@ -155,19 +230,65 @@ def upsert(
     deleted.  A key holding a NULL equals nothing, so such rows are all kept
     from both sides.  ``partition_by`` must be a function of the key, so each
     key lives in one partition; only partitions holding batch rows are read
-    and rewritten, through a staged copy at ``staging_path``.
+    and rewritten, through a staged copy in the folder ``staging``, which
+    belongs to this table alone.  The batch is computed once.
     """
-    batch = batch.select(*schema.fieldNames())
+    for copy in pending_copies(spark, staging):
+        _apply(spark, copy, path, schema, partition_by, cluster_by)
+    batch = stored(batch.select(*schema.fieldNames()), "merge-batch")
     touched = _partition_values(batch, partition_by)
     if not touched:
         return
     target = read_table(spark, path, schema).where(_in_partitions(partition_by, touched))
     kept = target.join(batch.select(*keys), list(keys), "left_anti")
-    merged = kept.unionByName(batch)
-    _layout(merged, [partition_by], cluster_by).write.mode("overwrite").partitionBy(partition_by).parquet(
-        staging_path
-    )
-    _overwrite_partitions(read_table(spark, staging_path, schema), path, partition_by, cluster_by)
+    copy = _new_copy(staging)
+    kept.unionByName(batch).write.parquet(copy)
+    _apply(spark, copy, path, schema, partition_by, cluster_by)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` has ended well."""
+    files, to_path = _file_system(spark, path)
+    return files.exists(to_path(f"{path}/_SUCCESS"))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``."""
+    files, to_path = _file_system(spark, path)
+    return files.exists(to_path(path))
+
+
+def fold_in(
+    spark: SparkSession,
+    path: str,
+    batch: DataFrame,
+    fold: Callable[[DataFrame], DataFrame],
+    *,
+    partition_by: str,
+    schema: T.StructType,
+    staging: str,
+    cluster_by: Sequence[str] = (),
+) -> list:
+    """Add ``batch`` to the table at ``path``, with ``fold`` reducing rows of one key to one.
+
+    ``fold`` must give the same result whatever the order of the rows and
+    however often one comes in (a maximum, a minimum, a distinct), so adding a
+    batch twice changes nothing.  The table is made by its first batch.  Returns
+    the values of ``partition_by`` that were rewritten.
+    """
+    for copy in pending_copies(spark, staging):
+        _apply(spark, copy, path, schema, partition_by, cluster_by)
+    batch = stored(batch.select(*schema.fieldNames()), "landed-batch")
+    touched = _partition_values(batch, partition_by)
+    if not touched:
+        return []
+    if exists(spark, path):
+        target = read_table(spark, path, schema).where(_in_partitions(partition_by, touched))
+        batch = target.unionByName(batch)
+    copy = _new_copy(staging)
+    fold(batch).select(*schema.fieldNames()).write.parquet(copy)
+    _apply(spark, copy, path, schema, partition_by, cluster_by)
+    return touched
 
 
 def replace_partitions(
@@ -178,7 +299,7 @@ def replace_partitions(
     partition_by: str,
     since,
     schema: T.StructType,
-    staging_path: str,
+    staging: str,
     cluster_by: Sequence[str] = (),
 ) -> None:
     """Rewrite every partition of ``path`` from ``since`` on with ``batch``.
@@ -187,17 +308,16 @@ def replace_partitions(
     partition of that window with no batch row is emptied, and earlier
     partitions are left as they are.
     """
+    drop_pending(spark, staging)
     batch = batch.select(*schema.fieldNames()).where(F.col(partition_by) >= F.lit(since))
     existing = set(
         _partition_values(read_table(spark, path, schema).where(F.col(partition_by) >= F.lit(since)), partition_by)
     )
-    _layout(batch, [partition_by], cluster_by).write.mode("overwrite").partitionBy(partition_by).parquet(
-        staging_path
-    )
-    staged = read_table(spark, staging_path, schema)
-    written = set(_partition_values(staged, partition_by))
+    copy = _new_copy(staging)
+    batch.write.parquet(copy)
+    written = set(_partition_values(read_table(spark, copy, schema), partition_by))
     if written:
-        _overwrite_partitions(staged, path, partition_by, cluster_by)
+        _apply(spark, copy, path, schema, partition_by, cluster_by)
     data_schema = T.StructType([f for f in schema.fields if f.name != partition_by])
     empty = spark.createDataFrame([], data_schema)
     for value in sorted(existing - written):
