@@ -2,7 +2,6 @@
 
 from ledgerspan.streaming.jobs import (
     read_log_stream,
-    run_to_change_log,
     stream_account_state,
     stream_daily_active_users,
     stream_lifecycle_events_daily,
@@ -12,7 +11,6 @@ from ledgerspan.streaming.jobs import (
 
 __all__ = [
     "read_log_stream",
-    "run_to_change_log",
     "stream_account_state",
     "stream_daily_active_users",
     "stream_lifecycle_events_daily",

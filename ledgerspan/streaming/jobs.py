@@ -1,18 +1,16 @@
 """Structured Streaming versions of staging and live counts.
 
 The raw logs are append-only folders of Parquet files; each new file is a
-load.  Every streaming job here reads them with ``readStream`` (one file per
-micro-batch, in arrival order), keeps its state in Spark's state store, and
-records what each micro-batch changed in a change log partitioned by batch id.
-A micro-batch replayed after a failure overwrites its own partition, so the
-log holds each batch exactly once; the checkpoint lets a restarted query
-resume where it stopped.  The current table is the change log folded by key
-with the same merge the state uses (max, min or "seen"), which is idempotent.
-
-Each job takes an optional ``root`` folder for its checkpoints and change
-logs; running it again with the same ``root`` resumes from the saved state
-and reads only the files that landed since.  Without one, a fresh folder
-under the storage root is used.
+load.  Every job here reads them with ``readStream`` and merges each micro-batch
+by key into stored tables: the staged logs, the state of each account, the
+counts of each day.  The merges keep a largest, smallest or distinct value, so
+a micro-batch replayed after a failure changes nothing, and reading a result
+costs one scan of a table that holds each key once.
+
+Each job takes an optional ``root`` folder for its checkpoints and tables;
+running it again with the same ``root`` resumes after the last committed batch
+and reads only the files that landed since.  Without one, a fresh folder under
+the storage root is used.
 
 ``trigger(availableNow=True)`` processes what has landed and stops, which is
 how a scheduled job consumes a day's loads; a long-running job would use a
@@ -21,15 +19,22 @@ processing-time trigger instead.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerspan.functions import utc_date
 from ledgerspan.plans import model as M
 from ledgerspan.session import new_run_dir, use_utc
-from ledgerspan.sources import read_source, source_path
+from ledgerspan.sources import exists, fold_in, is_complete, read_source, read_table, source_path, stored, upsert
 from ledgerspan.sources.schemas import SOURCES, with_loaded_at
 
+#: Files of one micro-batch at most.  A backlog is worked off in few large merges.
+FILES_PER_BATCH = 1000
+
 
 def _exact_glob(path: str) -> str:
     """A glob pattern matching exactly ``path``, file or folder.
@@ -41,8 +46,10 @@ def _exact_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_log_stream(spark: SparkSession, source_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A raw log as a stream of its declared columns, one file per micro-batch."""
+def read_log_stream(
+    spark: SparkSession, source_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """A raw log as a stream of its declared columns."""
     schema = with_loaded_at(SOURCES[name])
     stream = (
         spark.readStream.schema(schema)
@@ -52,100 +59,94 @@ def read_log_stream(spark: SparkSession, source_dir: str, name: str, files_per_b
     return stream.select(*SOURCES[name].fieldNames())
 
 
-def run_to_change_log(stream: DataFrame, root: str, name: str, output_mode: str = "update") -> str:
-    """Run ``stream`` over everything that has landed; return its change-log folder.
+class LiveTable:
+    """A stored table that micro-batches are merged into by key.
 
-    Each micro-batch's output rows are written to ``<log>/batch_id=<id>``,
-    replacing that partition if the batch is replayed.  The query's checkpoint
-    lives beside the log, so running this again resumes after the last
-    committed batch.
+    ``part`` is the column that says which part of the table a row lives in; it
+    is a function of the key, and only parts that a batch touches are rewritten.
     """
-    log = f"{root}/{name}/changes"
-    checkpoint = f"{root}/{name}/checkpoint"
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(log)
-        )
 
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return log
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: str, part: str,
+                 fold: Callable[[DataFrame], DataFrame]):
+        self.spark = spark
+        self.path = f"{root}/{name}"
+        self.staging = f"{root}/_staging/{name}"
+        self.checkpoint = f"{root}/_checkpoints/{name}"
+        self.schema = T._parse_datatype_string(schema)
+        self.part = part
+        self.fold = fold
+
+    def merge(self, batch: DataFrame) -> list:
+        """Fold ``batch`` into the table; returns the parts it touched."""
+        return fold_in(self.spark, self.path, batch, self.fold, partition_by=self.part, schema=self.schema,
+                       staging=self.staging)
+
+    def read(self) -> DataFrame:
+        """The table as it stands; empty before its first batch."""
+        if not exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema)
+        return read_table(self.spark, self.path, self.schema)
+
+    def follow(self, stream: DataFrame, on_batch: Callable[[DataFrame], object] | None = None) -> DataFrame:
+        """Merge everything of ``stream`` that has landed since the last run, and read the table."""
+        handle = on_batch or self.merge
+        query = (
+            stream.writeStream.foreachBatch(lambda batch, _: handle(batch) and None)
+            .option("checkpointLocation", self.checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+        return self.read()
 
 
-def read_change_log(spark: SparkSession, log: str, schema) -> DataFrame:
-    """All rows a change log holds (empty when no batch has run)."""
-    try:
-        return spark.read.schema(schema).parquet(log).drop("batch_id")
-    except Exception:
-        return spark.createDataFrame([], schema)
+def _month(ts: str) -> F.Column:
+    return F.trunc(utc_date(ts), "month").alias("month")
 
 
 # -- staging -------------------------------------------------------------------------
 
 
-def _stage_created_stream(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
-    stream = read_log_stream(spark, source_dir, "account_created")
-    best = stream.groupBy("account_id_hashed", "created_ts").agg(
-        F.min(
-            F.struct(
-                F.col("user_id_hashed").isNull().alias("__n0"),
-                F.col("user_id_hashed").alias("__r0"),
-                F.col("account_type").isNull().alias("__n1"),
-                F.col("account_type").alias("__r1"),
-            )
-        ).alias("__best")
-    ).select(
-        "account_id_hashed",
-        F.col("__best.__r0").alias("user_id_hashed"),
-        F.col("__best.__r1").alias("account_type"),
-        "created_ts",
-    )
-    log = run_to_change_log(best, root, "stage_created")
-    return M.stage_created(read_change_log(spark, log, best.schema))
+def _staged_log(spark: SparkSession, source_dir: str, root: str, log: str, table: str, time: str,
+                stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A lifecycle log staged continuously, in parts by month of the event."""
+    names = SOURCES[log].fieldNames()
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SOURCES[log].fields)
 
+    def fold(rows: DataFrame) -> DataFrame:
+        return stage(rows.select(*names)).withColumn("month", _month(time))
 
-def _stage_distinct_stream(spark: SparkSession, source_dir: str, root: str, name: str, table: str) -> DataFrame:
-    stream = read_log_stream(spark, source_dir, name)
-    seen = stream.dropDuplicates(stream.columns)
-    log = run_to_change_log(seen, root, table, output_mode="append")
-    return read_change_log(spark, log, seen.schema).distinct()
+    live = LiveTable(spark, root, table, f"{columns}, month date", "month", fold)
+    return live.follow(read_log_stream(spark, source_dir, log).withColumn("month", _month(time))).drop("month")
 
 
 def stream_stage_lifecycle(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Stage the three lifecycle logs continuously; return the timeline they give.
+    """Keep the three staged lifecycle tables current; return the timeline they give.
 
     Creations keep, per (account, time), the smallest owner and type however
-    the conflicting rows arrive (a ``min`` held in state); closes and
-    reopenings are deduplicated in state, so repeats and re-sends in later
-    batches are absorbed.
+    the conflicting rows arrive; repeats and re-sends in later batches are
+    absorbed.
     """
     use_utc(spark)
     root = root or new_run_dir(spark, "stream_stage_lifecycle")
-    created = _stage_created_stream(spark, source_dir, root)
-    closed = _stage_distinct_stream(spark, source_dir, root, "account_closed", "stage_closed")
-    reopened = _stage_distinct_stream(spark, source_dir, root, "account_reopened", "stage_reopened")
+    created = _staged_log(spark, source_dir, root, "account_created", "stage_created", "created_ts", M.stage_created)
+    closed = _staged_log(spark, source_dir, root, "account_closed", "stage_closed", "closed_ts", M.stage_closed)
+    reopened = _staged_log(spark, source_dir, root, "account_reopened", "stage_reopened", "reopened_ts",
+                           M.stage_reopened)
     return M.status_history(created, closed, reopened)
 
 
+def _staged_transactions(spark: SparkSession, root: str) -> LiveTable:
+    """Staged counts by day, keeping the largest count per (date, account)."""
+    schema = "date date, account_id_hashed string, transactions_num bigint"
+    return LiveTable(spark, root, "stage_transactions", schema, "date", M.stage_transactions)
+
+
 def stream_stage_transactions(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Stage the daily counts continuously, keeping the largest count per (date, account)."""
+    """Keep the staged daily counts current."""
     use_utc(spark)
     root = root or new_run_dir(spark, "stream_stage_transactions")
-    stream = read_log_stream(spark, source_dir, "account_transactions")
-    largest = stream.groupBy("date", "account_id_hashed").agg(F.max("transactions_num").alias("transactions_num"))
-    log = run_to_change_log(largest, root, "stage_transactions")
-    return M.stage_transactions(read_change_log(spark, log, largest.schema))
+    return _staged_transactions(spark, root).follow(read_log_stream(spark, source_dir, "account_transactions"))
 
 
 # -- live state and counts ---------------------------------------------------------------
@@ -153,58 +154,61 @@ def stream_stage_transactions(spark: SparkSession, source_dir: str, root: str |
 
 def _lifecycle_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three lifecycle logs as one stream of (account, event_ts, account_status)."""
-    parts = [
-        read_log_stream(spark, source_dir, "account_created").select(
-            "account_id_hashed", F.col("created_ts").alias("event_ts"), F.lit("created").alias("account_status")
-        ),
-        read_log_stream(spark, source_dir, "account_closed").select(
-            "account_id_hashed", F.col("closed_ts").alias("event_ts"), F.lit("closed").alias("account_status")
-        ),
-        read_log_stream(spark, source_dir, "account_reopened").select(
-            "account_id_hashed", F.col("reopened_ts").alias("event_ts"), F.lit("reopened").alias("account_status")
-        ),
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    times = {"created": "created_ts", "closed": "closed_ts", "reopened": "reopened_ts"}
+    return reduce(
+        DataFrame.unionByName,
+        [
+            read_log_stream(spark, source_dir, f"account_{status}").select(
+                "account_id_hashed", F.col(time).alias("event_ts"), F.lit(status).alias("account_status")
+            )
+            for status, time in times.items()
+        ],
+    )
 
 
-def _state_aggregates(df: DataFrame) -> list:
-    is_start = F.col("account_status").isin(list(M.START_STATUSES))
-    return [
-        F.max((F.col("account_status") == "created").cast("int")).alias("has_creation"),
-        F.max(F.when(is_start, F.col("event_ts"))).alias("latest_start"),
-        F.max((is_start & F.col("event_ts").isNull()).cast("int")).alias("null_start"),
-        F.max(F.when(F.col("account_status").isin(list(M.END_STATUSES)), F.col("event_ts"))).alias("latest_close"),
-        F.max("event_ts").alias("last_event_ts"),
-    ]
+#: Parts of the table of account states.
+_STATE_PARTS = 64
+_STATE = ("has_creation boolean, latest_start timestamp, null_start boolean, latest_close timestamp, "
+          "last_event_ts timestamp")
 
 
 def stream_account_state(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Each account's open state, kept per account in the state store.
+    """Each account's open state, kept by account.
 
     A period's end is the first close strictly after its start, so an account
     has an open period exactly when its latest start is not before its latest
     close (or it has a start without a time).  The state per account is
-    therefore five mergeable values, whatever order the events arrive in.
+    therefore five largest values, whatever order the events arrive in.
     Only accounts with a creation are reported, as in the dimension.
     """
     use_utc(spark)
     root = root or new_run_dir(spark, "stream_account_state")
+    values = T._parse_datatype_string(_STATE).fieldNames()
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("account_id_hashed", "part").agg(*[F.max(v).alias(v) for v in values])
+
+    live = LiveTable(spark, root, "account_state", f"account_id_hashed string, part int, {_STATE}", "part", fold)
+    status = F.col("account_status")
+    is_start = status.isin(list(M.START_STATUSES))
     events = _lifecycle_events(spark, source_dir).where(F.col("account_id_hashed").isNotNull())
-    state = events.groupBy("account_id_hashed").agg(*_state_aggregates(events))
-    log = run_to_change_log(state, root, "account_state")
-    folded = read_change_log(spark, log, state.schema).groupBy("account_id_hashed").agg(
-        F.max("has_creation").alias("has_creation"),
-        F.max("latest_start").alias("latest_start"),
-        F.max("null_start").alias("null_start"),
-        F.max("latest_close").alias("latest_close"),
-        F.max("last_event_ts").alias("last_event_ts"),
+    states = live.follow(
+        events.select(
+            "account_id_hashed",
+            F.pmod(F.xxhash64("account_id_hashed"), F.lit(_STATE_PARTS)).cast("int").alias("part"),
+            (status == "created").alias("has_creation"),
+            F.when(is_start, F.col("event_ts")).alias("latest_start"),
+            (is_start & F.col("event_ts").isNull()).alias("null_start"),
+            F.when(status.isin(list(M.END_STATUSES)), F.col("event_ts")).alias("latest_close"),
+            F.col("event_ts").alias("last_event_ts"),
+        )
     )
     open_latest = F.col("latest_start").isNotNull() & (
         F.col("latest_close").isNull() | (F.col("latest_start") >= F.col("latest_close"))
     )
-    return folded.where(F.col("has_creation") == 1).select(
+    return states.where("has_creation").select(
         "account_id_hashed",
-        (open_latest | (F.col("null_start") == 1)).alias("is_open"),
+        (open_latest | F.col("null_start")).alias("is_open"),
         F.when(open_latest, F.col("latest_start")).alias("open_since"),
         "last_event_ts",
     )
@@ -213,18 +217,17 @@ def stream_account_state(spark: SparkSession, source_dir: str, root: str | None
 def stream_lifecycle_events_daily(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Creations, closes and reopenings per UTC day, each staged event counted once.
 
-    Distinct (account, time, status) keys are held in state, so repeats and
-    re-sends arriving in later batches add nothing; late events count in
-    their own day.
+    Distinct (account, time, status) rows are stored by month, so repeats and
+    re-sends arriving in later batches add nothing; late events count in their
+    own day.
     """
     use_utc(spark)
     root = root or new_run_dir(spark, "stream_lifecycle_events_daily")
-    events = _lifecycle_events(spark, source_dir)
-    seen = events.dropDuplicates(events.columns)
-    log = run_to_change_log(seen, root, "lifecycle_events", output_mode="append")
-    staged = read_change_log(spark, log, seen.schema).distinct()
+    schema = "account_id_hashed string, event_ts timestamp, account_status string, month date"
+    live = LiveTable(spark, root, "lifecycle_events", schema, "month", DataFrame.distinct)
+    events = live.follow(_lifecycle_events(spark, source_dir).withColumn("month", _month("event_ts")))
     return (
-        staged.where(F.col("event_ts").isNotNull())
+        events.where(F.col("event_ts").isNotNull())
         .groupBy(utc_date("event_ts").alias("event_date"), "account_status")
         .agg(F.count(F.lit(1)).alias("events"))
     )
@@ -233,23 +236,62 @@ def stream_lifecycle_events_daily(spark: SparkSession, source_dir: str, root: st
 def stream_daily_active_users(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Exact daily active users kept current as counts land.
 
-    Each micro-batch's positive counts are matched to the dimension (built in
-    batch from the complete lifecycle logs) on the account and the day; the
-    distinct (date, user) pairs are held in state, and the per-day counts are
-    the pairs folded by day.  A count's staged value is its largest report,
-    so one positive report is enough to make the day active.
+    Each micro-batch is staged by (date, account), and the days it touches are
+    counted anew from the staged counts and the account dimension, which is
+    built once per run from the complete lifecycle logs.  When a run finds that
+    accounts have other periods than at the last run, it first recounts the
+    days on which those accounts have counts, so activity that landed before
+    its account did is not lost.
     """
     use_utc(spark)
     root = root or new_run_dir(spark, "stream_daily_active_users")
-    lifecycle = {
+    logs = {
         name: read_source(spark, source_path(source_dir, name), SOURCES[name])
         for name in ("account_created", "account_closed", "account_reopened")
     }
-    staged = M.stage_all({**lifecycle, "account_transactions": spark.createDataFrame([], SOURCES["account_transactions"])})
-    dim = M.dim_account(M.status_history(staged["stage_created"], staged["stage_closed"], staged["stage_reopened"]))
-    stream = read_log_stream(spark, source_dir, "account_transactions")
-    pairs = M.activity_pairs(stream, dim)
-    seen = pairs.dropDuplicates(["date", "user_id_hashed"])
-    log = run_to_change_log(seen, root, "activity", output_mode="append")
-    activity = read_change_log(spark, log, seen.schema).distinct()
-    return activity.groupBy("date").agg(F.count(F.lit(1)).alias("daily_active_users"))
+    dim = stored(
+        M.dim_account(
+            M.status_history(
+                M.stage_created(logs["account_created"]),
+                M.stage_closed(logs["account_closed"]),
+                M.stage_reopened(logs["account_reopened"]),
+            )
+        ),
+        "periods",
+    )
+    staged = _staged_transactions(spark, root)
+    schema = "date date, daily_active_users bigint, month date"
+    daily = LiveTable(spark, root, "daily_active_users", schema, "month", DataFrame.distinct)
+
+    def recount(days: DataFrame) -> None:
+        """Count the given days (date) and store them; a day without activity gets 0."""
+        days = days.where(F.col("date").isNotNull()).distinct()
+        dated = staged.read().join(days, "date", "left_semi")
+        active = M.user_activity_daily(dated, dim).groupBy("date").agg(F.count(F.lit(1)).alias("n"))
+        counts = days.join(active, "date", "left").select(
+            "date", F.coalesce("n", F.lit(0)).cast("long").alias("daily_active_users"),
+            F.trunc("date", "month").alias("month"),
+        )
+        if not exists(spark, daily.path):
+            daily.merge(counts)
+        else:
+            upsert(spark, daily.path, counts, ["date"], partition_by="month", schema=daily.schema,
+                   staging=daily.staging)
+
+    def land(batch: DataFrame) -> None:
+        days = [(day,) for day in staged.merge(batch)]
+        if days:
+            recount(spark.createDataFrame(days, "date date"))
+
+    last = f"{root}/periods"
+    known = ["account_id_hashed", "user_id_hashed", "valid_from_date", "valid_to_date"]
+    waiting = staged.read()
+    if is_complete(spark, last):
+        before, now = spark.read.parquet(last).select(*known), dim.select(*known)
+        changed = before.exceptAll(now).unionByName(now.exceptAll(before)).select("account_id_hashed")
+        waiting = waiting.join(changed, "account_id_hashed", "left_semi")
+    if exists(spark, staged.path):
+        recount(waiting.select("date"))
+    staged.follow(read_log_stream(spark, source_dir, "account_transactions"), land)
+    dim.write.mode("overwrite").parquet(last)
+    return daily.read().where("daily_active_users > 0").drop("month")

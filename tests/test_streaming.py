@@ -53,3 +53,27 @@ def test_live_counts_match_batch(spark):
               for r in S.stream_lifecycle_events_daily(spark, folder).collect()}
     assert events[(W.d("2024-01-04"), "closed")] == 2
     assert sum(events.values()) == 9
+
+
+def test_all_jobs_resume_after_a_restart(spark):
+    """An account whose creation lands after its counts gets its earlier activity."""
+    folder, roots = new_run_dir(spark, "late_logs"), {}
+    jobs_by_name = {
+        "daily": S.stream_daily_active_users,
+        "state": S.stream_account_state,
+        "events": S.stream_lifecycle_events_daily,
+    }
+    first = W.raw_logs(spark, created=W.CREATED[:2], closed=W.CLOSED[:1], reopened=[], transactions=W.TRANSACTIONS)
+    second = W.raw_logs(spark, created=W.CREATED[1:], closed=W.CLOSED, reopened=W.REOPENED, transactions=W.TRANSACTIONS[:3])
+    results = {}
+    for load in (first, second, None):
+        if load:
+            land(spark, folder, load)
+        for name, job in jobs_by_name.items():
+            roots.setdefault(name, new_run_dir(spark, name))
+            results[name] = rows(job(spark, folder, roots[name]))
+    ok, msg = same_rows(results["daily"], rows(jobs.daily_active_users(spark, folder)))
+    assert ok, msg
+    for name in ("state", "events"):
+        ok, msg = same_rows(results[name], rows(jobs_by_name[name](spark, folder)))
+        assert ok, msg
