@@ -22,7 +22,9 @@ def _col(c: Column | str) -> Column:
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar day of a timestamp; NULL stays NULL."""
     micros = F.unix_micros(_col(ts))
-    return F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
+    # Without the part of the day the division is exact, also for instants far from 1970.
+    midnight = micros - F.pmod(micros, F.lit(MICROS_PER_DAY))
+    return F.date_from_unix_date((midnight / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def utc_text(ts: Column | str) -> Column:

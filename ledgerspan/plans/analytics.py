@@ -173,13 +173,13 @@ def account_drilldown(history: DataFrame, account: str | DataFrame) -> DataFrame
 
     ``account`` is an id, matched exactly (a filter that reaches the scan), or
     a one-row DataFrame of ``account_id_hashed`` chosen by another query, such
-    as an account a check reported (a broadcast semi join).  Rows are ordered
+    as an account a check reported (a semi join).  Rows are ordered
     by time with NULL first, ties ranked created, closed, reopened.
     """
     if isinstance(account, str):
         chosen = history.where(F.col("account_id_hashed") == F.lit(account))
     else:
-        chosen = history.join(F.broadcast(account.select("account_id_hashed")), "account_id_hashed", "left_semi")
+        chosen = history.join(account.select("account_id_hashed"), "account_id_hashed", "left_semi")
     return chosen.orderBy(
         F.col("event_ts").asc_nulls_first(), status_rank(F.col("account_status"), STATUS_ORDER)
     ).select(*TIMELINE_COLUMNS)
@@ -235,18 +235,13 @@ def open_users_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     ``stale_users``: stored (day, user) rows the rebuild no longer holds, such
     as days after a close that arrived late, which a merge never deletes.
     ``missing_users``: rebuilt rows absent from storage, such as days outside
-    every repair window.  One row per day with either count positive; two
-    anti joins on (day, user), each a single shuffle of both sides.
+    every repair window.  One row per day with either count positive.  Both
+    sides are stacked and grouped by (day, user) once.
     """
-    keys = ["date_day", "user_id_hashed"]
-    stale = stored.join(rebuilt, keys, "left_anti").groupBy("date_day").agg(
-        F.count(F.lit(1)).alias("stale_users")
+    sides = stored.select("date_day", "user_id_hashed", F.lit(1).alias("side")).unionByName(
+        rebuilt.select("date_day", "user_id_hashed", F.lit(-1).alias("side"))
     )
-    missing = rebuilt.join(stored, keys, "left_anti").groupBy("date_day").agg(
-        F.count(F.lit(1)).alias("missing_users")
-    )
-    return stale.join(missing, "date_day", "full_outer").select(
-        "date_day",
-        F.coalesce("stale_users", F.lit(0).cast("long")).alias("stale_users"),
-        F.coalesce("missing_users", F.lit(0).cast("long")).alias("missing_users"),
+    differing = sides.groupBy("date_day", "user_id_hashed").agg(F.sum("side").alias("side")).where("side <> 0")
+    return differing.groupBy("date_day").agg(
+        F.count_if(F.col("side") > 0).alias("stale_users"), F.count_if(F.col("side") < 0).alias("missing_users")
     )

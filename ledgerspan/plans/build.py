@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,18 +33,28 @@ class BuildResult:
 
 
 def _run_steps(result: BuildResult, steps: list[tuple[str, tuple[str, ...], Callable[[], DataFrame]]]) -> None:
-    """Run steps in order; a step whose input failed or was skipped is skipped."""
-    for name, needs, step in steps:
-        blocked = [n for n in needs if result.status.get(n) != "ok"]
+    """Run each step once its inputs are there, those that are ready side by side.
+
+    A step whose input failed or was skipped is skipped.
+    """
+
+    def run(name: str, needs: tuple[str, ...], step: Callable[[], DataFrame]) -> None:
+        blocked = [n for n in needs if result.status[n] != "ok"]
         if blocked:
             result.status[name] = f"skipped: {', '.join(blocked)} not built"
-            continue
+            return
         try:
             result.tables[name] = step()
             result.status[name] = "ok"
         except Exception as exc:  # a failed table must not stop unrelated ones
             result.status[name] = f"failed: {type(exc).__name__}: {exc}"
 
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        while steps:
+            ready = [s for s in steps if all(n in result.status for n in s[1])]
+            list(pool.map(lambda s: run(*s), ready))
+            steps = [s for s in steps if s[0] not in result.status]
+
 
 def calendar(spark: SparkSession) -> DataFrame:
     """The model's calendar, 2017-01-01 up to its end date."""
@@ -68,7 +79,7 @@ def build_upstream(
         ("status_history", ("stage_created", "stage_closed", "stage_reopened"),
          lambda: w.write("status_history", M.status_history(t["stage_created"], t["stage_closed"],
                                                             t["stage_reopened"]), register=True)),
-        ("expected_periods", ("status_history",), lambda: _expected_view(t["status_history"])),
+        ("expected_periods", ("status_history",), lambda: expected_view(t["status_history"])),
         ("dim_account", ("status_history",),
          lambda: w.write("dim_account", M.dim_account(t["status_history"]), register=True)),
         ("dim_date", (), lambda: w.write("dim_date", calendar(spark))),
@@ -78,7 +89,7 @@ def build_upstream(
     _run_steps(result, steps)
 
 
-def _expected_view(history: DataFrame) -> DataFrame:
+def expected_view(history: DataFrame) -> DataFrame:
     """Expose the opening events as the temporary view ``expected_periods``."""
     view = M.expected_periods(history)
     view.createOrReplaceTempView("expected_periods")
@@ -138,41 +149,6 @@ def full_build(
     return result
 
 
-def build_refresh_state(
-    spark: SparkSession,
-    source_dir: str,
-    root: str,
-    as_of: dt.date,
-    *,
-    loaded_before: dt.datetime | None = None,
-) -> BuildResult:
-    """Write the two tables a refresh reads and merges into, as of ``as_of``.
-
-    ``open_users_daily`` and ``user_metrics_daily`` are built from the rows
-    loaded before ``loaded_before``; the upstream tables a refresh rewrites in
-    full anyway are computed in memory and not stored.
-    """
-    use_utc(spark)
-    raw = read_sources(spark, source_dir, loaded_before=loaded_before)
-    warehouse = Warehouse(spark, root)
-    result = BuildResult(warehouse)
-    staged = M.stage_all(raw)
-    history = M.status_history(staged["stage_created"], staged["stage_closed"], staged["stage_reopened"])
-    dim = M.dim_account(history).persist()
-    activity = M.user_activity_daily(staged["stage_transactions"], dim).persist()
-    _run_steps(
-        result,
-        [
-            ("open_users_daily", (), lambda: warehouse.write("open_users_daily", X.open_users_daily(dim, as_of))),
-            ("user_metrics_daily", (), lambda: warehouse.write(
-                "user_metrics_daily", X.user_metrics_daily(activity, dim, calendar(spark), as_of))),
-        ],
-    )
-    dim.unpersist()
-    activity.unpersist()
-    return result
-
-
 def refresh_open_users(
     warehouse: Warehouse,
     dim: DataFrame,
@@ -204,18 +180,21 @@ def refresh_user_metrics(
     calendar_df: DataFrame,
     as_of: dt.date,
     *,
-    repair_days: int = FACT_REPAIR_DAYS,
+    repair_days: int | None = FACT_REPAIR_DAYS,
 ) -> DataFrame:
     """Recompute the fact from the latest activity day minus ``repair_days`` and merge by day.
 
+    ``repair_days`` None recomputes every day, for data that landed after the
+    window had passed.
+
     The bound is one date collected from the activity table, so the stored
     fact and the activity are both pruned by a literal.  Users with an open
     account are counted from the stored ``open_users`` table, as refreshed.
     """
-    latest = activity.agg(F.max("date")).first()[0]
+    earliest, latest = activity.agg(F.min("date"), F.max("date")).first()
     if latest is None:
         return warehouse.read("user_metrics_daily")
-    bound = latest - dt.timedelta(days=repair_days)
+    bound = earliest if repair_days is None else latest - dt.timedelta(days=repair_days)
     batch = X.metrics_on_window(activity, open_users, calendar_df, as_of, bound)
     return warehouse.upsert("user_metrics_daily", batch, ["date_day"])
 

@@ -2,9 +2,9 @@
 
 The folder holds one Parquet dataset per log (``account_created``,
 ``account_closed``, ``account_reopened`` and ``account_transactions``).  Jobs
-that only compute return a lazy DataFrame; jobs that store tables write them
-under a fresh folder below the session's ``spark.checkpoint.dir`` and return
-what they read back.
+write the tables they build, and what several steps share, under fresh folders
+below the session's ``spark.checkpoint.dir``; jobs named for a table return it
+as read back.
 
 ``REPORT_DAY`` is the default reporting day ("today") of the daily reports,
 and the refresh jobs replay the week before it: the stored state is built as
@@ -16,7 +16,6 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +27,8 @@ from ledgerspan.plans import model as M
 from ledgerspan.plans import quality as Q
 from ledgerspan.plans.warehouse import Warehouse
 from ledgerspan.session import new_run_dir, use_utc
-from ledgerspan.sources import ACCOUNT_TRANSACTIONS, read_source, read_sources, source_path
-from ledgerspan.sources.schemas import EVENT_TIME, LOADED_AT, SOURCES
+from ledgerspan.sources import ACCOUNT_TRANSACTIONS, read_source, source_path, stored
+from ledgerspan.sources.schemas import EVENT_TIME, LOADED_AT, NOT_NULL, SOURCES
 
 REPORT_DAY = dt.date(2025, 12, 31)
 STATE_DAY = dt.date(2025, 12, 24)
@@ -41,13 +40,13 @@ def _day_end(day: dt.date) -> dt.datetime:
 
 
 class Model:
-    """The account model over one folder of raw logs, built lazily.
+    """The account model over one folder of raw logs, built on first use.
 
-    Each property is a lazy DataFrame.  The dimension and the daily activity
-    feed several branches of one query (spine bounds, daily, rolling and open
-    counts), each pruning different columns, so Spark could not reuse their
-    shuffles; they are persisted (memory, spilling to disk) and computed once
-    per query.  A lost executor's blocks are recomputed from their lineage.
+    Only the logs that a query needs are opened.  The dimension and the daily
+    activity feed several branches of one query (spine bounds, daily, rolling
+    and open counts), each pruning different columns, so Spark could not reuse
+    their shuffles.  They are written to the shared storage once per query and
+    read back: nothing outlives the query, so the next one sees new loads.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DAY,
@@ -56,32 +55,57 @@ class Model:
         self.spark = spark
         self.source_dir = source_dir
         self.as_of = as_of
-        self.raw = read_sources(spark, source_dir, loaded_before=loaded_before)
+        self.loaded_before = loaded_before
+
+    def log(self, name: str) -> DataFrame:
+        """A raw log with its declared columns."""
+        return read_source(self.spark, source_path(self.source_dir, name), SOURCES[name],
+                           loaded_before=self.loaded_before)
+
+    def written(self, name: str, df: DataFrame, *, register: bool = False) -> DataFrame:
+        """``df`` written in the layout of table ``name``, read back."""
+        return Warehouse(self.spark, new_run_dir(self.spark, name)).write(name, df, register=register)
+
+    @cached_property
+    def created(self) -> DataFrame:
+        return M.stage_created(self.log("account_created"))
+
+    @cached_property
+    def closed(self) -> DataFrame:
+        return M.stage_closed(self.log("account_closed"))
 
     @cached_property
-    def staged(self) -> dict[str, DataFrame]:
-        return M.stage_all(self.raw)
+    def reopened(self) -> DataFrame:
+        return M.stage_reopened(self.log("account_reopened"))
+
+    @cached_property
+    def transactions(self) -> DataFrame:
+        return M.stage_transactions(self.log("account_transactions"))
 
     @cached_property
     def history(self) -> DataFrame:
-        s = self.staged
-        return M.status_history(s["stage_created"], s["stage_closed"], s["stage_reopened"])
+        return M.status_history(self.created, self.closed, self.reopened)
 
     @cached_property
     def dim(self) -> DataFrame:
-        return M.dim_account(self.history).persist(StorageLevel.MEMORY_AND_DISK)
+        return stored(M.dim_account(self.history), "periods")
 
     @cached_property
     def calendar(self) -> DataFrame:
         return B.calendar(self.spark)
 
     @cached_property
-    def transactions(self) -> DataFrame:
-        return self.staged["stage_transactions"]
+    def activity(self) -> DataFrame:
+        return stored(M.user_activity_daily(self.transactions, self.dim), "activity")
 
     @cached_property
-    def activity(self) -> DataFrame:
-        return M.user_activity_daily(self.transactions, self.dim).persist(StorageLevel.MEMORY_AND_DISK)
+    def activity_days(self) -> DataFrame:
+        """Activity with repeats, for queries that only need its first day."""
+        return M.activity_pairs(self.transactions, self.dim)
+
+    @cached_property
+    def sketches(self) -> DataFrame:
+        return stored(X.activity_sketches(self.transactions, M.dim_account(self.history)), "activity-sketches")
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -98,42 +122,50 @@ def source_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_created(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Model(spark, source_dir).staged["stage_created"]
+    m = Model(spark, source_dir)
+    return m.written("stage_created", m.created)
 
 
 def stage_closed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Model(spark, source_dir).staged["stage_closed"]
+    m = Model(spark, source_dir)
+    return m.written("stage_closed", m.closed)
 
 
 def stage_reopened(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Model(spark, source_dir).staged["stage_reopened"]
+    m = Model(spark, source_dir)
+    return m.written("stage_reopened", m.reopened)
 
 
 def stage_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Model(spark, source_dir).transactions
+    m = Model(spark, source_dir)
+    return m.written("stage_transactions", m.transactions)
 
 
 def status_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Model(spark, source_dir).history
+    m = Model(spark, source_dir)
+    return m.written("status_history", m.history)
 
 
 def expected_periods(spark: SparkSession, source_dir: str) -> DataFrame:
-    return M.expected_periods(Model(spark, source_dir).history)
+    """Every opening event, also exposed as the temporary view ``expected_periods``."""
+    return B.expected_view(Model(spark, source_dir).history)
 
 
 def dim_account(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Model(spark, source_dir).dim
+    """The dimension, written with its descriptions and registered in the catalog."""
+    m = Model(spark, source_dir)
+    return m.written("dim_account", M.dim_account(m.history), register=True)
 
 
 def user_activity_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Model(spark, source_dir).activity
+    m = Model(spark, source_dir)
+    return m.written("user_activity_daily", m.activity)
 
 
 def transactions_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged counts left out of activity with their reason, written as a table."""
     m = Model(spark, source_dir)
-    w = Warehouse(spark, new_run_dir(spark, "transactions_quarantine"))
-    return w.write("transactions_quarantine", M.transactions_quarantine(m.transactions, m.dim))
+    return m.written("transactions_quarantine", M.transactions_quarantine(m.transactions, M.dim_account(m.history)))
 
 
 # -- daily metrics -------------------------------------------------------------
@@ -141,7 +173,7 @@ def transactions_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def open_users_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     m = Model(spark, source_dir)
-    return X.open_users_daily(m.dim, m.as_of)
+    return m.written("open_users_daily", X.open_users_daily(m.dim, m.as_of))
 
 
 def daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -155,11 +187,12 @@ def rolling_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def users_with_open_account(spark: SparkSession, source_dir: str) -> DataFrame:
     m = Model(spark, source_dir)
-    return X.users_with_open_account(m.activity, m.dim, m.calendar, m.as_of)
+    return X.users_with_open_account(m.activity_days, m.dim, m.calendar, m.as_of)
 
 
 def user_metrics_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Model(spark, source_dir).fact
+    m = Model(spark, source_dir)
+    return m.written("user_metrics_daily", m.fact)
 
 
 def user_metrics_daily_eligible(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -179,32 +212,33 @@ def monthly_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def open_accounts_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     m = Model(spark, source_dir)
-    return X.open_accounts_daily(m.activity, m.dim, m.calendar, m.as_of)
+    return X.open_accounts_daily(m.activity_days, m.dim, m.calendar, m.as_of)
 
 
 def metrics_by_account_type(spark: SparkSession, source_dir: str) -> DataFrame:
     m = Model(spark, source_dir)
-    return X.metrics_by_account_type(m.transactions, m.dim, m.activity, m.as_of)
+    by_type = M.activity_pairs(m.transactions, m.dim, extra=("account_type",)).distinct()
+    return X.metrics_by_account_type(stored(by_type, "activity-by-type"), m.dim, m.as_of)
 
 
 def approx_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
     m = Model(spark, source_dir)
-    return X.approx_daily_active_users(m.transactions, m.dim)
+    return X.approx_daily_active_users(m.transactions, M.dim_account(m.history))
 
 
 def approx_rolling_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
     m = Model(spark, source_dir)
-    return X.approx_rolling_active_users(m.transactions, m.dim, m.activity, m.calendar, m.as_of)
+    return X.approx_rolling_active_users(m.sketches, m.calendar, m.as_of)
 
 
 def approx_users_with_open_account(spark: SparkSession, source_dir: str) -> DataFrame:
     m = Model(spark, source_dir)
-    return X.approx_users_with_open_account(m.activity, m.dim, m.calendar, m.as_of)
+    return X.approx_users_with_open_account(m.activity_days, m.dim, m.calendar, m.as_of)
 
 
 def approx_monthly_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
     m = Model(spark, source_dir)
-    return X.approx_monthly_active_users(m.transactions, m.dim, m.activity, m.calendar, m.as_of)
+    return X.approx_monthly_active_users(m.sketches, m.calendar, m.as_of)
 
 
 # -- reports ---------------------------------------------------------------------
@@ -263,7 +297,7 @@ def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_unique_combination(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.unique_combination(Model(spark, source_dir).raw["account_transactions"], ["date", "account_id_hashed"])
+    return C.unique_combination(Model(spark, source_dir).log("account_transactions"), ["date", "account_id_hashed"])
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -310,7 +344,7 @@ def current_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def value_frequencies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.value_frequencies(Model(spark, source_dir).raw["account_created"], "account_type")
+    return C.value_frequencies(Model(spark, source_dir).log("account_created"), "account_type")
 
 
 def account_drilldown(spark: SparkSession, source_dir: str, account: str | None = None) -> DataFrame:
@@ -327,8 +361,9 @@ def account_drilldown(spark: SparkSession, source_dir: str, account: str | None
 
 
 def source_validation(spark: SparkSession, source_dir: str) -> DataFrame:
-    use_utc(spark)
-    return Q.source_validation(read_sources(spark, source_dir))
+    """NULLs in the required columns of the raw lifecycle logs."""
+    m = Model(spark, source_dir)
+    return Q.source_validation({name: m.log(name) for name, columns in NOT_NULL.items() if columns})
 
 
 # -- stored builds and refreshes ------------------------------------------------------
@@ -355,9 +390,9 @@ def _raise_on_failure(result: B.BuildResult) -> None:
 
 
 def build_state(spark: SparkSession, source_dir: str, job: str) -> str:
-    """Stored open users and fact as of ``STATE_DAY``, from rows loaded by its end; returns their root."""
+    """Every table as of ``STATE_DAY``, from rows loaded by its end; returns their root."""
     root = new_run_dir(spark, job)
-    result = B.build_refresh_state(spark, source_dir, root, STATE_DAY, loaded_before=_day_end(STATE_DAY))
+    result = B.full_build(spark, source_dir, root, STATE_DAY, loaded_before=_day_end(STATE_DAY), checks=False)
     _raise_on_failure(result)
     return root
 
@@ -380,8 +415,8 @@ def open_users_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days where open users stored by the merge refresh differ from a full rebuild."""
     root = build_state(spark, source_dir, "open_users_drift_report")
     fresh = Model(spark, source_dir)
-    stored = B.refresh_open_users(Warehouse(spark, root), fresh.dim, REPORT_DAY, mode="upsert")
-    return A.open_users_drift(stored, X.open_users_daily(fresh.dim, REPORT_DAY))
+    refreshed = B.refresh_open_users(Warehouse(spark, root), fresh.dim, REPORT_DAY, mode="upsert")
+    return A.open_users_drift(refreshed, X.open_users_daily(fresh.dim, REPORT_DAY))
 
 
 def user_metrics_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -407,7 +442,7 @@ def refresh_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     day = STATE_DAY + dt.timedelta(days=1)
     result = None
     while day <= REPORT_DAY:
-        result = B.daily_refresh(spark, source_dir, root, day, loaded_before=_day_end(day), checks=False)
+        result = B.daily_refresh(spark, source_dir, root, day, loaded_before=_day_end(day))
         _raise_on_failure(result)
         day += dt.timedelta(days=1)
     return result.tables["user_metrics_daily"]
@@ -415,9 +450,8 @@ def refresh_replay(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def refresh_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days where the incrementally refreshed fact differs from a full rebuild."""
-    stored = daily_refresh(spark, source_dir)
-    rebuilt = Model(spark, source_dir).fact
-    return A.fact_drift(stored, rebuilt)
+    refreshed = daily_refresh(spark, source_dir)
+    return A.fact_drift(refreshed, Model(spark, source_dir).fact)
 
 
 # -- sinks ---------------------------------------------------------------------------
@@ -427,9 +461,9 @@ def table_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the dimension as a described catalog table and read it back."""
     m = Model(spark, source_dir)
     w = Warehouse(spark, new_run_dir(spark, "table_roundtrip"))
-    w.write("dim_account", m.dim, register=True)
-    M.expected_periods(m.history).createOrReplaceTempView("expected_periods")
-    return spark.table("dim_account")
+    w.write("dim_account", M.dim_account(m.history), register=True)
+    B.expected_view(m.history)
+    return spark.table(f"{w.database}.dim_account")
 
 
 def partitioned_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:

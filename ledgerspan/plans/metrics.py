@@ -277,11 +277,10 @@ def monthly_active_users(activity: DataFrame, calendar: DataFrame, as_of: dt.dat
     return _active_per_period(activity, calendar, as_of, "month", "monthly_active_users")
 
 
-def metrics_by_account_type(
-    transactions: DataFrame, dim: DataFrame, activity: DataFrame, as_of: dt.date
-) -> DataFrame:
+def metrics_by_account_type(activity: DataFrame, dim: DataFrame, as_of: dt.date) -> DataFrame:
     """Daily active users and users with an open account, per account type.
 
+    ``activity`` is distinct on (date, user, account_type) and read twice.
     Types are taken as stored, so every spelling is its own type and a user
     can count under several.  Rows are (spine day, type) pairs where either
     count is positive.  Open-user counts per type run as piecewise-constant
@@ -290,9 +289,7 @@ def metrics_by_account_type(
     bounds = spine_bounds(activity, as_of)
     b = bounds_value(bounds)
     active = (
-        activity_pairs(transactions, dim, extra=("account_type",))
-        .where((F.col("date") >= b["__lo"]) & (F.col("date") <= b["__hi"]))
-        .distinct()
+        activity.where((F.col("date") >= b["__lo"]) & (F.col("date") <= b["__hi"]))
         .groupBy(F.col("date").alias("date_day"), "account_type")
         .agg(F.count(F.lit(1)).alias("daily_active_users"))
     )
@@ -337,26 +334,33 @@ def approx_daily_active_users(transactions: DataFrame, dim: DataFrame) -> DataFr
     )
 
 
+def activity_sketches(transactions: DataFrame, dim: DataFrame) -> DataFrame:
+    """(date, sketch): one mergeable sketch of the active users per activity day.
+
+    A table of a few thousand rows whatever the number of users; weekly and
+    monthly estimates merge it, and the spine starts at its first day.
+    """
+    return activity_pairs(transactions, dim).groupBy("date").agg(
+        F.hll_sketch_agg("user_id_hashed", SKETCH_LG_K).alias("sketch")
+    )
+
+
 def approx_rolling_active_users(
-    transactions: DataFrame, dim: DataFrame, activity: DataFrame, calendar: DataFrame, as_of: dt.date,
-    days: int = ROLLING_DAYS,
+    sketches: DataFrame, calendar: DataFrame, as_of: dt.date, days: int = ROLLING_DAYS
 ) -> DataFrame:
-    """(date_day, seven_day_active_users) estimated from mergeable day sketches.
+    """(date_day, seven_day_active_users) estimated from the ``activity_sketches`` of each day.
 
-    One HLL sketch per activity day, each copied to the ``days`` spine days it
-    counts toward and merged there.  The copies are sketches, not users, so
-    the shuffle is days times sketch size however many users there are.
+    Each sketch is copied to the ``days`` spine days it counts toward and
+    merged there.  The copies are sketches, not users, so the shuffle is days
+    times sketch size however many users there are.
     """
-    per_day = activity_pairs(transactions, dim).groupBy("date").agg(
-        F.hll_sketch_agg("user_id_hashed", SKETCH_LG_K).alias("__sketch")
-    )
-    spread = per_day.select(
-        F.explode(F.sequence(F.col("date"), F.date_add(F.col("date"), days - 1))).alias("date_day"), "__sketch"
+    spread = sketches.select(
+        F.explode(F.sequence(F.col("date"), F.date_add(F.col("date"), days - 1))).alias("date_day"), "sketch"
     )
     merged = spread.groupBy("date_day").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("__sketch", True)).alias("seven_day_active_users")
+        F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("seven_day_active_users")
     )
-    spine = fact_spine(calendar, activity, as_of)
+    spine = fact_spine(calendar, sketches, as_of)
     return spine.join(merged, "date_day", "left").select(
         "date_day", F.coalesce("seven_day_active_users", F.lit(0).cast("long")).alias("seven_day_active_users")
     )
@@ -372,16 +376,14 @@ def approx_users_with_open_account(activity: DataFrame, dim: DataFrame, calendar
     return users_with_open_account(activity, dim, calendar, as_of)
 
 
-def approx_monthly_active_users(transactions: DataFrame, dim: DataFrame, activity: DataFrame, calendar: DataFrame,
-                                as_of: dt.date) -> DataFrame:
-    """(month_start_date, monthly_active_users) estimated with HyperLogLog++."""
-    spine = fact_spine(calendar, activity, as_of)
+def approx_monthly_active_users(sketches: DataFrame, calendar: DataFrame, as_of: dt.date) -> DataFrame:
+    """(month_start_date, monthly_active_users) estimated from the ``activity_sketches`` of each day."""
+    spine = fact_spine(calendar, sketches, as_of)
     months = spine.select(F.trunc("date_day", "month").alias("month_start_date")).distinct()
     counts = (
-        activity_pairs(transactions, dim)
-        .where(F.col("date") <= F.lit(as_of))
+        sketches.where(F.col("date") <= F.lit(as_of))
         .groupBy(F.trunc("date", "month").alias("month_start_date"))
-        .agg(F.approx_count_distinct("user_id_hashed", APPROX_RSD).alias("monthly_active_users"))
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("monthly_active_users"))
     )
     return months.join(counts, "month_start_date", "left").select(
         "month_start_date", F.coalesce("monthly_active_users", F.lit(0).cast("long")).alias("monthly_active_users")

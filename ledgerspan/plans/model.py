@@ -25,6 +25,7 @@ from ledgerspan.operators import (
     period_starts,
     point_in_time_join,
     scd2_periods,
+    within_period,
 )
 
 # Calendar bounds of the model: first day, and the first day past the end.
@@ -228,23 +229,28 @@ def transactions_quarantine(transactions: DataFrame, dim: DataFrame) -> DataFram
 
     ``non_positive_count`` (NULL or at most 0), then ``unknown_account`` (NULL
     or absent from the dimension), then ``outside_period`` (NULL date, or in no
-    period of the account).  Two anti joins on the account.
+    period of the account).  The periods of an account are gathered first, so
+    the counts meet the dimension once.
     """
-    non_positive = transactions.where(
-        F.col("transactions_num").isNull() | (F.col("transactions_num") <= 0)
-    ).withColumn("reason", F.lit("non_positive_count"))
-    positive = transactions.where(F.col("transactions_num") > 0)
-    accounts = dim.select("account_id_hashed")
-    unknown = positive.join(accounts, "account_id_hashed", "left_anti").withColumn(
-        "reason", F.lit("unknown_account")
+    periods = (
+        dim.where(F.col("account_id_hashed").isNotNull())
+        .groupBy("account_id_hashed")
+        .agg(F.collect_set(F.struct("valid_from_date", "valid_to_date")).alias("__periods"))
     )
-    known = positive.join(accounts, "account_id_hashed", "left_semi")
-    outside = point_in_time_join(
-        known, dim.select("account_id_hashed", "valid_from_date", "valid_to_date"),
-        key="account_id_hashed", at="date", how="left_anti",
-    ).withColumn("reason", F.lit("outside_period"))
-    return non_positive.unionByName(unknown).unionByName(outside).select(
-        "date", "account_id_hashed", "transactions_num", "reason"
+    covered = F.exists(
+        "__periods",
+        lambda p: F.coalesce(within_period(F.col("date"), p["valid_from_date"], p["valid_to_date"]), F.lit(False)),
+    )
+    reason = (
+        F.when(F.col("transactions_num").isNull() | (F.col("transactions_num") <= 0), "non_positive_count")
+        .when(F.col("__periods").isNull(), "unknown_account")
+        .when(~covered, "outside_period")
+    )
+    return (
+        transactions.join(periods, "account_id_hashed", "left")
+        .withColumn("reason", reason)
+        .where(F.col("reason").isNotNull())
+        .select("date", "account_id_hashed", "transactions_num", "reason")
     )
 
 

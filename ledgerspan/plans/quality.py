@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspan.operators import checks as C
@@ -19,12 +20,19 @@ class Check:
     name: str
     relation: str
     failures: DataFrame
+    #: The table and the condition of its failing rows, where one row alone decides.
+    rule: tuple[DataFrame, Column] | None = None
+
+
+def _not_null(name: str, relation: str, table: DataFrame, column: str, where: Column | None = None) -> Check:
+    empty = F.col(column).isNull()
+    return Check(name, relation, C.not_null(table, column, where), (table, empty if where is None else empty & where))
 
 
 def source_not_null_checks(raw: dict[str, DataFrame]) -> list[Check]:
     """The declared not-null checks on the raw lifecycle logs."""
     return [
-        Check(f"not_null_{column}", name, C.not_null(raw[name], column))
+        _not_null(f"not_null_{column}", name, raw[name], column)
         for name, columns in NOT_NULL.items()
         for column in columns
     ]
@@ -66,8 +74,8 @@ def declared_checks(raw: dict[str, DataFrame], tables: dict[str, DataFrame]) ->
     fact = t["user_metrics_daily"]
     out = source_not_null_checks(raw)
     out += [
-        Check("not_null_account_id_hashed", "stage_reopened", C.not_null(t["stage_reopened"], "account_id_hashed")),
-        Check("not_null_reopened_ts", "stage_reopened", C.not_null(t["stage_reopened"], "reopened_ts")),
+        _not_null("not_null_account_id_hashed", "stage_reopened", t["stage_reopened"], "account_id_hashed"),
+        _not_null("not_null_reopened_ts", "stage_reopened", t["stage_reopened"], "reopened_ts"),
         Check("no_duplicates", "stage_created",
               C.unique_combination(t["stage_created"], ["account_id_hashed", "created_ts"])),
         Check("no_duplicates", "stage_closed",
@@ -79,37 +87,35 @@ def declared_checks(raw: dict[str, DataFrame], tables: dict[str, DataFrame]) ->
         Check("one_created_first", "status_history",
               C.lifecycle_start(t["status_history"], key="account_id_hashed", ts="event_ts",
                                 status="account_status", first="created", order=STATUS_ORDER)),
-        Check("not_null_date", "user_activity_daily", C.not_null(t["user_activity_daily"], "date")),
-        Check("not_null_user_id_hashed", "user_activity_daily",
-              C.not_null(t["user_activity_daily"], "user_id_hashed")),
+        _not_null("not_null_date", "user_activity_daily", t["user_activity_daily"], "date"),
+        _not_null("not_null_user_id_hashed", "user_activity_daily", t["user_activity_daily"], "user_id_hashed"),
         Check("unique_combination", "user_activity_daily",
               C.unique_combination(t["user_activity_daily"], ["date", "user_id_hashed"])),
-        Check("not_null_date_day", "open_users_daily", C.not_null(t["open_users_daily"], "date_day")),
-        Check("not_null_user_id_hashed", "open_users_daily", C.not_null(t["open_users_daily"], "user_id_hashed")),
+        _not_null("not_null_date_day", "open_users_daily", t["open_users_daily"], "date_day"),
+        _not_null("not_null_user_id_hashed", "open_users_daily", t["open_users_daily"], "user_id_hashed"),
         Check("unique_combination", "open_users_daily",
               C.unique_combination(t["open_users_daily"], ["date_day", "user_id_hashed"])),
         Check("row_count_equals_expected", "dim_account",
               C.row_count_equal(dim, t["expected_periods"], "dim_rows", "expected_rows")),
         Check("unique_account_sk", "dim_account", C.unique(dim, "account_sk")),
-        Check("not_null_account_sk", "dim_account", C.not_null(dim, "account_sk")),
-        Check("not_null_account_id_hashed", "dim_account", C.not_null(dim, "account_id_hashed")),
+        _not_null("not_null_account_sk", "dim_account", dim, "account_sk"),
+        _not_null("not_null_account_id_hashed", "dim_account", dim, "account_id_hashed"),
         Check("relationships_account_id_hashed", "dim_account",
               C.relationships(dim, "account_id_hashed", t["status_history"], "account_id_hashed")),
         Check("accepted_values_account_type", "dim_account", C.accepted_values(dim, "account_type", ACCOUNT_TYPES)),
-        Check("not_null_is_current", "dim_account", C.not_null(dim, "is_current")),
-        Check("not_null_valid_from_at", "dim_account", C.not_null(dim, "valid_from_at")),
-        Check("not_null_valid_from_date", "dim_account", C.not_null(dim, "valid_from_date")),
+        _not_null("not_null_is_current", "dim_account", dim, "is_current"),
+        _not_null("not_null_valid_from_at", "dim_account", dim, "valid_from_at"),
+        _not_null("not_null_valid_from_date", "dim_account", dim, "valid_from_date"),
         Check("relationships_valid_from_date", "dim_account",
               C.relationships(dim, "valid_from_date", t["dim_date"], "date_day")),
         Check("one_current_per_account", "dim_account", C.one_current(dim, key="account_id_hashed")),
         Check("no_overlapping_periods", "dim_account", C.no_overlap(dim, key="account_id_hashed", sk="account_sk")),
         Check("unique_date_day", "dim_date", C.unique(t["dim_date"], "date_day")),
-        Check("not_null_date_day", "dim_date", C.not_null(t["dim_date"], "date_day")),
-        Check("not_null_date_day", "user_metrics_daily", C.not_null(fact, "date_day")),
+        _not_null("not_null_date_day", "dim_date", t["dim_date"], "date_day"),
+        _not_null("not_null_date_day", "user_metrics_daily", fact, "date_day"),
         Check("unique_date_day", "user_metrics_daily", C.unique(fact, "date_day")),
         Check("rate_between_0_and_1", "user_metrics_daily", C.between(fact, "seven_day_active_rate", 0, 1)),
-        Check("rate_not_null_when_open", "user_metrics_daily",
-              C.not_null(fact, "seven_day_active_rate", F.col("users_with_open_account") > 0)),
+        _not_null("rate_not_null_when_open", "user_metrics_daily", fact, "seven_day_active_rate", F.col("users_with_open_account") > 0),
     ]
     return out
 
@@ -117,19 +123,25 @@ def declared_checks(raw: dict[str, DataFrame], tables: dict[str, DataFrame]) ->
 def check_report(checks: list[Check]) -> DataFrame:
     """(check, relation, failures): the number of failing rows of each check.
 
-    One union of per-check counts, so Spark runs every check in one job and
-    reuses the scans and shuffles they share.
+    Checks that look at one row at a time share a single scan of their table;
+    the others are one count each.  All are one union, so Spark runs them in one
+    job and reuses the scans and shuffles they share.
     """
-    parts = [
-        c.failures.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(c.name).alias("check"), F.lit(c.relation).alias("relation"), "failures"
-        )
-        for c in checks
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    scans: dict[int, list[Check]] = {}
+    for check in checks:
+        scans.setdefault(id(check.rule[0]) if check.rule else id(check), []).append(check)
+    parts = []
+    for shared in scans.values():
+        if shared[0].rule:
+            counts = shared[0].rule[0].agg(*[F.count_if(c.rule[1]).alias(f"c{i}") for i, c in enumerate(shared)])
+        else:
+            counts = shared[0].failures.agg(F.count(F.lit(1)).alias("c0"))
+        rows = [
+            F.struct(F.lit(c.name).alias("check"), F.lit(c.relation).alias("relation"), F.col(f"c{i}").alias("failures"))
+            for i, c in enumerate(shared)
+        ]
+        parts.append(counts.select(F.inline(F.array(*rows))))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def active_within_eligible(fact: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerspan.plans import model as M
-from ledgerspan.sources import read_table, register_table, replace_partitions, upsert, write_table
+from ledgerspan.sources import drop_pending, read_table, replace_partitions, upsert, write_table
 
 
 def _schema(ddl: str) -> T.StructType:
@@ -80,20 +80,19 @@ TABLES = {
 
 
 class Warehouse:
-    """The model's tables under one root folder."""
+    """The model's tables under one root folder; ``database`` is where registered ones appear in the catalog."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str = "ledgerspan"):
         self.spark = spark
+        self.database = database
         self.root = root.rstrip("/")
-        self._staging = 0
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def staging_path(self, name: str) -> str:
-        """A fresh folder for staging rewritten partitions of ``name``."""
-        self._staging += 1
-        return f"{self.root}/_staging/{name}-{self._staging}"
+    def staging(self, name: str) -> str:
+        """Where rewritten partitions of ``name`` are staged."""
+        return f"{self.root}/_staging/{name}"
 
     def _stored(self, name: str, df: DataFrame) -> DataFrame:
         spec = TABLES.get(name)
@@ -106,6 +105,7 @@ class Warehouse:
     def write(self, name: str, df: DataFrame, *, register: bool = False) -> DataFrame:
         """Rewrite table ``name`` in full with ``df``, then return it read back."""
         spec = TABLES.get(name)
+        drop_pending(self.spark, self.staging(name))
         write_table(
             self._stored(name, df),
             self.path(name),
@@ -113,7 +113,7 @@ class Warehouse:
             cluster_by=spec.cluster_by if spec else (),
             comments=spec.comments if spec else None,
             description=spec.description if spec else None,
-            name=name if register else None,
+            name=f"{self.database}.{name}" if register else None,
         )
         return self.read(name) if spec else self.spark.read.parquet(self.path(name))
 
@@ -131,7 +131,7 @@ class Warehouse:
             keys,
             partition_by=spec.partition_by[0],
             schema=spec.schema,
-            staging_path=self.staging_path(name),
+            staging=self.staging(name),
             cluster_by=spec.cluster_by,
         )
         return self.read(name)
@@ -146,12 +146,7 @@ class Warehouse:
             partition_by=spec.partition_by[0],
             since=since,
             schema=spec.schema,
-            staging_path=self.staging_path(name),
+            staging=self.staging(name),
             cluster_by=spec.cluster_by,
         )
         return self.read(name)
-
-    def register(self, name: str) -> None:
-        spec = TABLES[name]
-        register_table(self.spark, name, self.path(name), spec.schema, description=spec.description,
-                       partition_by=spec.partition_by)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,7 @@ from pyspark.sql import types as T
 from ledgerspan.plans import model as M
 from ledgerspan.plans.warehouse import TABLES, Warehouse
 from ledgerspan.session import new_run_dir
-from ledgerspan.sources import ACCOUNT_TRANSACTIONS, read_source, read_table, select_declared
+from ledgerspan.sources import ACCOUNT_TRANSACTIONS, read_source, read_table, select_declared, tables
 
 DAY1, DAY2, DAY3 = dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)
 
@@ -56,11 +57,11 @@ def test_described_table_roundtrip(spark):
     # An earlier, different version is fully replaced.
     w.write("dim_account", dim.limit(1).union(dim.limit(1)), register=True)
     w.write("dim_account", dim, register=True)
-    back = spark.table("dim_account")
+    back = spark.table("ledgerspan.dim_account")
     assert back.columns == M.DIM_ACCOUNT_COLUMNS
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, dim.collect()))
-    assert spark.catalog.getTable("dim_account").description == M.DIM_ACCOUNT_DESCRIPTION
-    comments = {c.name: c.description for c in spark.catalog.listColumns("dim_account")}
+    assert spark.catalog.getTable("ledgerspan.dim_account").description == M.DIM_ACCOUNT_DESCRIPTION
+    comments = {c.name: c.description for c in spark.catalog.listColumns("ledgerspan.dim_account")}
     assert comments["account_sk"] == M.DIM_ACCOUNT_COMMENTS["account_sk"]
     stored = spark.read.parquet(w.path("dim_account")).schema
     assert stored["is_current"].metadata["comment"] == M.DIM_ACCOUNT_COMMENTS["is_current"]
@@ -108,3 +109,49 @@ def test_replace_empties_window_days(spark):
     assert read_table(spark, w.path("open_users_daily"), TABLES["open_users_daily"].schema).where(
         F.col("date_day") == DAY2
     ).count() == 0
+
+
+def test_registering_leaves_other_tables_alone(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS team")
+    spark.sql("DROP TABLE IF EXISTS team.dim_account")
+    spark.range(3).write.saveAsTable("team.dim_account")
+    dim = M.dim_account(M.status_history(*[M.stage_all(W.raw_logs(spark))[n]
+                                           for n in ("stage_created", "stage_closed", "stage_reopened")]))
+    Warehouse(spark, new_run_dir(spark, "own_database")).write("dim_account", dim, register=True)
+    with pytest.raises(ValueError, match="team.dim_account"):
+        Warehouse(spark, new_run_dir(spark, "clash"), database="team").write("dim_account", dim, register=True)
+    assert spark.table("team.dim_account").count() == 3
+
+
+@pytest.mark.parametrize("lost", [DAY1, DAY2])
+def test_merge_stopped_while_replacing_partitions_loses_nothing(spark, monkeypatch, lost):
+    """A merge is stopped after it deleted a stored day; the next merge brings every row back."""
+    w = Warehouse(spark, new_run_dir(spark, "stopped_merge"))
+    w.write("stage_transactions", _counts(spark, [(DAY1, "A", 5), (DAY2, "A", 7), (DAY3, "C", 9)]))
+
+    def stop(df, path, partition_by, cluster_by):
+        shutil.rmtree(f"{path}/date={lost}")
+        raise RuntimeError("stopped")
+
+    batch, keys = _counts(spark, [(DAY1, "B", 2), (DAY2, "B", 3)]), ["date", "account_id_hashed"]
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "_overwrite_partitions", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            w.upsert("stage_transactions", batch, keys)
+    out = w.upsert("stage_transactions", _counts(spark, [(DAY2, "B", 4)]), keys)
+    assert sorted(map(tuple, out.collect())) == [
+        (DAY1, "A", 5), (DAY1, "B", 2), (DAY2, "A", 7), (DAY2, "B", 4), (DAY3, "C", 9)
+    ]
+
+
+def test_small_table_is_written_by_many_tasks_and_a_hot_day_is_split(spark):
+    w = Warehouse(spark, new_run_dir(spark, "spread"))
+    rows = spark.range(20_000).select(
+        F.when(F.col("id") % 2 == 0, F.lit(DAY1)).otherwise(F.date_add(F.lit(DAY2), (F.col("id") % 40).cast("int"))).alias("date"),
+        F.col("id").cast("string").alias("account_id_hashed"),
+        F.col("id").alias("transactions_num"),
+    )
+    w.write("stage_transactions", rows)
+    files = list(Path(w.path("stage_transactions")).glob("date=*/part-*.parquet"))
+    assert len({f.name.split("-")[1] for f in files}) == 8
+    assert len([f for f in files if f.parent.name == f"date={DAY1}"]) > 2
