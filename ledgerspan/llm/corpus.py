@@ -9,11 +9,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspan.llm.decontamination import find_contamination
+from ledgerspan.llm.embedding_codes import near_duplicate_vectors
 from ledgerspan.llm.hash_ring import assign_shards
+from ledgerspan.llm.language import identify_languages
+from ledgerspan.llm.quality import score_quality
+from ledgerspan.llm.secret_scan import scan_secrets, vocabulary_words
 from ledgerspan.llm.sentencepiece_codec import encode_and_decode
 from ledgerspan.llm.shingle_join import near_duplicates
 from ledgerspan.llm.token_counts import count_tokens
@@ -21,20 +25,22 @@ from ledgerspan.llm.warc import read_archives, write_archives
 from ledgerspan.session import new_run_dir
 
 SHARDS = 16
+#: Documents that score lower count as bad.
+GOOD_SCORE = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _vocabulary(name: str) -> str:
+def vocabulary_file(name: str) -> str:
     """A vocabulary file, as a path that Spark reads from the local disk."""
     return f"file://{os.environ['TOKENIZER_DIR']}/{name}"
 
 
 def document_line_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every line of every document, from encoding each document once."""
-    return count_tokens(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.tiktoken"))
+    return count_tokens(_table(spark, folder, "documents"), vocabulary_file("byte_bpe_50k.tiktoken"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +58,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they give its text back."""
     documents = _table(spark, folder, "documents")
-    coded = encode_and_decode(documents, _vocabulary("piece_bpe_32k.model"))
+    coded = encode_and_decode(documents, vocabulary_file("piece_bpe_32k.model"))
     return coded.select(
         "doc_id",
         F.size("ids").alias("n_pieces"),
@@ -85,3 +91,39 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def _fold(folds: int) -> Column:
+    """The part of the corpus a document belongs to, for learning on some parts and testing on others."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from labels outside the held-out fifth."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").where(_fold(5) != 0).select("doc_id", F.col("quality").alias("label"))
+    return score_quality(documents, labels).select(
+        "doc_id",
+        (_fold(5) == 0).alias("held_out"),
+        F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= GOOD_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from those outside the held-out quarter."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    found = identify_languages(documents, documents.where(_fold(4) != 2))
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings that are nearly the same."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates for credentials in all documents and whether they are some; values only as digests."""
+    words = vocabulary_words(spark, vocabulary_file("word_bpe_49k.json"))
+    found = scan_secrets(_table(spark, folder, "documents"), words)
+    return found.select("doc_id", "word", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"), "score", "is_secret")

@@ -9,8 +9,10 @@ similarity of at least ``PERCENT`` / 100.  The steps:
    from counts of all shingles of the corpus, kept in ``SLOTS`` slots: passages
    that many texts quote are common, and bring nobody together.
 3. The sets that share a rare shingle form the neighbourhood of the first of
-   them.  In it a set is a point: its shingles are dealt into ``GROUPS`` groups
-   by hash, and the counts are the coordinates.  Points are packed by size into
+   them.  In it a set is a point: its shingles are dealt into groups by hash,
+   and the counts are the coordinates.  Large sets have more groups, as chance
+   evens out large counts; for comparison they are folded to the smaller
+   number.  Points are packed by size into
    leaves of ``LEAF`` with their bounding corners.  Two sets share at most the
    sum of the smaller coordinates, two leaves at most that of their corners, so
    pairs of leaves, then pairs of points, that cannot reach the similarity go.
@@ -31,11 +33,12 @@ from pyspark.sql import functions as F
 from ledgerspan.llm.components import connected_components
 from ledgerspan.llm.corpus_counts import corpus_counts
 from ledgerspan.llm.key_filter import key_filter, may_hold
-from ledgerspan.llm.storage import stored
+from ledgerspan.sources import stored
 from ledgerspan.llm.text_arrays import SPACED, mixed, shingle_sets, text_runs, words_of
+from ledgerspan.llm.tiles import Joined, by_pair, in_tile_pairs, runs
 
 SIZE, PERCENT = 5, 75
-GROUPS, LEAF = 256, 512
+LEAF = 512
 SLOTS = 1 << 20
 
 
@@ -55,6 +58,11 @@ def _identity(shingles: np.ndarray) -> int:
     return int(mixed(shingles ^ np.uint64(len(shingles))).sum(dtype=np.uint64).view(np.int64))
 
 
+def _groups(size: int) -> int:
+    """Coordinates of a set of ``size`` shingles: a power of two that leaves two to four to each, far below 255."""
+    return max(32, 1 << (max(size, 1) // 4).bit_length())
+
+
 def _tally(batches) -> np.ndarray:
     counts = np.zeros(SLOTS, dtype=np.int64)
     for _, _, sets in _sets(batches):
@@ -73,7 +81,9 @@ def _profiles(batches, commonness: np.ndarray):
         rare, identity, counts = [], [], []
         for shingles in sets:
             n = len(shingles)
-            counts.append(np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.uint32).tobytes())
+            groups = _groups(n)
+            counted = np.bincount((shingles % np.uint64(groups)).astype(np.int64), minlength=groups)
+            counts.append(np.minimum(counted, 255).astype(np.uint8).tobytes())
             order = (commonness[_slot(shingles)].astype(np.uint64) << np.uint64(56)) | (shingles >> np.uint64(8))
             keep = n - -(-PERCENT * n // 100) + 1 if n else 0
             rare.append((np.partition(order, keep - 1)[:keep] if keep < n else order).view(np.int64))
@@ -102,54 +112,51 @@ def _shingles(batches, wanted: np.ndarray):
             yield pa.RecordBatch.from_arrays([nodes, pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
 
 
-def _runs(batches, key: str):
-    """Rows with equal ``key`` as one table each; the rows come sorted by it."""
-    held = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = table if held is None else pa.concat_tables([held, table])
-        keys = table.column(key).to_numpy()
-        edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist()]
-        for a, b in zip(edges[:-1], edges[1:], strict=True):
-            yield table.slice(a, b - a)
-        held = table.slice(edges[-1])
-    if held is not None and len(held):
-        yield held
+def _folded(counts: list[np.ndarray], groups: int) -> np.ndarray:
+    """Points on ``groups`` coordinates; each has that many or a multiple."""
+    return np.array([c.reshape(-1, groups).sum(axis=0, dtype=np.int32) for c in counts])
 
 
 class _Leaves:
-    """The points of one leaf, or of two that are compared with one another."""
+    """The points of one leaf, or of two that are compared with one another, by size."""
 
     def __init__(self, rows: pa.Table) -> None:
-        self.nodes, sizes, leaf = (rows.column(c).to_numpy() for c in ("node", "size", "leaf"))
+        self.nodes, sizes, leaf = (rows.column(c).to_numpy() for c in ("node", "size", "tile"))
         order = np.lexsort((self.nodes, sizes))
         self.rows, self.nodes, self.sizes, self.leaf = rows.take(order), self.nodes[order], sizes[order], leaf[order]
-        self.counts = np.frombuffer(b"".join(self.rows.column("counts").to_pylist()), np.uint32).reshape(-1, GROUPS).astype(np.int32)
+        self.counts = [np.frombuffer(c.as_buffer(), np.uint8) for c in self.rows.column("counts")]
         self.across = rows.column("first")[0] != rows.column("second")[0]
+        self._last = np.searchsorted(PERCENT * self.sizes, 100 * self.sizes, side="right")
+        self._groups, self._points, self._first = 0, np.zeros((0, 0)), 0
 
     def far(self) -> bool:
         """Whether the corners of two leaves rule out any link between them."""
         if not self.across:
             return False
-        one = self.leaf == self.leaf[0]
-        corners = np.minimum(self.counts[one].max(axis=0), self.counts[~one].max(axis=0))
+        one, points = self.leaf == self.leaf[0], _folded(self.counts, len(self.counts[0]))
+        corners = np.minimum(points[one].max(axis=0), points[~one].max(axis=0))
         return (100 + PERCENT) * corners.sum() < PERCENT * (self.sizes[one].min() + self.sizes[~one].min())
 
     def partners(self, i: int, apart: np.ndarray | None = None) -> np.ndarray:
         """Points after ``i`` that may link with it by size and counts."""
-        last = int(np.searchsorted(PERCENT * self.sizes, 100 * self.sizes[i], side="right"))
-        later = np.arange(i + 1, last)
+        later = np.arange(i + 1, self._last[i])
         if apart is not None:
             later = later[apart[later] != apart[i]]
         if self.across:
             later = later[self.leaf[later] != self.leaf[i]]
-        most = np.minimum(self.counts[i], self.counts[later]).sum(axis=1)
+        if not len(later):
+            return later
+        if len(self.counts[i]) != self._groups:  # the next size class begins; fold all that its points can meet
+            self._groups, self._first = len(self.counts[i]), i
+            same = i + sum(len(c) == self._groups for c in self.counts[i:])
+            self._points = _folded(self.counts[i : self._last[same - 1]], self._groups)
+        most = np.minimum(self._points[i - self._first], self._points[later - self._first]).sum(axis=1)
         return later[(100 + PERCENT) * most >= PERCENT * (self.sizes[i] + self.sizes[later])]
 
 
 def _candidates(batches):
     """Nodes that have at least one possible partner in their leaves."""
-    for rows in _runs(batches, "pair"):
+    for rows in runs(batches):
         leaves = _Leaves(rows)
         if leaves.far():
             continue
@@ -163,45 +170,24 @@ def _candidates(batches):
 
 def _verified(batches):
     """Links that join the points of the leaves as all links between them would."""
-    for rows in _runs(batches, "pair"):
+    for rows in runs(batches):
         leaves = _Leaves(rows)
         sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in leaves.rows.column("shingles")]
-        joined, links = np.arange(len(sets)), []
+        joined, links = Joined(len(sets)), []
         for i in range(len(sets)):
-            for j in leaves.partners(i, joined).tolist():
-                if joined[j] == joined[i]:
+            for j in leaves.partners(i, joined.root).tolist():
+                if joined.root[j] == joined.root[i]:
                     continue
                 at = np.searchsorted(sets[j], sets[i])
                 at[at == len(sets[j])] = 0
                 both = int((sets[j][at] == sets[i]).sum())
                 if (100 + PERCENT) * both >= PERCENT * (len(sets[i]) + len(sets[j])):
-                    joined[joined == joined[j]] = joined[i]
+                    joined.link(i, j)
                     links.append((i, j))
         a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
         yield pa.RecordBatch.from_arrays([pa.array(leaves.nodes[a]), pa.array(leaves.nodes[b])], ["a", "b"])
 
 
-def _in_leaves(members: DataFrame) -> DataFrame:
-    """``members`` (hood, node, size, counts) once for each pair of leaves to compare."""
-    rank = F.row_number().over(Window.partitionBy("hood").orderBy("size", "node"))
-    members = members.withColumn("leaf", ((rank - 1) / LEAF).cast("int"))
-    members = members.withColumn("leaves", F.max("leaf").over(Window.partitionBy("hood")))
-    others = F.sequence(F.lit(0), "leaves")
-    return members.withColumn("other", F.explode(others)).select(
-        "node",
-        "size",
-        "counts",
-        "leaf",
-        F.least("leaf", "other").alias("first"),
-        F.greatest("leaf", "other").alias("second"),
-        F.xxhash64("hood", F.least("leaf", "other"), F.greatest("leaf", "other")).alias("pair"),
-    )
-
-
-def _by_pair(rows: DataFrame) -> DataFrame:
-    return rows.repartition("pair").sortWithinPartitions("pair")
-
-
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id bigint, text).
 
@@ -225,14 +211,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     points = profiles.groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("counts").alias("counts")
     )
-    members = _in_leaves(hoods.join(points.drop("doc_id"), "node"))
-    members = stored(_by_pair(members).mapInArrow(_candidates, members.schema), "candidates")
+    members = in_tile_pairs(hoods.join(points.drop("doc_id"), "node"), ["hood"], ["size", "node"], LEAF).drop("hood")
+    members = stored(by_pair(members).mapInArrow(_candidates, members.schema), "candidates")
 
     chosen = points.join(members, "node", "left_semi").select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"))
     wanted = key_filter(chosen, "doc_id")
     shingles = texts.mapInArrow(lambda batches: _shingles(batches, wanted), "node bigint, shingles binary")
     shingles = shingles.join(members, "node", "left_semi").dropDuplicates(["node"])
-    links = _by_pair(members.join(shingles, "node")).mapInArrow(_verified, "a bigint, b bigint")
+    links = by_pair(members.join(shingles, "node")).mapInArrow(_verified, "a bigint, b bigint")
     joined = connected_components(links)
 
     labelled = profiles.select("doc_id", "n_shingles", "node").join(joined, "node", "left")
