@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerspan.functions import utc_date
 from ledgerspan.operators import point_in_time_join, status_rank
-from ledgerspan.plans.model import STATUS_ORDER, TIMELINE_COLUMNS
+from ledgerspan.plans.model import STATUS_ORDER, TIMELINE_COLUMNS, activity_pairs
 from ledgerspan.sources.schemas import EVENT_TIME, LOADED_AT
 
 RETENTION_DAYS = (30, 90, 365)
@@ -245,3 +245,119 @@ def open_users_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     return differing.groupBy("date_day").agg(
         F.count_if(F.col("side") > 0).alias("stale_users"), F.count_if(F.col("side") < 0).alias("missing_users")
     )
+
+
+def monthly_user_growth(activity: DataFrame, as_of: dt.date) -> DataFrame:
+    """Active users per month, split into new, retained and returned, and those lost since the month before.
+
+    ``activity`` is reduced to one row per user and month first, so the window
+    per user holds a row per month at most.
+    """
+    months = (
+        activity.where(F.col("date") <= F.lit(as_of))
+        .select("user_id_hashed", F.trunc("date", "month").alias("month"))
+        .distinct()
+    )
+    w = Window.partitionBy("user_id_hashed").orderBy("month")
+    seen = months.withColumn("before", F.lag("month").over(w)).withColumn("after", F.lead("month").over(w))
+    retained = F.col("before") == F.add_months("month", -1)
+    next_month = F.add_months("month", 1)
+    one = F.lit(1).cast("long")
+    changes = F.array(
+        F.struct(
+            F.col("month"),
+            one.alias("active_users"),
+            F.when(F.col("before").isNull(), one).alias("new_users"),
+            F.when(retained, one).alias("retained_users"),
+            F.when(~retained, one).alias("returned_users"),
+            F.lit(0).cast("long").alias("lost_users"),
+        ),
+        F.struct(
+            next_month.alias("month"),
+            *[F.lit(0).cast("long").alias(c) for c in ("active_users", "new_users", "retained_users", "returned_users")],
+            F.when(F.col("after").isNull() | (F.col("after") > next_month), one).alias("lost_users"),
+        ),
+    )
+    counts = ["active_users", "new_users", "retained_users", "returned_users", "lost_users"]
+    totals = seen.select(F.inline(changes)).groupBy("month").agg(*[F.sum(c).alias(c) for c in counts])
+    spine = totals.agg(F.min("month").alias("first")).where("first is not null").select(
+        F.explode(F.sequence("first", F.trunc(F.lit(as_of), "month"), F.expr("interval 1 month"))).alias("month")
+    )
+    return spine.join(totals, "month", "left").select(
+        F.col("month").alias("month_start_date"), *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts]
+    )
+
+
+def dim_user(dim: DataFrame) -> DataFrame:
+    """One row per unbroken stretch of days on which a user had an open account.
+
+    Periods that share a day or follow on one another join, whatever their
+    account.  Periods of a user are first reduced to one row per starting day,
+    which bounds the window of a user with very many accounts.
+    """
+    endless = F.lit(dt.date(9999, 12, 31))
+    periods = dim.where(F.col("valid_from_date").isNotNull()).select(
+        "user_id_hashed", "account_id_hashed", "valid_from_date", F.coalesce("valid_to_date", endless).alias("end")
+    )
+    starts = periods.groupBy("user_id_hashed", "valid_from_date").agg(F.max("end").alias("end"))
+    w = Window.partitionBy("user_id_hashed").orderBy("valid_from_date")
+    reached = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    begins = reached.isNull() | (F.datediff("valid_from_date", reached) > 1)
+    starts = starts.withColumn("begin", F.when(begins, F.col("valid_from_date"))).select(
+        "user_id_hashed", "valid_from_date", F.last("begin", ignorenulls=True).over(w).alias("begin")
+    )
+    runs = periods.join(starts, ["user_id_hashed", "valid_from_date"]).groupBy("user_id_hashed", "begin").agg(
+        F.nullif(F.max("end"), endless).alias("valid_to_date"),
+        F.count_distinct("account_id_hashed").alias("accounts"),
+    )
+    return runs.select(
+        "user_id_hashed",
+        F.col("begin").alias("valid_from_date"),
+        "valid_to_date",
+        F.col("valid_to_date").isNull().alias("is_current"),
+        "accounts",
+    )
+
+
+def activity_restatement_daily(transactions: DataFrame, dim: DataFrame, lags: tuple[int, ...] = (1, 7, 14, 30)) -> DataFrame:
+    """Active users per day, and how many of them were known some days later.
+
+    ``transactions`` are raw counts with ``loaded_at``.  A user is known from
+    the first load of a positive count; repeats and restatements add nothing.
+    """
+    first = transactions.where(F.col("transactions_num") > 0).groupBy("date", "account_id_hashed").agg(
+        F.min("loaded_at").alias("loaded_at")
+    ).withColumn("transactions_num", F.lit(1))
+    known = activity_pairs(first, dim, facts=("loaded_at",)).groupBy("date", "user_id_hashed").agg(
+        F.datediff(utc_date(F.min("loaded_at")), F.col("date")).alias("lag")
+    )
+    return known.groupBy("date").agg(
+        *[F.count_if(F.col("lag") <= n).alias(f"known_after_{n}") for n in lags],
+        F.count(F.lit(1)).alias("daily_active_users"),
+    )
+
+
+def catalog_rows(name: str, table: DataFrame, description: str) -> DataFrame:
+    """(relation, column_name, data_type, descriptions, row, NULL and distinct counts) per column of ``table``.
+
+    One pass over the table; column descriptions come from its field metadata.
+    """
+    counts = table.agg(
+        F.count(F.lit(1)).alias("row_count"),
+        *[F.count_if(F.col(c).isNull()).alias(f"n_{c}") for c in table.columns],
+        *[F.count_distinct(c).alias(f"d_{c}") for c in table.columns],
+    )
+    rows = [
+        F.struct(
+            F.lit(name).alias("relation"),
+            F.lit(f.name).alias("column_name"),
+            F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.lit(description).alias("relation_description"),
+            F.lit(f.metadata.get("comment", "")).alias("description"),
+            F.col("row_count"),
+            F.col(f"n_{f.name}").alias("null_count"),
+            F.col(f"d_{f.name}").alias("distinct_count"),
+        )
+        for f in table.schema.fields
+    ]
+    return counts.select(F.inline(F.array(*rows)))

@@ -194,7 +194,7 @@ def refresh_user_metrics(
     earliest, latest = activity.agg(F.min("date"), F.max("date")).first()
     if latest is None:
         return warehouse.read("user_metrics_daily")
-    bound = earliest if repair_days is None else latest - dt.timedelta(days=repair_days)
+    bound = earliest - dt.timedelta(days=X.ROLLING_DAYS - 1) if repair_days is None else latest - dt.timedelta(days=repair_days)
     batch = X.metrics_on_window(activity, open_users, calendar_df, as_of, bound)
     return warehouse.upsert("user_metrics_daily", batch, ["date_day"])
 

@@ -14,7 +14,7 @@ of ``STATE_DAY`` from the rows loaded by the end of that day.
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from ledgerspan.plans import model as M
 from ledgerspan.plans import quality as Q
 from ledgerspan.plans.warehouse import Warehouse
 from ledgerspan.session import new_run_dir, use_utc
-from ledgerspan.sources import ACCOUNT_TRANSACTIONS, read_source, source_path, stored
+from ledgerspan.sources import ACCOUNT_TRANSACTIONS, describe, read_source, source_path, stored
 from ledgerspan.sources.schemas import EVENT_TIME, LOADED_AT, NOT_NULL, SOURCES
 
 REPORT_DAY = dt.date(2025, 12, 31)
@@ -277,6 +277,23 @@ def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.late_arrival_profile(raw)
 
 
+def monthly_user_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = Model(spark, source_dir)
+    return A.monthly_user_growth(stored(m.activity_days.distinct(), "activity"), m.as_of)
+
+
+def dim_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The user dimension, written with its descriptions and registered in the catalog."""
+    m = Model(spark, source_dir)
+    return m.written("dim_user", A.dim_user(m.dim), register=True)
+
+
+def activity_restatement_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = Model(spark, source_dir)
+    raw = spark.read.parquet(source_path(source_dir, "account_transactions"))
+    return A.activity_restatement_daily(raw, M.dim_account(m.history))
+
+
 def metrics_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
     m = Model(spark, source_dir)
     return A.metrics_year_over_year(m.fact, m.calendar)
@@ -428,6 +445,31 @@ def user_metrics_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     return B.refresh_user_metrics(w, fresh.activity, open_users, fresh.calendar, REPORT_DAY)
 
 
+def user_metrics_full_recompute(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored fact as of the state day, with every day recomputed."""
+    root = build_state(spark, source_dir, "user_metrics_full_recompute")
+    w = Warehouse(spark, root)
+    fresh = Model(spark, source_dir)
+    open_users = B.refresh_open_users(w, fresh.dim, REPORT_DAY, mode="upsert")
+    return B.refresh_user_metrics(w, fresh.activity, open_users, fresh.calendar, REPORT_DAY, repair_days=None)
+
+
+def warehouse_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every column of the built warehouse with its type, description and counts."""
+    result = B.full_build(spark, source_dir, new_run_dir(spark, "warehouse_catalog"), REPORT_DAY, checks=False)
+    _raise_on_failure(result)
+    parts = []
+    for name, table in result.tables.items():
+        if name == "expected_periods":
+            text, comments = M.DESCRIPTIONS[name]
+            parts.append(A.catalog_rows(name, describe(table, comments), text))
+        elif name != "dim_date":
+            text, schema = result.warehouse.stored_columns(name)
+            comments = {c: schema[c].metadata["comment"] for c in table.columns}
+            parts.append(A.catalog_rows(name, describe(table, comments), text))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The scheduled run at the reporting day over tables stored as of the state day."""
     root = build_state(spark, source_dir, "daily_refresh")

@@ -89,6 +89,78 @@ STATUS_HISTORY_COMMENTS = {
 }
 
 
+# Descriptions of the other stored tables: the table's own, then its columns'.
+DESCRIPTIONS = {
+    "stage_created": (
+        "Account creations, one row per account and creation time.",
+        {
+            "account_id_hashed": "Account that was created.",
+            "user_id_hashed": "Owner of the account.",
+            "account_type": "Product type as sent.",
+            "created_ts": "Instant of the creation.",
+        },
+    ),
+    "stage_closed": (
+        "Account closes, one row per account and close time.",
+        {"account_id_hashed": "Account that was closed.", "closed_ts": "Instant of the close."},
+    ),
+    "stage_reopened": (
+        "Account reopenings, one row per account and reopening time.",
+        {"account_id_hashed": "Account that was reopened.", "reopened_ts": "Instant of the reopening."},
+    ),
+    "stage_transactions": (
+        "Transactions per day and account, the largest count reported.",
+        {
+            "date": "UTC day of the transactions.",
+            "account_id_hashed": "Account that made them.",
+            "transactions_num": "Largest count reported for the day; NULL when none was.",
+        },
+    ),
+    "expected_periods": (
+        "Opening events, one per period the account dimension should hold.",
+        {"account_id_hashed": "Account that was opened.", "valid_from_at": "Instant of the creation or reopening."},
+    ),
+    "dim_date": ("Calendar of the model, one row per day.", {"date_day": "The day."}),
+    "user_activity_daily": (
+        "Users with a positive transaction count on a day their account was open.",
+        {"date": "UTC day of the activity.", "user_id_hashed": "Active user."},
+    ),
+    "open_users_daily": (
+        "Users with at least one open account, per day.",
+        {"date_day": "The day.", "user_id_hashed": "User with an open account."},
+    ),
+    "user_metrics_daily": (
+        "Daily user metrics, one row per day.",
+        {
+            "date_day": "The day.",
+            "daily_active_users": "Users active on the day.",
+            "seven_day_active_users": "Users active in the seven days ending on the day.",
+            "users_with_open_account": "Users with an open account on the day.",
+            "seven_day_active_rate": "Seven-day active users per user with an open account; NULL without any.",
+        },
+    ),
+    "transactions_quarantine": (
+        "Staged counts that daily activity leaves out.",
+        {
+            "date": "UTC day of the transactions.",
+            "account_id_hashed": "Account they were reported for.",
+            "transactions_num": "Count reported.",
+            "reason": "Why the count is left out.",
+        },
+    ),
+    "dim_user": (
+        "User dimension (SCD Type 2): one row per unbroken stretch of days with an open account.",
+        {
+            "user_id_hashed": "Natural key of the user.",
+            "valid_from_date": "First day of the stretch.",
+            "valid_to_date": "Last day of the stretch; NULL while an account is open.",
+            "is_current": "True when the stretch has no end.",
+            "accounts": "Distinct accounts the user held in the stretch.",
+        },
+    ),
+}
+
+
 # -- staging ---------------------------------------------------------------
 
 
@@ -199,8 +271,10 @@ def expected_periods(history: DataFrame) -> DataFrame:
 # -- daily activity ------------------------------------------------------------
 
 
-def activity_pairs(transactions: DataFrame, dim: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """(date, user, *extra) of every positive staged count inside one of its account's periods.
+def activity_pairs(
+    transactions: DataFrame, dim: DataFrame, extra: tuple[str, ...] = (), facts: tuple[str, ...] = ()
+) -> DataFrame:
+    """(date, user, *extra of the period, *facts of the count) of every positive staged count inside one of its account's periods.
 
     Not deduplicated: a day of an account with n copies of a period appears n
     times.  Staged counts hold one row per (date, account), so even the
@@ -208,11 +282,12 @@ def activity_pairs(transactions: DataFrame, dim: DataFrame, extra: tuple[str, ..
     """
     positive = transactions.where(
         (F.col("transactions_num") > 0) & F.col("date").isNotNull() & F.col("account_id_hashed").isNotNull()
-    ).select("date", "account_id_hashed")
+    ).select("date", "account_id_hashed", *facts)
     periods = dim.select("account_id_hashed", "user_id_hashed", "valid_from_date", "valid_to_date", *extra)
     joined = point_in_time_join(positive, periods, key="account_id_hashed", at="date")
     return joined.select(F.col("__f.date").alias("date"), F.col("__p.user_id_hashed").alias("user_id_hashed"),
-                         *[F.col(f"__p.{c}").alias(c) for c in extra])
+                         *[F.col(f"__p.{c}").alias(c) for c in extra],
+                         *[F.col(f"__f.{c}").alias(c) for c in facts])
 
 
 def user_activity_daily(transactions: DataFrame, dim: DataFrame) -> DataFrame:

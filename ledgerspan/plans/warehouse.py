@@ -13,14 +13,14 @@ a fixed schema and layout:
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerspan.plans import model as M
-from ledgerspan.sources import drop_pending, read_table, replace_partitions, upsert, write_table
+from ledgerspan.sources import TABLE_COMMENT, drop_pending, read_table, replace_partitions, upsert, write_table
 
 
 def _schema(ddl: str) -> T.StructType:
@@ -73,12 +73,22 @@ TABLES = {
                   partition_by=("date_day",), cluster_by=("user_id_hashed",)),
         TableSpec("user_metrics_daily", FACT_DDL, partition_by=("date_month",), cluster_by=("date_day",),
                   derived={"date_month": "trunc(date_day, 'month')"}),
+        TableSpec("dim_user", "user_id_hashed string, valid_from_date date, valid_to_date date, "
+                              "is_current boolean, accounts bigint"),
         TableSpec("transactions_quarantine", "date date, account_id_hashed string, transactions_num bigint, "
                                              "reason string"),
     ]
 }
 
 
+def _described(spec: TableSpec) -> TableSpec:
+    description, comments = M.DESCRIPTIONS.get(spec.name, (spec.description, spec.comments))
+    return replace(spec, description=description, comments=comments)
+
+
+TABLES = {name: _described(spec) for name, spec in TABLES.items()}
+
+
 class Warehouse:
     """The model's tables under one root folder; ``database`` is where registered ones appear in the catalog."""
 
@@ -111,12 +121,17 @@ class Warehouse:
             self.path(name),
             partition_by=spec.partition_by if spec else (),
             cluster_by=spec.cluster_by if spec else (),
-            comments=spec.comments if spec else None,
-            description=spec.description if spec else None,
+            comments=spec.comments if spec else M.DESCRIPTIONS.get(name, (None, None))[1],
+            description=spec.description if spec else M.DESCRIPTIONS.get(name, (None, None))[0],
             name=f"{self.database}.{name}" if register else None,
         )
         return self.read(name) if spec else self.spark.read.parquet(self.path(name))
 
+    def stored_columns(self, name: str) -> tuple[str, T.StructType]:
+        """The description of table ``name`` and its columns with theirs, as stored with its files."""
+        schema = self.spark.read.parquet(self.path(name)).schema
+        return next((f.metadata[TABLE_COMMENT] for f in schema if TABLE_COMMENT in f.metadata), ""), schema
+
     def read(self, name: str) -> DataFrame:
         spec = TABLES[name]
         return read_table(self.spark, self.path(name), spec.schema).select(*spec.columns)

@@ -9,6 +9,7 @@ from ledgerspan.sources.schemas import (
     SOURCES,
 )
 from ledgerspan.sources.tables import (
+    TABLE_COMMENT,
     describe,
     drop_pending,
     exists,
@@ -28,6 +29,7 @@ __all__ = [
     "ACCOUNT_REOPENED",
     "ACCOUNT_TRANSACTIONS",
     "SOURCES",
+    "TABLE_COMMENT",
     "describe",
     "drop_pending",
     "exists",

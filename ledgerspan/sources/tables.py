@@ -44,8 +44,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def describe(df: DataFrame, comments: dict[str, str] | None) -> DataFrame:
-    """Attach column descriptions as field metadata.
+#: Field metadata that holds the description of the whole table.
+TABLE_COMMENT = "table_comment"
+
+
+def describe(df: DataFrame, comments: dict[str, str] | None, description: str | None = None) -> DataFrame:
+    """Attach column descriptions, and that of the table, as field metadata.
 
     Spark keeps field metadata in the Parquet footer, so the descriptions
     travel with the files and come back on read.
@@ -56,7 +60,8 @@ def describe(df: DataFrame, comments: dict[str, str] | None) -> DataFrame:
     if unknown:
         raise ValueError(f"descriptions for unknown column(s): {', '.join(unknown)}")
     for name, text in comments.items():
-        df = df.withMetadata(name, {**df.schema[name].metadata, "comment": text})
+        metadata = {**df.schema[name].metadata, "comment": text}
+        df = df.withMetadata(name, metadata | ({TABLE_COMMENT: description} if description else {}))
     return df
 
 
@@ -94,7 +99,7 @@ def write_table(
     table comment and ``comments`` as column comments.
     """
     spark = df.sparkSession
-    df = describe(df, comments)
+    df = describe(df, comments, description)
     (
         _layout(df, partition_by, cluster_by)
         .write.mode("overwrite")
