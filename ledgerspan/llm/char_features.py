@@ -26,9 +26,10 @@ class CharGrams:
     def runs(self, column: pa.Array):
         """(first row, counts as texts x slots) for runs of the texts of a column."""
         for texts in text_runs(column, rows=ROWS):
-            yield texts.first, self._counts(texts)
+            yield texts.first, self.counts(texts)
 
-    def _counts(self, texts: Texts) -> np.ndarray:
+    def counts(self, texts: Texts) -> np.ndarray:
+        """N-grams of each text by slot."""
         codes, owner = _characters(texts, self.cased)
         cells = np.zeros(len(texts) * self.slots, dtype=np.int64)
         shift = np.uint32(32 - (self.slots.bit_length() - 1))

@@ -101,7 +101,7 @@ def identify_languages(docs: DataFrame, learned: DataFrame) -> DataFrame:
     there is nothing to learn from.
     """
     learned = learned.where("lang is not null").select("doc_id", F.col("text").cast("string").alias("text"), F.col("lang").alias("label"))
-    counts, labels = sampled_counts(learned.drop("label"), learned.select("doc_id", "label"), GRAMS, SAMPLE)
+    counts, labels = sampled_counts(learned.drop("label"), learned.select("doc_id", "label"), GRAMS.runs, SAMPLE)
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     texts = texts.withColumn("worded", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
     if not len(labels):

@@ -1,8 +1,8 @@
 """Score the quality of texts by the votes of their nearest labelled neighbours.
 
 Texts become TF-IDF vectors of character n-grams, with case and punctuation
-kept, as tables, headings in capitals and stray symbols show there.  The
-strongest directions of the labelled texts (latent semantic analysis) leave
+kept, as tables, headings in capitals and stray symbols show there, and the
+share of words that repeat the one before.  The strongest directions of the labelled texts (latent semantic analysis) leave
 short vectors.  Every text is compared with all labelled vectors by exact cosine
 in blocks, and its nearest neighbours vote with their similarity as weight.
 
@@ -12,6 +12,7 @@ of at most ``SAMPLE`` rows, small enough to send to every task.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,14 +20,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspan.llm.char_features import CharGrams, weighted
+from ledgerspan.llm.char_features import ROWS, CharGrams, weighted
+from ledgerspan.llm.text_arrays import SPACED, text_runs, words_of
 
 SAMPLE, DIRECTIONS, NEIGHBOURS = 4000, 48, 15
 GRAMS = CharGrams(sizes=(1, 2, 3), slots=1 << 12, cased=True)
 
 
-def sampled_counts(docs: DataFrame, labelled: DataFrame, grams: CharGrams, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """(n-gram counts, labels) of at most ``size`` rows of ``labelled`` (doc_id, label) that are in ``docs``.
+Runs = Callable[[pa.Array], Iterator[tuple[int, np.ndarray]]]
+
+
+def _described(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """(first row, counts) for runs of texts: n-grams by slot, then repeated words per thousand."""
+    for texts in text_runs(column, rows=ROWS):
+        words = words_of(texts, SPACED)
+        same = (words.hashes[1:] == words.hashes[:-1]) & (words.text[1:] == words.text[:-1])
+        repeats = np.bincount(words.text[1:][same], minlength=len(texts))
+        share = 1000 * repeats // np.maximum(np.diff(words.bounds), 1)
+        yield texts.first, np.column_stack([GRAMS.counts(texts), share])
+
+
+def _vectors(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    """What :func:`_described` counted, with n-grams and repetition on the same scale."""
+    return np.column_stack([weighted(counts[:, :-1], rarity), counts[:, -1:].astype(np.float32) / 1000])
+
+
+def sampled_counts(docs: DataFrame, labelled: DataFrame, runs: Runs, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(counts by ``runs``, labels) of at most ``size`` rows of ``labelled`` (doc_id, label) that are in ``docs``.
 
     The rows are those whose ids hash lowest, so the same tables give the same
     sample.
@@ -38,7 +58,7 @@ def sampled_counts(docs: DataFrame, labelled: DataFrame, grams: CharGrams, size:
 
     def counted(batches):
         for batch in batches:
-            for first, counts in grams.runs(batch.column("text")):
+            for first, counts in runs(batch.column("text")):
                 rows = [c.tobytes() for c in np.minimum(counts, 65535).astype(np.uint16)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, len(rows)), batch.column("label").slice(first, len(rows)), pa.array(rows, pa.binary())],
@@ -48,7 +68,7 @@ def sampled_counts(docs: DataFrame, labelled: DataFrame, grams: CharGrams, size:
     key = texts.schema["doc_id"].dataType.simpleString()
     found = texts.mapInArrow(counted, f"doc_id {key}, label {kind}, counts binary").toPandas()
     found = found.sort_values("doc_id").head(size)
-    counts = np.frombuffer(b"".join(found["counts"]), np.uint16).reshape(-1, grams.slots)
+    counts = np.array([np.frombuffer(c, np.uint16) for c in found["counts"]])
     return counts, found["label"].to_numpy()
 
 
@@ -76,7 +96,9 @@ class NeighbourVote:
 
     @staticmethod
     def fit(counts: np.ndarray, labels: np.ndarray, rarity: np.ndarray) -> NeighbourVote:
-        vectors = weighted(counts, rarity)
+        if not len(labels):
+            return NeighbourVote(rarity, *np.zeros((3, 0), dtype=np.float32))
+        vectors = _vectors(counts, rarity)
         directions = _directions(vectors, min(DIRECTIONS, max(1, len(vectors))))
         return NeighbourVote(rarity, directions, _unit(vectors @ directions), labels.astype(np.float32))
 
@@ -87,7 +109,7 @@ class NeighbourVote:
         full = counts.any(axis=1)
         if not len(self.labels) or not full.any():
             return scores
-        cosines = _unit(weighted(counts[full], self.rarity) @ self.directions) @ self.vectors.T
+        cosines = _unit(_vectors(counts[full], self.rarity) @ self.directions) @ self.vectors.T
         k = min(NEIGHBOURS, len(self.labels))
         near = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
         votes = np.maximum(np.take_along_axis(cosines, near, axis=1), 1e-6) ** 4
@@ -105,13 +127,13 @@ def score_quality(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """
     docs = docs.drop("quality_score")
     rarity = GRAMS.rarity(docs.select(F.col("text").cast("string").alias("text")))
-    model = NeighbourVote.fit(*sampled_counts(docs, labelled, GRAMS, SAMPLE), rarity)
+    model = NeighbourVote.fit(*sampled_counts(docs, labelled, _described, SAMPLE), rarity)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches):
         for batch in batches:
             text = batch.column("_text")
-            scores = [shared.value.score(counts) for _, counts in GRAMS.runs(text)]
+            scores = [shared.value.score(counts) for _, counts in _described(text)]
             scores = pa.array(np.concatenate(scores) if scores else np.zeros(0), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], scores], [*batch.schema.names[:-1], "quality_score"])
 

@@ -32,13 +32,14 @@ def resolve_revisits(pages: DataFrame) -> DataFrame:
     """``pages`` (page_id, url, html) with payload, digest and, for revisits, original (page_id, url).
 
     A null html is an empty payload.  Rows that repeat the smallest page_id of
-    a payload are all responses.
+    a payload are all responses, and so are pages without a page_id.
     """
     pages = pages.select("page_id", "url", F.coalesce(F.col("html").cast("string"), F.lit("")).alias("payload"))
     pages = pages.withColumn("digest", F.sha2("payload", 256))
     shared = pages.where(F.octet_length("payload") >= SHARED_BYTES).groupBy("digest")
     # A payload on a single page has no revisits; those digests never meet the pages again.
-    shared = shared.agg(F.min(F.struct("page_id", "url")).alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    known = F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url"))
+    shared = shared.agg(F.min(known).alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1")
     found = pages.join(shared.drop("n"), "digest", "left")
     repeats = F.col("original.page_id") < F.col("page_id")
     return found.withColumn("original", F.when(repeats, F.col("original")))

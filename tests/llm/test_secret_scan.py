@@ -30,6 +30,6 @@ def test_odd_rows(spark):
     rows = [(1, None, None), (2, "", "s"), (None, "password=abcdef0123456789ab", "s"), (3, "plain words", "s"), (3, "plain words", "s")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     words = spark.createDataFrame([("plain",)], "word string")
-    texts = sorted((r.text or "-" for r in redact_secrets(docs, words).collect()))
+    texts = sorted("-" if r.text is None else r.text for r in redact_secrets(docs, words).collect())
     assert texts == sorted(["-", "", f"password={MASK}", "plain words", "plain words"])
     assert scan_secrets(docs.limit(0), words).collect() == []
