@@ -15,7 +15,7 @@ from ledgerspan.plans import metrics as X
 from ledgerspan.plans import model as M
 from ledgerspan.plans.quality import check_report, declared_checks
 from ledgerspan.plans.warehouse import Warehouse
-from ledgerspan.session import use_utc
+from ledgerspan.session import prepare_session
 from ledgerspan.sources import read_sources
 
 OPEN_USERS_REPAIR_DAYS = 30
@@ -96,8 +96,8 @@ def expected_view(history: DataFrame) -> DataFrame:
     return view
 
 
-def run_checks(raw: dict[str, DataFrame], result: BuildResult) -> None:
-    """Run the declared checks over the written tables, if they all exist."""
+def run_checks(raw: dict[str, DataFrame], result: BuildResult, as_of: dt.date) -> None:
+    """Run the declared checks over the written tables, if they all exist, and add them to the history."""
     needed = [
         "stage_created", "stage_closed", "stage_reopened", "stage_transactions", "status_history",
         "expected_periods", "dim_account", "dim_date", "user_activity_daily", "open_users_daily",
@@ -107,8 +107,9 @@ def run_checks(raw: dict[str, DataFrame], result: BuildResult) -> None:
     if missing:
         result.status["checks"] = f"skipped: {', '.join(missing)} not built"
         return
-    report = check_report(declared_checks(raw, result.tables))
-    result.report = result.warehouse.write("quality_report", report)
+    report = check_report(declared_checks(raw, result.tables)).withColumn("run_date", F.lit(as_of))
+    history = result.warehouse.add_run("check_history", report)
+    result.report = history.where(F.col("run_date") == F.lit(as_of)).drop("run_date")
     result.status["checks"] = "ok"
 
 
@@ -128,7 +129,7 @@ def full_build(
     38 declared checks over what was written.  Tables built from a failed one
     are skipped.
     """
-    use_utc(spark)
+    prepare_session(spark)
     raw = read_sources(spark, source_dir, loaded_before=loaded_before)
     warehouse = Warehouse(spark, root)
     result = BuildResult(warehouse)
@@ -145,7 +146,7 @@ def full_build(
         ],
     )
     if checks:
-        run_checks(raw, result)
+        run_checks(raw, result, as_of)
     return result
 
 
@@ -214,7 +215,7 @@ def daily_refresh(
     repair window into the stored ``open_users_daily``, merges the fact's
     repair window by day, then runs the checks over the written tables.
     """
-    use_utc(spark)
+    prepare_session(spark)
     raw = read_sources(spark, source_dir, loaded_before=loaded_before)
     warehouse = Warehouse(spark, root)
     result = BuildResult(warehouse)
@@ -231,5 +232,5 @@ def daily_refresh(
         ],
     )
     if checks:
-        run_checks(raw, result)
+        run_checks(raw, result, as_of)
     return result

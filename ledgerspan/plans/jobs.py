@@ -26,7 +26,7 @@ from ledgerspan.plans import metrics as X
 from ledgerspan.plans import model as M
 from ledgerspan.plans import quality as Q
 from ledgerspan.plans.warehouse import Warehouse
-from ledgerspan.session import new_run_dir, use_utc
+from ledgerspan.session import new_run_dir, prepare_session
 from ledgerspan.sources import ACCOUNT_TRANSACTIONS, describe, read_source, source_path, stored
 from ledgerspan.sources.schemas import EVENT_TIME, LOADED_AT, NOT_NULL, SOURCES
 
@@ -51,7 +51,7 @@ class Model:
 
     def __init__(self, spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DAY,
                  loaded_before: dt.datetime | None = None):
-        use_utc(spark)
+        prepare_session(spark)
         self.spark = spark
         self.source_dir = source_dir
         self.as_of = as_of
@@ -117,7 +117,7 @@ class Model:
 
 def source_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw daily counts with their declared columns and types, every row."""
-    use_utc(spark)
+    prepare_session(spark)
     return read_source(spark, source_path(source_dir, "account_transactions"), ACCOUNT_TRANSACTIONS)
 
 
@@ -269,7 +269,7 @@ def user_activation_lag(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per whole day of load lag, per raw log."""
-    use_utc(spark)
+    prepare_session(spark)
     raw = {}
     for name in SOURCES:
         df = spark.read.parquet(source_path(source_dir, name))
@@ -304,7 +304,7 @@ def metrics_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw creation rows without an owner, all columns, repeats included."""
-    use_utc(spark)
+    prepare_session(spark)
     raw = spark.read.parquet(source_path(source_dir, "account_created"))
     return C.not_null(raw.select(*SOURCES["account_created"].fieldNames(), LOADED_AT), "user_id_hashed")
 
@@ -478,16 +478,24 @@ def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return result.tables["user_metrics_daily"]
 
 
-def refresh_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+def _replay(spark: SparkSession, source_dir: str, job: str) -> B.BuildResult:
     """A week of daily runs after the state day, each over the rows loaded by its day."""
-    root = build_state(spark, source_dir, "refresh_replay")
-    day = STATE_DAY + dt.timedelta(days=1)
-    result = None
-    while day <= REPORT_DAY:
+    root = build_state(spark, source_dir, job)
+    for n in range(1, (REPORT_DAY - STATE_DAY).days + 1):
+        day = STATE_DAY + dt.timedelta(days=n)
         result = B.daily_refresh(spark, source_dir, root, day, loaded_before=_day_end(day))
         _raise_on_failure(result)
-        day += dt.timedelta(days=1)
-    return result.tables["user_metrics_daily"]
+    return result
+
+
+def refresh_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact after a week of daily runs, each seeing only what had landed by its day."""
+    return _replay(spark, source_dir, "refresh_replay").tables["user_metrics_daily"]
+
+
+def check_suite_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failures per declared check for each of a week of daily runs."""
+    return _replay(spark, source_dir, "check_suite_history").warehouse.read("check_history")
 
 
 def refresh_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -517,7 +525,7 @@ def partitioned_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def upsert_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts loaded before the state day's end, merged with the counts loaded since."""
-    use_utc(spark)
+    prepare_session(spark)
     cutoff = _day_end(STATE_DAY)
     path = source_path(source_dir, "account_transactions")
     target = M.stage_transactions(read_source(spark, path, ACCOUNT_TRANSACTIONS, loaded_before=cutoff))

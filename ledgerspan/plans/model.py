@@ -139,6 +139,16 @@ DESCRIPTIONS = {
             "seven_day_active_rate": "Seven-day active users per user with an open account; NULL without any.",
         },
     ),
+    "check_history": (
+        "Failures per declared check and run.",
+        {
+            "run_date": "Reporting day of the run.",
+            "relation": "Table or log that was tested.",
+            "check_name": "Kind of check.",
+            "column_name": "Column tested; NULL for checks on whole rows.",
+            "failures": "Rows that failed.",
+        },
+    ),
     "transactions_quarantine": (
         "Staged counts that daily activity leaves out.",
         {

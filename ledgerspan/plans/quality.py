@@ -15,27 +15,25 @@ from ledgerspan.sources.schemas import NOT_NULL
 
 @dataclass(frozen=True)
 class Check:
-    """One data check: its name, the relation it tests, and its failing rows."""
+    """One data check: its kind, the relation and the column it tests, and its failing rows."""
 
     name: str
     relation: str
+    column: str | None
     failures: DataFrame
     #: The table and the condition of its failing rows, where one row alone decides.
     rule: tuple[DataFrame, Column] | None = None
 
 
-def _not_null(name: str, relation: str, table: DataFrame, column: str, where: Column | None = None) -> Check:
+def _not_null(relation: str, table: DataFrame, column: str, where: Column | None = None) -> Check:
     empty = F.col(column).isNull()
-    return Check(name, relation, C.not_null(table, column, where), (table, empty if where is None else empty & where))
+    rule = (table, empty if where is None else empty & where)
+    return Check("not_null", relation, column, C.not_null(table, column, where), rule)
 
 
 def source_not_null_checks(raw: dict[str, DataFrame]) -> list[Check]:
     """The declared not-null checks on the raw lifecycle logs."""
-    return [
-        _not_null(f"not_null_{column}", name, raw[name], column)
-        for name, columns in NOT_NULL.items()
-        for column in columns
-    ]
+    return [_not_null(name, raw[name], column) for name, columns in NOT_NULL.items() for column in columns]
 
 
 def source_validation(raw: dict[str, DataFrame]) -> DataFrame:
@@ -72,56 +70,48 @@ def declared_checks(raw: dict[str, DataFrame], tables: dict[str, DataFrame]) ->
     t = tables
     dim = t["dim_account"]
     fact = t["user_metrics_daily"]
-    out = source_not_null_checks(raw)
-    out += [
-        _not_null("not_null_account_id_hashed", "stage_reopened", t["stage_reopened"], "account_id_hashed"),
-        _not_null("not_null_reopened_ts", "stage_reopened", t["stage_reopened"], "reopened_ts"),
-        Check("no_duplicates", "stage_created",
-              C.unique_combination(t["stage_created"], ["account_id_hashed", "created_ts"])),
-        Check("no_duplicates", "stage_closed",
-              C.unique_combination(t["stage_closed"], ["account_id_hashed", "closed_ts"])),
-        Check("no_duplicates", "stage_reopened",
-              C.unique_combination(t["stage_reopened"], ["account_id_hashed", "reopened_ts"])),
-        Check("no_duplicates", "stage_transactions",
-              C.unique_combination(t["stage_transactions"], ["date", "account_id_hashed"])),
-        Check("one_created_first", "status_history",
-              C.lifecycle_start(t["status_history"], key="account_id_hashed", ts="event_ts",
-                                status="account_status", first="created", order=STATUS_ORDER)),
-        _not_null("not_null_date", "user_activity_daily", t["user_activity_daily"], "date"),
-        _not_null("not_null_user_id_hashed", "user_activity_daily", t["user_activity_daily"], "user_id_hashed"),
-        Check("unique_combination", "user_activity_daily",
-              C.unique_combination(t["user_activity_daily"], ["date", "user_id_hashed"])),
-        _not_null("not_null_date_day", "open_users_daily", t["open_users_daily"], "date_day"),
-        _not_null("not_null_user_id_hashed", "open_users_daily", t["open_users_daily"], "user_id_hashed"),
-        Check("unique_combination", "open_users_daily",
-              C.unique_combination(t["open_users_daily"], ["date_day", "user_id_hashed"])),
-        Check("row_count_equals_expected", "dim_account",
-              C.row_count_equal(dim, t["expected_periods"], "dim_rows", "expected_rows")),
-        Check("unique_account_sk", "dim_account", C.unique(dim, "account_sk")),
-        _not_null("not_null_account_sk", "dim_account", dim, "account_sk"),
-        _not_null("not_null_account_id_hashed", "dim_account", dim, "account_id_hashed"),
-        Check("relationships_account_id_hashed", "dim_account",
-              C.relationships(dim, "account_id_hashed", t["status_history"], "account_id_hashed")),
-        Check("accepted_values_account_type", "dim_account", C.accepted_values(dim, "account_type", ACCOUNT_TYPES)),
-        _not_null("not_null_is_current", "dim_account", dim, "is_current"),
-        _not_null("not_null_valid_from_at", "dim_account", dim, "valid_from_at"),
-        _not_null("not_null_valid_from_date", "dim_account", dim, "valid_from_date"),
-        Check("relationships_valid_from_date", "dim_account",
+    required = {
+        "stage_reopened": ["account_id_hashed", "reopened_ts"],
+        "user_activity_daily": ["date", "user_id_hashed"],
+        "open_users_daily": ["date_day", "user_id_hashed"],
+        "dim_account": ["account_sk", "account_id_hashed", "is_current", "valid_from_at", "valid_from_date"],
+        "dim_date": ["date_day"],
+        "user_metrics_daily": ["date_day"],
+    }
+    keys = {
+        "stage_created": ["account_id_hashed", "created_ts"],
+        "stage_closed": ["account_id_hashed", "closed_ts"],
+        "stage_reopened": ["account_id_hashed", "reopened_ts"],
+        "stage_transactions": ["date", "account_id_hashed"],
+        "user_activity_daily": ["date", "user_id_hashed"],
+        "open_users_daily": ["date_day", "user_id_hashed"],
+    }
+    unique = {"dim_account": "account_sk", "dim_date": "date_day", "user_metrics_daily": "date_day"}
+    history = t["status_history"]
+    return [
+        *source_not_null_checks(raw),
+        *[_not_null(name, t[name], column) for name, columns in required.items() for column in columns],
+        _not_null("user_metrics_daily", fact, "seven_day_active_rate", F.col("users_with_open_account") > 0),
+        *[Check("unique", name, column, C.unique(t[name], column)) for name, column in unique.items()],
+        *[Check("unique_combination", name, None, C.unique_combination(t[name], key)) for name, key in keys.items()],
+        Check("lifecycle", "status_history", None,
+              C.lifecycle_start(history, key="account_id_hashed", ts="event_ts", status="account_status",
+                                first="created", order=STATUS_ORDER)),
+        Check("between", "user_metrics_daily", "seven_day_active_rate", C.between(fact, "seven_day_active_rate", 0, 1)),
+        Check("accepted_values", "dim_account", "account_type", C.accepted_values(dim, "account_type", ACCOUNT_TYPES)),
+        Check("relationships", "dim_account", "account_id_hashed",
+              C.relationships(dim, "account_id_hashed", history, "account_id_hashed")),
+        Check("relationships", "dim_account", "valid_from_date",
               C.relationships(dim, "valid_from_date", t["dim_date"], "date_day")),
-        Check("one_current_per_account", "dim_account", C.one_current(dim, key="account_id_hashed")),
-        Check("no_overlapping_periods", "dim_account", C.no_overlap(dim, key="account_id_hashed", sk="account_sk")),
-        Check("unique_date_day", "dim_date", C.unique(t["dim_date"], "date_day")),
-        _not_null("not_null_date_day", "dim_date", t["dim_date"], "date_day"),
-        _not_null("not_null_date_day", "user_metrics_daily", fact, "date_day"),
-        Check("unique_date_day", "user_metrics_daily", C.unique(fact, "date_day")),
-        Check("rate_between_0_and_1", "user_metrics_daily", C.between(fact, "seven_day_active_rate", 0, 1)),
-        _not_null("rate_not_null_when_open", "user_metrics_daily", fact, "seven_day_active_rate", F.col("users_with_open_account") > 0),
+        Check("row_count", "dim_account", None,
+              C.row_count_equal(dim, t["expected_periods"], "dim_rows", "expected_rows")),
+        Check("one_current", "dim_account", None, C.one_current(dim, key="account_id_hashed")),
+        Check("no_overlap", "dim_account", None, C.no_overlap(dim, key="account_id_hashed", sk="account_sk")),
     ]
-    return out
 
 
 def check_report(checks: list[Check]) -> DataFrame:
-    """(check, relation, failures): the number of failing rows of each check.
+    """(relation, check_name, column_name, failures): the number of failing rows of each check.
 
     Checks that look at one row at a time share a single scan of their table;
     the others are one count each.  All are one union, so Spark runs them in one
@@ -137,7 +127,12 @@ def check_report(checks: list[Check]) -> DataFrame:
         else:
             counts = shared[0].failures.agg(F.count(F.lit(1)).alias("c0"))
         rows = [
-            F.struct(F.lit(c.name).alias("check"), F.lit(c.relation).alias("relation"), F.col(f"c{i}").alias("failures"))
+            F.struct(
+                F.lit(c.relation).alias("relation"),
+                F.lit(c.name).alias("check_name"),
+                F.lit(c.column).cast("string").alias("column_name"),
+                F.col(f"c{i}").alias("failures"),
+            )
             for i, c in enumerate(shared)
         ]
         parts.append(counts.select(F.inline(F.array(*rows))))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerspan.plans import model as M
-from ledgerspan.sources import TABLE_COMMENT, drop_pending, read_table, replace_partitions, upsert, write_table
+from ledgerspan.sources import TABLE_COMMENT, drop_pending, overwrite_partitions, read_table, replace_partitions, upsert, write_table
 
 
 def _schema(ddl: str) -> T.StructType:
@@ -75,6 +75,8 @@ TABLES = {
                   derived={"date_month": "trunc(date_day, 'month')"}),
         TableSpec("dim_user", "user_id_hashed string, valid_from_date date, valid_to_date date, "
                               "is_current boolean, accounts bigint"),
+        TableSpec("check_history", "run_date date, relation string, check_name string, column_name string, "
+                                   "failures bigint", partition_by=("run_date",)),
         TableSpec("transactions_quarantine", "date date, account_id_hashed string, transactions_num bigint, "
                                              "reason string"),
     ]
@@ -127,6 +129,12 @@ class Warehouse:
         )
         return self.read(name) if spec else self.spark.read.parquet(self.path(name))
 
+    def add_run(self, name: str, df: DataFrame) -> DataFrame:
+        """Add the rows of one run to ``name``; rows of other runs stay, a repeated run replaces its own."""
+        spec = TABLES[name]
+        overwrite_partitions(self._stored(name, df), self.path(name), spec.partition_by[0], spec.cluster_by)
+        return self.read(name)
+
     def stored_columns(self, name: str) -> tuple[str, T.StructType]:
         """The description of table ``name`` and its columns with theirs, as stored with its files."""
         schema = self.spark.read.parquet(self.path(name)).schema

@@ -7,15 +7,23 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC.
+#: Tasks that list the folders of a partitioned table; Spark's default is one per folder.
+LISTING_TASKS = 64
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Pin the settings that every job relies on.
 
     Timestamps in the logs are instants and every day in the model is a UTC
     calendar day.  The column functions in ``ledgerspan.functions`` are
     written to be independent of the session zone, but user-written
-    expressions and ``show()`` output are not, so every job pins it.
+    expressions and ``show()`` output are not, so the zone is pinned to UTC.
+
+    Tables by day have thousands of folders; listing them takes a few dozen
+    tasks instead of thousands.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(LISTING_TASKS))
 
 
 def storage_root(spark: SparkSession) -> str:

@@ -15,6 +15,7 @@ from ledgerspan.sources.tables import (
     exists,
     fold_in,
     is_complete,
+    overwrite_partitions,
     read_table,
     register_table,
     replace_partitions,
@@ -35,6 +36,7 @@ __all__ = [
     "exists",
     "fold_in",
     "is_complete",
+    "overwrite_partitions",
     "read_source",
     "read_sources",
     "read_table",

@@ -168,7 +168,8 @@ def _in_partitions(column: str, values: Iterable) -> F.Column:
     return cond
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: str, cluster_by: Sequence[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: str, cluster_by: Sequence[str]) -> None:
+    """Replace the partitions of ``path`` that ``df`` has rows for, and leave the others."""
     (
         _layout(df, [partition_by], cluster_by)
         .write.mode("overwrite")
@@ -214,7 +215,7 @@ def _apply(
     spark: SparkSession, copy: str, path: str, schema: T.StructType, partition_by: str, cluster_by: Sequence[str]
 ) -> None:
     """Replace the partitions of ``path`` that the staged ``copy`` holds; repeating it changes nothing."""
-    _overwrite_partitions(read_table(spark, copy, schema), path, partition_by, cluster_by)
+    overwrite_partitions(read_table(spark, copy, schema), path, partition_by, cluster_by)
     _mark_applied(spark, copy)
 
 

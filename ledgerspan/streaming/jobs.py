@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from ledgerspan.functions import utc_date
 from ledgerspan.plans import model as M
-from ledgerspan.session import new_run_dir, use_utc
+from ledgerspan.session import new_run_dir, prepare_session
 from ledgerspan.sources import exists, fold_in, is_complete, read_source, read_table, source_path, stored, upsert
 from ledgerspan.sources.schemas import SOURCES, with_loaded_at
 
@@ -127,7 +127,7 @@ def stream_stage_lifecycle(spark: SparkSession, source_dir: str, root: str | Non
     the conflicting rows arrive; repeats and re-sends in later batches are
     absorbed.
     """
-    use_utc(spark)
+    prepare_session(spark)
     root = root or new_run_dir(spark, "stream_stage_lifecycle")
     created = _staged_log(spark, source_dir, root, "account_created", "stage_created", "created_ts", M.stage_created)
     closed = _staged_log(spark, source_dir, root, "account_closed", "stage_closed", "closed_ts", M.stage_closed)
@@ -144,7 +144,7 @@ def _staged_transactions(spark: SparkSession, root: str) -> LiveTable:
 
 def stream_stage_transactions(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Keep the staged daily counts current."""
-    use_utc(spark)
+    prepare_session(spark)
     root = root or new_run_dir(spark, "stream_stage_transactions")
     return _staged_transactions(spark, root).follow(read_log_stream(spark, source_dir, "account_transactions"))
 
@@ -181,7 +181,7 @@ def stream_account_state(spark: SparkSession, source_dir: str, root: str | None
     therefore five largest values, whatever order the events arrive in.
     Only accounts with a creation are reported, as in the dimension.
     """
-    use_utc(spark)
+    prepare_session(spark)
     root = root or new_run_dir(spark, "stream_account_state")
     values = T._parse_datatype_string(_STATE).fieldNames()
 
@@ -221,7 +221,7 @@ def stream_lifecycle_events_daily(spark: SparkSession, source_dir: str, root: st
     re-sends arriving in later batches add nothing; late events count in their
     own day.
     """
-    use_utc(spark)
+    prepare_session(spark)
     root = root or new_run_dir(spark, "stream_lifecycle_events_daily")
     schema = "account_id_hashed string, event_ts timestamp, account_status string, month date"
     live = LiveTable(spark, root, "lifecycle_events", schema, "month", DataFrame.distinct)
@@ -243,7 +243,7 @@ def stream_daily_active_users(spark: SparkSession, source_dir: str, root: str |
     days on which those accounts have counts, so activity that landed before
     its account did is not lost.
     """
-    use_utc(spark)
+    prepare_session(spark)
     root = root or new_run_dir(spark, "stream_daily_active_users")
     logs = {
         name: read_source(spark, source_path(source_dir, name), SOURCES[name])

@@ -114,3 +114,46 @@ def test_drift_report_finds_stale_days(spark, stored):
     drift = {r.date_day: (r.stale_users, r.missing_users)
              for r in open_users_drift(merged, X.open_users_daily(dim, as_of)).collect()}
     assert drift == {W.d(f"2024-01-{n:02d}"): (1, 0) for n in range(8, 13)}
+
+
+def test_replay_of_two_days(spark):
+    """Two runs, each over the loads of its day; a late close and a late count land before the second."""
+    source, root = new_run_dir(spark, "replay_logs"), new_run_dir(spark, "replay_state")
+    first = W.raw_logs(spark, created=W.CREATED[:1], closed=[], reopened=[], transactions=[(W.d("2024-01-09"), "A1", 1)],
+                       loaded_at=W.ts("2024-01-10 06:00:00"))
+    late = W.raw_logs(spark, created=[], closed=[("A1", W.ts("2024-01-09 12:00:00"))], reopened=[],
+                      transactions=[(W.d("2024-01-08"), "A1", 2)], loaded_at=W.ts("2024-01-11 06:00:00"))
+    W.write_logs({name: log.unionByName(late[name]) for name, log in first.items()}, source)
+    B.full_build(spark, source, root, W.d("2024-01-09"), loaded_before=W.ts("2024-01-10 12:00:00"), checks=False)
+    for day in (10, 11):
+        result = B.daily_refresh(spark, source, root, W.d(f"2024-01-{day}"), loaded_before=W.ts(f"2024-01-{day + 1} 00:00:00"))
+        assert set(result.status.values()) == {"ok"}
+    fact = {r.date_day: (r.daily_active_users, r.users_with_open_account) for r in result.tables["user_metrics_daily"].collect()}
+    # The close of the 9th landed after the 10th was stored as an open day, which a merge never deletes.
+    expected = {7: (0, 1), 8: (1, 1), 9: (1, 1), 10: (0, 1), 11: (0, 0)}
+    assert {n: fact[W.d(f"2024-01-{n:02d}")] for n in expected} == expected
+    history = result.warehouse.read("check_history").groupBy("run_date").count().collect()
+    assert sorted(map(tuple, history)) == [(W.d("2024-01-10"), 38), (W.d("2024-01-11"), 38)]
+
+
+def test_tables_after_a_failed_one_are_skipped(spark, monkeypatch):
+    def fail(*_):
+        raise RuntimeError("no timeline")
+
+    monkeypatch.setattr(M, "status_history", fail)
+    result = B.full_build(spark, logs_dir(spark, "failing"), new_run_dir(spark, "failing_build"), W.AS_OF)
+    assert result.status["status_history"].startswith("failed")
+    assert {n for n, s in result.status.items() if s == "ok"} == {
+        "stage_created", "stage_closed", "stage_reopened", "stage_transactions", "dim_date"
+    }
+    assert result.status["user_metrics_daily"].startswith("skipped") and result.status["checks"].startswith("skipped")
+
+
+def test_fact_drift_lists_differing_days(spark):
+    from ledgerspan.plans.analytics import fact_drift
+
+    columns = "date_day date, daily_active_users long, seven_day_active_users long, users_with_open_account long, seven_day_active_rate double"
+    one = [(W.d("2024-01-01"), 1, 1, 2, 0.5), (W.d("2024-01-02"), 1, 1, 2, 0.5), (W.d("2024-01-03"), 0, 0, 0, None)]
+    two = [(W.d("2024-01-01"), 1, 1, 2, 0.5), (W.d("2024-01-02"), 2, 1, 2, 0.5), (W.d("2024-01-04"), 0, 0, 0, None)]
+    drift = fact_drift(spark.createDataFrame(one, columns), spark.createDataFrame(two, columns))
+    assert sorted(r.date_day for r in drift.collect()) == [W.d(f"2024-01-0{n}") for n in (2, 3, 4)]

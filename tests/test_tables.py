@@ -135,7 +135,7 @@ def test_merge_stopped_while_replacing_partitions_loses_nothing(spark, monkeypat
 
     batch, keys = _counts(spark, [(DAY1, "B", 2), (DAY2, "B", 3)]), ["date", "account_id_hashed"]
     with monkeypatch.context() as patch:
-        patch.setattr(tables, "_overwrite_partitions", stop)
+        patch.setattr(tables, "overwrite_partitions", stop)
         with pytest.raises(RuntimeError, match="stopped"):
             w.upsert("stage_transactions", batch, keys)
     out = w.upsert("stage_transactions", _counts(spark, [(DAY2, "B", 4)]), keys)

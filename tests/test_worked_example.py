@@ -88,9 +88,10 @@ def test_only_rate_bound_fails_and_breakdown(built, spark):
     }
     checks = Q.declared_checks(built["raw"], tables)
     assert len(checks) == 38
-    report = {(r.check, r.relation): r.failures for r in Q.check_report(checks).collect()}
+    report = {(r.check_name, r.relation, r.column_name): r.failures for r in Q.check_report(checks).collect()}
+    assert len(report) == 38
     failing = {k: v for k, v in report.items() if v}
-    assert failing == {("rate_between_0_and_1", "user_metrics_daily"): 4}
+    assert failing == {("between", "user_metrics_daily", "seven_day_active_rate"): 4}
     bad_days = sorted(r.date_day for r in C.between(fact, "seven_day_active_rate", 0, 1).collect())
     assert bad_days == [W.d(f"2024-01-{n:02d}") for n in (6, 7, 8, 9)]
     assert [tuple(r) for r in C.current_breakdown(dim, key="account_id_hashed").collect()] == [(0, 2)]
