@@ -13,6 +13,7 @@ from ledgerspan.plans import build as B
 from ledgerspan.plans import metrics as X
 from ledgerspan.plans import model as M
 from ledgerspan.plans import quality as Q
+from ledgerspan.sources import stored
 
 
 @pytest.fixture(scope="module")
@@ -86,6 +87,7 @@ def test_only_rate_bound_fails_and_breakdown(built, spark):
         "open_users_daily": X.open_users_daily(dim, W.AS_OF),
         "user_metrics_daily": fact,
     }
+    tables = {name: stored(table, name) for name, table in tables.items()}
     checks = Q.declared_checks(built["raw"], tables)
     assert len(checks) == 38
     report = {(r.check_name, r.relation, r.column_name): r.failures for r in Q.check_report(checks).collect()}
