@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from ledgerspan.llm.corpus_counts import corpus_counts
 from ledgerspan.llm.text_arrays import Texts, text_runs
 
-#: Vectors of so many texts are held at once.
-ROWS = 256
+#: So many texts, and about so many bytes of them, are held at once.
+ROWS, RUN_BYTES = 256, 1 << 19
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,7 @@ class CharGrams:
 
     def runs(self, column: pa.Array):
         """(first row, counts as texts x slots) for runs of the texts of a column."""
-        for texts in text_runs(column, rows=ROWS):
+        for texts in text_runs(column, RUN_BYTES, ROWS):
             yield texts.first, self.counts(texts)
 
     def counts(self, texts: Texts) -> np.ndarray:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspan.llm.char_features import ROWS, CharGrams, weighted
+from ledgerspan.llm.char_features import ROWS, RUN_BYTES, CharGrams, weighted
 from ledgerspan.llm.text_arrays import SPACED, text_runs, words_of
 
 SAMPLE, DIRECTIONS, NEIGHBOURS = 4000, 48, 15
@@ -32,7 +32,7 @@ Runs = Callable[[pa.Array], Iterator[tuple[int, np.ndarray]]]
 
 def _described(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """(first row, counts) for runs of texts: n-grams by slot, then repeated words per thousand."""
-    for texts in text_runs(column, rows=ROWS):
+    for texts in text_runs(column, RUN_BYTES, ROWS):
         words = words_of(texts, SPACED)
         same = (words.hashes[1:] == words.hashes[:-1]) & (words.text[1:] == words.text[:-1])
         repeats = np.bincount(words.text[1:][same], minlength=len(texts))
