@@ -1,7 +1,9 @@
 """Find credentials in texts, and remove them.
 
 Any run of 16 or more letters, digits and signs with a digit in it is a
-candidate.  Most are something else: card numbers, identifiers, parts of paths.
+candidate, and so is whatever a text assigns to a word such as ``password``,
+if it has ``SHORTEST`` characters.  Most are something else: card numbers,
+identifiers, parts of paths, plain words.
 A random forest tells them apart by length, how often the kind of character
 changes, how much of the candidate is dictionary words, whether it lies in a
 path, and the words around it.  It learns from labelled findings; where nobody
@@ -25,10 +27,22 @@ from ledgerspan.sources import stored
 SAMPLE = 20_000
 TREES, DEPTH = 20, 6
 MASK = "[REDACTED]"
+#: The fewest characters of a password.
+SHORTEST = 6
 
 _SIGNS = "A-Za-z0-9+/_-"
-_CANDIDATE = rf"(?<![{_SIGNS}])(?=[A-Za-z+/_-]*[0-9])[{_SIGNS}]{{16,}}"
-_CREDENTIAL_WORDS = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|auth|bearer|credentials?)[\"']?\s*[=:]?\s*[\"']?$"
+_RUN = rf"(?<![{_SIGNS}])(?=[A-Za-z+/_-]*[0-9])[{_SIGNS}]{{16,}}"
+_WORDS = r"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|auth|bearer|credentials?)"
+_CREDENTIAL_WORDS = rf"{_WORDS}[\"']?\s*[=:]{{0,2}}\s*[\"']?$"
+# The first look behind is cheap and fails nearly everywhere.
+_AFTER_SIGN = r"(?<=[=:\s\"'])(?<=[=:]\s{0,8}[\"']?)"
+_AFTER_WORD = rf"{_WORDS}[\"']?\s{{0,8}}[=:]{{1,2}}\s{{0,8}}"
+# Values in quotes may hold spaces.  Others end at a space, or where the next setting of a list begins.
+_QUOTED = "|".join(rf"(?<={_AFTER_WORD}{q})(?=\S)(?:\\.|[^{q}\\\n]){{{SHORTEST},128}}+(?={q})" for q in "\"'")
+_BARE = rf"(?<={_AFTER_WORD}[\"']?)(?![=:])[^\s\"']{{{SHORTEST},}}?(?=[.,;)\]}}>]*(?:[\s\"']|\z)|[;&,][\w. -]{{1,30}}=)"
+_CANDIDATE = rf"{_AFTER_SIGN}(?:{_QUOTED}|{_BARE})|{_RUN}"
+# Between words, so that each keeps the space after it.
+_BREAK = r"(?<=\s)(?=\S)"
 _FEATURES = [
     "length",
     "transitions",
@@ -64,17 +78,23 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     and after.
     """
     found = docs.select("doc_id", F.col("source").cast("string").alias("source"), F.col("text").cast("string").alias("text"))
-    found = found.where(has_candidate(F.col("text"))).select("doc_id", "source", F.split("text", r"\s+").alias("words"))
-    at = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("words", i).rlike(_CANDIDATE))
-    found = found.withColumn("word", F.explode(at)).select(
+    found = found.where(has_candidate(F.col("text")))
+    # A mark before each candidate tells its word.  Marks of the text itself become another sign first.
+    mark, other = F.lit("\uffff"), F.lit("\ufffe")
+    marked = F.regexp_replace(F.replace("text", mark, other), F.lit(_CANDIDATE), F.lit("\uffff$0"))
+    at = F.transform(F.split(marked, _BREAK), lambda word, i: F.array_repeat(i, F.length(word) - F.length(F.replace(word, mark, F.lit("")))))
+    values = F.regexp_extract_all("text", F.lit(_CANDIDATE), F.lit(0))
+    found = found.select("doc_id", "source", F.split("text", _BREAK).alias("words"), F.inline(F.arrays_zip(F.flatten(at).alias("word"), values.alias("value"))))
+    size = F.regexp_count("value", F.lit(r"\s+")) + 1
+    found = found.select(
         "doc_id",
-        "source",
         "word",
-        F.get("words", F.col("word")).alias("own"),
-        F.concat_ws(" ", F.get("words", F.col("word") - 2), F.get("words", F.col("word") - 1)).alias("earlier"),
-        F.coalesce(F.get("words", F.col("word") + 1), F.lit("")).alias("after"),
+        "value",
+        "source",
+        F.rtrim(F.array_join(F.slice("words", F.col("word") + 1, size), "")).alias("own"),
+        F.concat_ws(" ", *(F.trim(F.get("words", F.col("word") - k)) for k in (2, 1))).alias("earlier"),
+        F.trim(F.coalesce(F.get("words", F.col("word") + size), F.lit(""))).alias("after"),
     )
-    found = found.withColumn("value", F.explode(F.regexp_extract_all("own", F.lit(_CANDIDATE), F.lit(0))))
     own_start = F.expr("substring_index(own, value, 1)")
     return found.select("doc_id", "word", "value", "source", "own", F.concat_ws(" ", "earlier", own_start).alias("before"), "after")
 
@@ -106,11 +126,13 @@ def label_known_formats(candidates: DataFrame) -> DataFrame:
     """``candidates`` with label: 1 for surely a credential, 0 for surely none, else null."""
     value = F.col("value")
     issued = value.rlike("^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-[A-Za-z0-9-]{10,}$|^AIza[A-Za-z0-9_-]{35}$")
-    random = value.rlike("[A-Za-z]") & (F.size(F.array_distinct(F.split(value, ""))) >= 8)
+    # Settings often name where the credential is instead of holding it: ${NAME}, <name>, name(...), an address.
+    reference = value.rlike(r"^\$\{|^\{\{|^<.*>?$|^\$[A-Z_]+$|^[A-Za-z_][\w.]*[(\[]|^[a-z]+://")
+    random = value.rlike("[A-Za-z]") & value.rlike("[0-9]") & (F.size(F.array_distinct(F.split(value, ""))) >= 8)
     named = F.col("before").rlike(_CREDENTIAL_WORDS) & F.col("before").rlike("[=:]\\s*[\"']?$")
     uuid = value.rlike("^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$")
     harmless = value.rlike("^[0-9_/+-]+$") | uuid | F.col("own").rlike("://|@")
-    return candidates.withColumn("label", F.when(issued | (named & random), 1.0).when(harmless, 0.0))
+    return candidates.withColumn("label", F.when(issued | (named & random & ~reference), 1.0).when(F.when(named, reference).otherwise(harmless), 0.0))
 
 
 def scan_secrets(docs: DataFrame, dictionary: DataFrame, findings: DataFrame | None = None) -> DataFrame:
@@ -138,12 +160,21 @@ def scan_secrets(docs: DataFrame, dictionary: DataFrame, findings: DataFrame | N
 
 
 def redact_secrets(docs: DataFrame, dictionary: DataFrame, findings: DataFrame | None = None) -> DataFrame:
-    """``docs`` with each secret in text replaced by ``MASK`` wherever it stands; all rows and columns stay."""
+    """``docs`` with each secret in text replaced by ``MASK`` wherever it stands; all rows and columns stay.
+
+    Secrets of under 16 characters are left alone inside longer words.
+    """
     secrets = scan_secrets(docs, dictionary, findings).where("is_secret")
     found = secrets.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("value").alias("_secrets"))
     # Longer secrets first, as one may hold another.  Texts without candidates are not shuffled.
     found = found.withColumn("_secrets", F.reverse(F.array_sort(F.transform("_secrets", lambda s: F.struct(F.length(s), s.alias("value"))))))
     suspect = docs.where(has_candidate(F.col("text").cast("string"))).join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    masked = F.aggregate("_secrets", F.col("text").cast("string"), lambda text, s: F.replace(text, s["value"], F.lit(MASK)))
+
+    def hidden(text: Column, secret: Column) -> Column:
+        literal = F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q"))
+        alone = F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), literal, F.lit(r"\E(?![\p{L}\p{N}])"))
+        return F.when(F.length(secret) < 16, F.regexp_replace(text, alone, F.lit(MASK))).otherwise(F.replace(text, secret, F.lit(MASK)))
+
+    masked = F.aggregate("_secrets", F.col("text").cast("string"), lambda text, s: hidden(text, s["value"]))
     suspect = suspect.withColumn("text", F.coalesce(masked, F.col("text"))).select(docs.columns)
     return docs.where(~has_candidate(F.col("text").cast("string"))).unionByName(suspect)

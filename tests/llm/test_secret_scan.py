@@ -33,3 +33,25 @@ def test_odd_rows(spark):
     texts = sorted("-" if r.text is None else r.text for r in redact_secrets(docs, words).collect())
     assert texts == sorted(["-", "", f"password={MASK}", "plain words", "plain words"])
     assert scan_secrets(docs.limit(0), words).collect() == []
+
+
+def test_assigned_passwords_of_any_form(spark):
+    # Made up for the test.
+    passwords = {
+        200: ('password = "hunter2secret!"', "hunter2secret!"),
+        201: ("password=Tr0ub4dor3horse", "Tr0ub4dor3horse"),
+        202: ("secret: correcthorsebatterystaple", "correcthorsebatterystaple"),
+        203: ("first {'pwd': 'four words\\' with  spaces'}, then", "four words\\' with  spaces"),
+        204: ("?token=ab12cd34&page=2", "ab12cd34"),
+        205: ("Password:  p@ss;w0rd, and so on", "p@ss;w0rd"),
+    }
+    rows = [r[:3] for r in _rows()] + [(i, text, "src") for i, (text, _) in passwords.items()]
+    rows.append((206, "pass=abc\\Ed1 but not xabc\\Ed1x \uffff", "src"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    words = spark.createDataFrame([("order",), ("token",)], "word string")
+    found = {r.doc_id: r for r in scan_secrets(docs, words).where("doc_id >= 200").collect()}
+    assert {i: r.value for i, r in found.items() if r.is_secret} == {i: s for i, (_, s) in passwords.items()} | {206: "abc\\Ed1"}
+    assert [found[i].word for i in range(200, 206)] == [2, 0, 1, 2, 0, 1]
+    masked = {r.doc_id: r.text for r in redact_secrets(docs, words).collect()}
+    assert all(masked[i] == text.replace(secret, MASK) for i, (text, secret) in passwords.items())
+    assert masked[206] == f"pass={MASK} but not xabc\\Ed1x \uffff"
