@@ -2,7 +2,8 @@
 
 Any run of 16 or more letters, digits and signs with a digit in it is a
 candidate, and so is whatever a text assigns to a word such as ``password``,
-if it has ``SHORTEST`` characters.  Most are something else: card numbers,
+if it has ``SHORTEST`` characters, and the password in an address like
+``scheme://user:password@host``.  Most are something else: card numbers,
 identifiers, parts of paths, plain words.
 A random forest tells them apart by length, how often the kind of character
 changes, how much of the candidate is dictionary words, whether it lies in a
@@ -40,7 +41,8 @@ _AFTER_WORD = rf"{_WORDS}[\"']?\s{{0,8}}[=:]{{1,2}}\s{{0,8}}"
 # Values in quotes may hold spaces.  Others end at a space, or where the next setting of a list begins.
 _QUOTED = "|".join(rf"(?<={_AFTER_WORD}{q})(?=\S)(?:\\.|[^{q}\\\n]){{{SHORTEST},128}}+(?={q})" for q in "\"'")
 _BARE = rf"(?<={_AFTER_WORD}[\"']?)(?![=:])[^\s\"']{{{SHORTEST},}}?(?=[.,;)\]}}>]*(?:[\s\"']|\z)|[;&,][\w. -]{{1,30}}=)"
-_CANDIDATE = rf"{_AFTER_SIGN}(?:{_QUOTED}|{_BARE})|{_RUN}"
+_LOGIN = rf"(?<=:)(?<=://[^\s/:@]{{0,64}}:)[^\s/\"'<>]{{{SHORTEST},}}(?=@)"
+_CANDIDATE = rf"{_LOGIN}|{_AFTER_SIGN}(?:{_QUOTED}|{_BARE})|{_RUN}"
 # Between words, so that each keeps the space after it.
 _BREAK = r"(?<=\s)(?=\S)"
 _FEATURES = [
@@ -79,24 +81,36 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     """
     found = docs.select("doc_id", F.col("source").cast("string").alias("source"), F.col("text").cast("string").alias("text"))
     found = found.where(has_candidate(F.col("text")))
-    # A mark before each candidate tells its word.  Marks of the text itself become another sign first.
+    # A mark before each candidate tells its word and what precedes it there.  Marks of the text itself become another sign first.
     mark, other = F.lit("\uffff"), F.lit("\ufffe")
     marked = F.regexp_replace(F.replace("text", mark, other), F.lit(_CANDIDATE), F.lit("\uffff$0"))
-    at = F.transform(F.split(marked, _BREAK), lambda word, i: F.array_repeat(i, F.length(word) - F.length(F.replace(word, mark, F.lit("")))))
+
+    def places(word: Column, i: Column) -> Column:
+        parts = F.split(word, "\uffff")
+        start = lambda k: F.array_join(F.slice(parts, 1, k + 1), "")
+        return F.transform(F.slice(parts, 2, F.size(parts)), lambda _, k: F.struct(i.alias("word"), start(k).alias("own_start")))
+
+    at = F.flatten(F.transform(F.split(marked, _BREAK), places))
     values = F.regexp_extract_all("text", F.lit(_CANDIDATE), F.lit(0))
-    found = found.select("doc_id", "source", F.split("text", _BREAK).alias("words"), F.inline(F.arrays_zip(F.flatten(at).alias("word"), values.alias("value"))))
+    found = found.select("doc_id", "source", F.split("text", _BREAK).alias("words"), F.inline(F.arrays_zip(at.alias("at"), values.alias("value"))))
+    found = found.select("doc_id", "source", "words", "value", "at.*")
     size = F.regexp_count("value", F.lit(r"\s+")) + 1
-    found = found.select(
+    bare = lambda word: F.regexp_replace(word, r"\s+$", "")
+    return found.select(
         "doc_id",
         "word",
         "value",
         "source",
-        F.rtrim(F.array_join(F.slice("words", F.col("word") + 1, size), "")).alias("own"),
-        F.concat_ws(" ", *(F.trim(F.get("words", F.col("word") - k)) for k in (2, 1))).alias("earlier"),
-        F.trim(F.coalesce(F.get("words", F.col("word") + size), F.lit(""))).alias("after"),
+        bare(F.array_join(F.slice("words", F.col("word") + 1, size), "")).alias("own"),
+        F.concat_ws(" ", *(bare(F.get("words", F.col("word") - k)) for k in (2, 1)), "own_start").alias("before"),
+        bare(F.coalesce(F.get("words", F.col("word") + size), F.lit(""))).alias("after"),
     )
-    own_start = F.expr("substring_index(own, value, 1)")
-    return found.select("doc_id", "word", "value", "source", "own", F.concat_ws(" ", "earlier", own_start).alias("before"), "after")
+
+
+def _named() -> Column:
+    """Whether a credential word, or its place in an address, says that the value is a credential."""
+    login = F.col("before").rlike(r"://[^\s/:@]*:$") & F.contains("own", F.concat(F.lit(":"), "value", F.lit("@")))
+    return F.col("before").rlike(_CREDENTIAL_WORDS) | login
 
 
 def _described(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -116,7 +130,7 @@ def _described(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
         F.col("own").rlike(r"://|^\.{0,2}/|/.*/|\.[a-z]{2,4}$").cast("double").alias("in_path"),
         F.coalesce(F.col("source").rlike("(?i)test|example|sample|fixture|mock"), F.lit(False)).cast("double").alias("sample_path"),
         F.col("before").rlike("[=:]\\s*[\"']?$").cast("double").alias("assigned"),
-        F.col("before").rlike(_CREDENTIAL_WORDS).cast("double").alias("named"),
+        _named().cast("double").alias("named"),
         F.length(F.regexp_extract("before", r"(\S*)\s*$", 1)).cast("double").alias("before_length"),
         F.length("after").cast("double").alias("after_length"),
     )
@@ -129,7 +143,7 @@ def label_known_formats(candidates: DataFrame) -> DataFrame:
     # Settings often name where the credential is instead of holding it: ${NAME}, <name>, name(...), an address.
     reference = value.rlike(r"^\$\{|^\{\{|^<.*>?$|^\$[A-Z_]+$|^[A-Za-z_][\w.]*[(\[]|^[a-z]+://")
     random = value.rlike("[A-Za-z]") & value.rlike("[0-9]") & (F.size(F.array_distinct(F.split(value, ""))) >= 8)
-    named = F.col("before").rlike(_CREDENTIAL_WORDS) & F.col("before").rlike("[=:]\\s*[\"']?$")
+    named = _named() & F.col("before").rlike("[=:]\\s*[\"']?$")
     uuid = value.rlike("^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$")
     harmless = value.rlike("^[0-9_/+-]+$") | uuid | F.col("own").rlike("://|@")
     return candidates.withColumn("label", F.when(issued | (named & random & ~reference), 1.0).when(F.when(named, reference).otherwise(harmless), 0.0))

@@ -2,7 +2,7 @@
 
 import hashlib
 
-from ledgerspan.llm.secret_scan import MASK, redact_secrets, scan_secrets
+from ledgerspan.llm.secret_scan import MASK, find_candidates, label_known_formats, redact_secrets, scan_secrets
 
 
 def _rows():
@@ -55,3 +55,20 @@ def test_assigned_passwords_of_any_form(spark):
     masked = {r.doc_id: r.text for r in redact_secrets(docs, words).collect()}
     assert all(masked[i] == text.replace(secret, MASK) for i, (text, secret) in passwords.items())
     assert masked[206] == f"pass={MASK} but not xabc\\Ed1x \uffff"
+
+
+def test_passwords_in_addresses(spark):
+    # Made up for the test.
+    addresses = [
+        (300, "see postgres://svc:9f8e7d6c5b4a39281706@db.example.com/main", "9f8e7d6c5b4a39281706", 1.0),
+        (301, "redis://:pa55w@rd-x1y2@cache:6379", "pa55w@rd-x1y2", 1.0),
+        (302, "amqp://visitor:visitor@queue", "visitor", None),
+        (303, "http://example.com:8080/9f8e7d6c5b4a39281706", "/9f8e7d6c5b4a39281706", 0.0),
+    ]
+    docs = spark.createDataFrame([r[:3] for r in _rows()] + [(i, text, "src") for i, text, _, _ in addresses], "doc_id long, text string, source string")
+    labelled = label_known_formats(find_candidates(docs.where("doc_id >= 300"))).collect()
+    assert {(r.doc_id, r.value.lstrip("8080"), r.label) for r in labelled} == {(i, value, label) for i, _, value, label in addresses}
+    words = spark.createDataFrame([("order",), ("token",)], "word string")
+    masked = {r.doc_id: r.text for r in redact_secrets(docs, words).collect()}
+    assert [masked[i] for i in range(300, 302)] == [text.replace(value, MASK) for _, text, value, _ in addresses[:2]]
+    assert masked[303] == addresses[3][1]
