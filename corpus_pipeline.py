@@ -24,6 +24,9 @@ from ledgerspan.llm.sentencepiece_codec import encode_and_decode
 from ledgerspan.llm.shingle_join import near_duplicates
 from ledgerspan.sources import stored
 
+#: Benchmark items of fewer words also occur in texts that repeat no benchmark.
+SHORTEST_ITEM = 5
+
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` but for those in ``ids``; stored first, so that Spark knows how few they are."""
@@ -41,6 +44,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    n_words = F.regexp_count(F.lower("text"), F.lit(r"[a-z0-9\x{80}-\x{10FFFF}]+"))
+    benchmark = benchmark.where(n_words >= SHORTEST_ITEM)
     return _without(docs, find_contamination(docs, benchmark).where("n_hit > 0"))
 
 
