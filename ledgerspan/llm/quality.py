@@ -17,13 +17,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspan.llm.char_features import ROWS, RUN_BYTES, CharGrams, weighted
 from ledgerspan.llm.text_arrays import SPACED, text_runs, words_of
 
 SAMPLE, DIRECTIONS, NEIGHBOURS = 4000, 48, 15
+#: A sample holds so many rows of each label, if there are as many and all labels fit.
+LEAST = 100
 GRAMS = CharGrams(sizes=(1, 2, 3), slots=1 << 12, cased=True)
 
 
@@ -49,9 +51,14 @@ def sampled_counts(docs: DataFrame, labelled: DataFrame, runs: Runs, size: int)
     """(counts by ``runs``, labels) of at most ``size`` rows of ``labelled`` (doc_id, label) that are in ``docs``.
 
     The rows are those whose ids hash lowest, so the same tables give the same
-    sample.
+    sample; ``LEAST`` of each label come first, so that rare labels are learned.
     """
-    chosen = labelled.where("label is not null").dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    labelled = labelled.where("label is not null").dropDuplicates(["doc_id"]).select("doc_id", "label")
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    first = labelled.withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy(*order))).where(F.col("place") <= LEAST)
+    others = labelled.orderBy(*order).limit(size).withColumn("place", F.lit(LEAST + 1))
+    chosen = first.unionByName(others).groupBy("doc_id").agg(F.min(F.struct("place", "label")).alias("row"))
+    chosen = chosen.orderBy("row.place", *order).limit(size).select("doc_id", "row.label")
     # At most ``size`` narrow rows are sent to the scan of the texts.
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
     kind = texts.schema["label"].dataType.simpleString()

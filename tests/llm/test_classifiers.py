@@ -4,8 +4,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from ledgerspan.llm.language import identify_languages
-from ledgerspan.llm.quality import score_quality
+from ledgerspan.llm.language import GRAMS, identify_languages
+from ledgerspan.llm.quality import sampled_counts, score_quality
 
 #: Made up for the test: syllables that each language likes.
 SYLLABLES = {"aa": ["ka", "lo", "mi", "ta"], "bb": ["sch", "ung", "ein", "ber"], "cc": ["ção", "nha", "eu", "lo"]}
@@ -43,3 +43,10 @@ def test_languages_of_unseen_texts(spark):
     unseen = [r for r in found if 240 <= r.doc_id < 900 and r.lang]
     assert sum(r.lang_pred == r.lang for r in unseen) >= 0.95 * len(unseen)
     assert {r.lang_pred for r in identify_languages(docs, docs.where(F.lit(False))).collect()} == {"und"}
+
+
+def test_samples_hold_rare_labels(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"))
+    labelled = docs.select("doc_id", F.when(F.col("doc_id") < 5, "rare").otherwise("common").alias("label"))
+    counts, labels = sampled_counts(docs, labelled, GRAMS.runs, 200)
+    assert len(counts) == 200 and sorted(labels).count("rare") == 5
