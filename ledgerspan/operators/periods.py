@@ -20,6 +20,7 @@ def next_end_after_start(
     ends: Sequence[str],
     start_col: str = "valid_from_at",
     end_col: str = "valid_to_at",
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Distinct (key, start) with the earliest end event strictly later.
 
@@ -34,16 +35,18 @@ def next_end_after_start(
     after each start.  Two starts may share one end, which a ``lead`` would
     get wrong.  The window's partitioning by key is reused by the final
     ``distinct``, so the whole operator costs one shuffle of the events.
+
+    ``within`` names columns that tell several timelines of one key apart.
     """
     events = timeline.where(F.col(key).isNotNull())
     kind = F.when(F.col(status).isin(list(starts)), F.lit(0)).when(F.col(status).isin(list(ends)), F.lit(1))
     events = (
-        events.select(F.col(key), F.col(ts).alias("__t"), kind.alias("__kind"))
+        events.select(F.col(key), *within, F.col(ts).alias("__t"), kind.alias("__kind"))
         .where(F.col("__kind").isNotNull())
         .where((F.col("__kind") == 0) | F.col("__t").isNotNull())
     )
     newest_first = (
-        Window.partitionBy(key)
+        Window.partitionBy(key, *within)
         .orderBy(F.col("__t").desc_nulls_last(), F.col("__kind").asc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -51,7 +54,7 @@ def next_end_after_start(
     return (
         events.withColumn("__end", F.when(F.col("__t").isNotNull(), next_end))
         .where(F.col("__kind") == 0)
-        .select(F.col(key), F.col("__t").alias(start_col), F.col("__end").alias(end_col))
+        .select(F.col(key), *within, F.col("__t").alias(start_col), F.col("__end").alias(end_col))
         .distinct()
     )
 
@@ -68,6 +71,7 @@ def scd2_periods(
     attributes: Sequence[str],
     sk: str,
     current: str = "is_current",
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Type 2 periods: one row per open period, with attributes and a key.
 
@@ -76,14 +80,16 @@ def scd2_periods(
     such events gets every period n times, and a key with none has no period.
     Adds the surrogate key ``sk`` (``period_key``), UTC dates of both bounds
     and ``current`` (no end).  The attribute join is a plain equi-join on the
-    key; the period side arrives partitioned by the key already.
+    key; the period side arrives partitioned by the key already.  ``within``
+    names columns that tell several timelines of one key apart; they are kept.
     """
-    periods = next_end_after_start(timeline, key=key, ts=ts, status=status, starts=starts, ends=ends)
+    periods = next_end_after_start(timeline, key=key, ts=ts, status=status, starts=starts, ends=ends, within=within)
     attrs = timeline.where((F.col(status) == attribute_status) & F.col(key).isNotNull()).select(
-        key, *attributes
+        key, *within, *attributes
     )
-    joined = periods.join(attrs, key, "inner")
+    joined = periods.join(attrs, [key, *within], "inner")
     return joined.select(
+        *within,
         period_key(F.col(key), F.col("valid_from_at")).alias(sk),
         F.col(key),
         *[F.col(a) for a in attributes],

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,69 +22,35 @@ FACT_REPAIR_DAYS = 14
 
 @dataclass
 class BuildResult:
-    """Tables written by a build, read back, and the status of every step."""
+    """Tables written by a build, read back, and the failures per check where the checks ran."""
 
     warehouse: Warehouse
-    tables: dict[str, DataFrame] = field(default_factory=dict)
-    status: dict[str, str] = field(default_factory=dict)
+    tables: dict[str, DataFrame]
     report: DataFrame | None = None
 
 
-def _run_steps(result: BuildResult, steps: list[tuple[str, tuple[str, ...], Callable[[], DataFrame]]]) -> None:
-    """Run each step once its inputs are there, those that are ready side by side.
-
-    A step whose input failed or was skipped is skipped.
-    """
-
-    def run(name: str, needs: tuple[str, ...], step: Callable[[], DataFrame]) -> None:
-        blocked = [n for n in needs if result.status[n] != "ok"]
-        if blocked:
-            result.status[name] = f"skipped: {', '.join(blocked)} not built"
-            return
-        try:
-            result.tables[name] = step()
-            result.status[name] = "ok"
-        except Exception as exc:  # a failed table must not stop unrelated ones
-            result.status[name] = f"failed: {type(exc).__name__}: {exc}"
-
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        while steps:
-            ready = [s for s in steps if all(n in result.status for n in s[1])]
-            list(pool.map(lambda s: run(*s), ready))
-            steps = [s for s in steps if s[0] not in result.status]
-
-
 def calendar(spark: SparkSession) -> DataFrame:
     """The model's calendar, 2017-01-01 up to its end date."""
     return date_dimension(spark, M.CALENDAR_START, M.CALENDAR_END)
 
 
-def build_upstream(
-    spark: SparkSession, raw: dict[str, DataFrame], warehouse: Warehouse, result: BuildResult
-) -> None:
+def build_upstream(spark: SparkSession, raw: dict[str, DataFrame], warehouse: Warehouse) -> dict[str, DataFrame]:
     """Rewrite staged logs, timeline, dimension, calendar and activity in full.
 
     Each table is written and read back before the next one uses it, which
     cuts the lineage at every table: a lost executor recomputes from the last
-    written table, never from the raw logs.
+    written table, never from the raw logs.  An error ends the run, so no table
+    is ever built from one that failed.
     """
-    w = warehouse
-    t = result.tables
-    staged = M.stage_all(raw)
-    steps = [
-        (name, (), (lambda n=name: w.write(n, staged[n]))) for name in staged
-    ] + [
-        ("status_history", ("stage_created", "stage_closed", "stage_reopened"),
-         lambda: w.write("status_history", M.status_history(t["stage_created"], t["stage_closed"],
-                                                            t["stage_reopened"]), register=True)),
-        ("expected_periods", ("status_history",), lambda: expected_view(t["status_history"])),
-        ("dim_account", ("status_history",),
-         lambda: w.write("dim_account", M.dim_account(t["status_history"]), register=True)),
-        ("dim_date", (), lambda: w.write("dim_date", calendar(spark))),
-        ("user_activity_daily", ("stage_transactions", "dim_account"),
-         lambda: w.write("user_activity_daily", M.user_activity_daily(t["stage_transactions"], t["dim_account"]))),
-    ]
-    _run_steps(result, steps)
+    t = {name: warehouse.write(name, staged) for name, staged in M.stage_all(raw).items()}
+    history = M.status_history(t["stage_created"], t["stage_closed"], t["stage_reopened"])
+    t["status_history"] = warehouse.write("status_history", history, register=True)
+    t["expected_periods"] = expected_view(t["status_history"])
+    t["dim_account"] = warehouse.write("dim_account", M.dim_account(t["status_history"]), register=True)
+    t["dim_date"] = warehouse.write("dim_date", calendar(spark))
+    activity = M.user_activity_daily(t["stage_transactions"], t["dim_account"])
+    t["user_activity_daily"] = warehouse.write("user_activity_daily", activity)
+    return t
 
 
 def expected_view(history: DataFrame) -> DataFrame:
@@ -96,21 +60,11 @@ def expected_view(history: DataFrame) -> DataFrame:
     return view
 
 
-def run_checks(raw: dict[str, DataFrame], result: BuildResult, as_of: dt.date) -> None:
-    """Run the declared checks over the written tables, if they all exist, and add them to the history."""
-    needed = [
-        "stage_created", "stage_closed", "stage_reopened", "stage_transactions", "status_history",
-        "expected_periods", "dim_account", "dim_date", "user_activity_daily", "open_users_daily",
-        "user_metrics_daily",
-    ]
-    missing = [n for n in needed if result.status.get(n) != "ok"]
-    if missing:
-        result.status["checks"] = f"skipped: {', '.join(missing)} not built"
-        return
-    report = check_report(declared_checks(raw, result.tables)).withColumn("run_date", F.lit(as_of))
-    history = result.warehouse.add_run("check_history", report)
-    result.report = history.where(F.col("run_date") == F.lit(as_of)).drop("run_date")
-    result.status["checks"] = "ok"
+def run_checks(raw: dict[str, DataFrame], warehouse: Warehouse, tables: dict[str, DataFrame], as_of: dt.date) -> DataFrame:
+    """Run the declared checks over the written tables, add them to the history and return this run's."""
+    report = check_report(declared_checks(raw, tables)).withColumn("run_date", F.lit(as_of))
+    history = warehouse.add_run("check_history", report)
+    return history.where(F.col("run_date") == F.lit(as_of)).drop("run_date")
 
 
 def full_build(
@@ -126,28 +80,16 @@ def full_build(
 
     Reads the four logs with their declared columns (only rows loaded before
     ``loaded_before``, if given), writes each table under ``root`` and runs the
-    38 declared checks over what was written.  Tables built from a failed one
-    are skipped.
+    38 declared checks over what was written.  An error ends the build.
     """
     prepare_session(spark)
     raw = read_sources(spark, source_dir, loaded_before=loaded_before)
     warehouse = Warehouse(spark, root)
-    result = BuildResult(warehouse)
-    build_upstream(spark, raw, warehouse, result)
-    t = result.tables
-    _run_steps(
-        result,
-        [
-            ("open_users_daily", ("dim_account",),
-             lambda: warehouse.write("open_users_daily", X.open_users_daily(t["dim_account"], as_of))),
-            ("user_metrics_daily", ("user_activity_daily", "dim_account", "dim_date"),
-             lambda: warehouse.write("user_metrics_daily", X.user_metrics_daily(
-                 t["user_activity_daily"], t["dim_account"], t["dim_date"], as_of))),
-        ],
-    )
-    if checks:
-        run_checks(raw, result, as_of)
-    return result
+    t = build_upstream(spark, raw, warehouse)
+    t["open_users_daily"] = warehouse.write("open_users_daily", X.open_users_daily(t["dim_account"], as_of))
+    fact = X.user_metrics_daily(t["user_activity_daily"], t["dim_account"], t["dim_date"], as_of)
+    t["user_metrics_daily"] = warehouse.write("user_metrics_daily", fact)
+    return BuildResult(warehouse, t, run_checks(raw, warehouse, t, as_of) if checks else None)
 
 
 def refresh_open_users(
@@ -218,19 +160,9 @@ def daily_refresh(
     prepare_session(spark)
     raw = read_sources(spark, source_dir, loaded_before=loaded_before)
     warehouse = Warehouse(spark, root)
-    result = BuildResult(warehouse)
-    build_upstream(spark, raw, warehouse, result)
-    t = result.tables
-    _run_steps(
-        result,
-        [
-            ("open_users_daily", ("dim_account",),
-             lambda: refresh_open_users(warehouse, t["dim_account"], as_of)),
-            ("user_metrics_daily", ("user_activity_daily", "open_users_daily", "dim_date"),
-             lambda: refresh_user_metrics(warehouse, t["user_activity_daily"], t["open_users_daily"],
-                                          t["dim_date"], as_of)),
-        ],
+    t = build_upstream(spark, raw, warehouse)
+    t["open_users_daily"] = refresh_open_users(warehouse, t["dim_account"], as_of)
+    t["user_metrics_daily"] = refresh_user_metrics(
+        warehouse, t["user_activity_daily"], t["open_users_daily"], t["dim_date"], as_of
     )
-    if checks:
-        run_checks(raw, result, as_of)
-    return result
+    return BuildResult(warehouse, t, run_checks(raw, warehouse, t, as_of) if checks else None)

@@ -89,6 +89,45 @@ STATUS_HISTORY_COMMENTS = {
 }
 
 
+CALENDAR_COMMENTS = {
+    "date_day": "The day.",
+    "prior_date_day": "The day before.",
+    "next_date_day": "The day after.",
+    "prior_year_date_day": "The same date a year earlier.",
+    "prior_year_over_year_date_day": "The same weekday 52 weeks earlier.",
+    "day_of_week": "Day of the week, 1 for Sunday.",
+    "day_of_week_iso": "Day of the week, 1 for Monday.",
+    "day_of_week_name": "Name of the weekday.",
+    "day_of_week_name_short": "Name of the weekday in three letters.",
+    "day_of_month": "Day of the month.",
+    "day_of_year": "Day of the year.",
+    "week_start_date": "Sunday that starts the week.",
+    "week_end_date": "Saturday that ends the week.",
+    "prior_year_week_start_date": "Sunday that starts the week 52 weeks earlier.",
+    "prior_year_week_end_date": "Saturday that ends the week 52 weeks earlier.",
+    "week_of_year": "Week of the year; weeks start on Sunday, days before the first one are week 0.",
+    "iso_week_start_date": "Monday that starts the ISO week.",
+    "iso_week_end_date": "Sunday that ends the ISO week.",
+    "prior_year_iso_week_start_date": "Monday that starts the ISO week 52 weeks earlier.",
+    "prior_year_iso_week_end_date": "Sunday that ends the ISO week 52 weeks earlier.",
+    "iso_week_of_year": "ISO week of the year.",
+    "prior_year_week_of_year": "Week of the year 52 weeks earlier.",
+    "prior_year_iso_week_of_year": "ISO week of the year 52 weeks earlier.",
+    "month_of_year": "Month of the year.",
+    "month_name": "Name of the month.",
+    "month_name_short": "Name of the month in three letters.",
+    "month_start_date": "First day of the month.",
+    "month_end_date": "Last day of the month.",
+    "prior_year_month_start_date": "First day of the same month a year earlier.",
+    "prior_year_month_end_date": "Last day of the same month a year earlier.",
+    "quarter_of_year": "Quarter of the year.",
+    "quarter_start_date": "First day of the quarter.",
+    "quarter_end_date": "Last day of the quarter.",
+    "year_number": "The year.",
+    "year_start_date": "First day of the year.",
+    "year_end_date": "Last day of the year.",
+}
+
 # Descriptions of the other stored tables: the table's own, then its columns'.
 DESCRIPTIONS = {
     "stage_created": (
@@ -120,7 +159,7 @@ DESCRIPTIONS = {
         "Opening events, one per period the account dimension should hold.",
         {"account_id_hashed": "Account that was opened.", "valid_from_at": "Instant of the creation or reopening."},
     ),
-    "dim_date": ("Calendar of the model, one row per day.", {"date_day": "The day."}),
+    "dim_date": ("Calendar of the model, one row per day.", CALENDAR_COMMENTS),
     "user_activity_daily": (
         "Users with a positive transaction count on a day their account was open.",
         {"date": "UTC day of the activity.", "user_id_hashed": "Active user."},
@@ -149,6 +188,26 @@ DESCRIPTIONS = {
             "failures": "Rows that failed.",
         },
     ),
+    "dim_account_snapshots": (
+        "Versions of the account dimension: its rows with the days on which the loads showed them.",
+        {
+            **DIM_ACCOUNT_COMMENTS,
+            "known_from": "First day of an unbroken run of days whose loads gave this row.",
+            "known_to": "Last day of the run; NULL while the row still holds.",
+        },
+    ),
+    "dim_account_repaired": (
+        "Account dimension in which the periods of an account never overlap.",
+        {
+            **DIM_ACCOUNT_COMMENTS,
+            "valid_from_at": "Instant of the first creation, or of the first reopening since the last end.",
+            "valid_to_at": "Instant of the first close strictly after the start; NULL while open.",
+        },
+    ),
+    "lifecycle_quarantine": (
+        "Lifecycle events that start or end no period of the repaired account dimension.",
+        STATUS_HISTORY_COMMENTS,
+    ),
     "transactions_quarantine": (
         "Staged counts that daily activity leaves out.",
         {
@@ -213,19 +272,24 @@ def stage_transactions(transactions: DataFrame) -> DataFrame:
 # -- timeline and dimension -------------------------------------------------
 
 
-def status_history(created: DataFrame, closed: DataFrame, reopened: DataFrame) -> DataFrame:
+def status_history(created: DataFrame, closed: DataFrame, reopened: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Stack the three staged logs into one timeline of account events.
 
+    ``within`` names columns of all three logs that tell several timelines of
+    one account apart; they are kept.
+
     Creations carry their owner and type, with NULL shown as
     ``not_informed``; closes and reopenings carry ``not_applied`` in both.
     """
+    kept = {name: F.col(name) for name in within}
     return event_timeline(
         [
             EventLog(
                 created,
                 "created_ts",
                 "created",
-                {
+                kept
+                | {
                     "user_id_hashed": F.coalesce(F.col("user_id_hashed"), F.lit(NOT_INFORMED)),
                     "account_type": F.coalesce(F.col("account_type"), F.lit(NOT_INFORMED)),
                 },
@@ -234,23 +298,23 @@ def status_history(created: DataFrame, closed: DataFrame, reopened: DataFrame) -
                 closed,
                 "closed_ts",
                 "closed",
-                {"user_id_hashed": F.lit(NOT_APPLIED), "account_type": F.lit(NOT_APPLIED)},
+                kept | {"user_id_hashed": F.lit(NOT_APPLIED), "account_type": F.lit(NOT_APPLIED)},
             ),
             EventLog(
                 reopened,
                 "reopened_ts",
                 "reopened",
-                {"user_id_hashed": F.lit(NOT_APPLIED), "account_type": F.lit(NOT_APPLIED)},
+                kept | {"user_id_hashed": F.lit(NOT_APPLIED), "account_type": F.lit(NOT_APPLIED)},
             ),
         ],
         key="account_id_hashed",
         ts="event_ts",
         status="account_status",
-        attributes=["user_id_hashed", "account_type"],
+        attributes=["user_id_hashed", "account_type", *within],
     )
 
 
-def dim_account(history: DataFrame) -> DataFrame:
+def dim_account(history: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Type 2 dimension of the periods each account was open.
 
     A creation or reopening starts a period that ends at the first close
@@ -268,7 +332,8 @@ def dim_account(history: DataFrame) -> DataFrame:
         attribute_status="created",
         attributes=["user_id_hashed", "account_type"],
         sk="account_sk",
-    ).select(*DIM_ACCOUNT_COLUMNS)
+        within=within,
+    ).select(*within, *DIM_ACCOUNT_COLUMNS)
 
 
 def expected_periods(history: DataFrame) -> DataFrame:

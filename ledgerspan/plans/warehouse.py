@@ -20,7 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerspan.plans import model as M
-from ledgerspan.sources import TABLE_COMMENT, drop_pending, overwrite_partitions, read_table, replace_partitions, upsert, write_table
+from ledgerspan.sources import (
+    described_schema,
+    drop_pending,
+    overwrite_partitions,
+    read_table,
+    replace_partitions,
+    stored_descriptions,
+    upsert,
+    write_table,
+)
 
 
 def _schema(ddl: str) -> T.StructType:
@@ -39,7 +48,8 @@ class TableSpec:
 
     @property
     def schema(self) -> T.StructType:
-        return _schema(self.ddl)
+        """The columns as stored, with their descriptions, which every write keeps."""
+        return described_schema(_schema(self.ddl), self.comments, self.description, self.partition_by)
 
     @property
     def columns(self) -> list[str]:
@@ -51,6 +61,14 @@ FACT_DDL = (
     "users_with_open_account bigint, seven_day_active_rate double, date_month date"
 )
 
+DIM_ACCOUNT_DDL = (
+    "account_sk string, account_id_hashed string, user_id_hashed string, account_type string, is_current boolean, "
+    "valid_from_date date, valid_to_date date, valid_from_at timestamp, valid_to_at timestamp"
+)
+TIMELINE_DDL = (
+    "account_id_hashed string, event_ts timestamp, account_status string, user_id_hashed string, account_type string"
+)
+
 TABLES = {
     spec.name: spec
     for spec in [
@@ -60,12 +78,9 @@ TABLES = {
         TableSpec("stage_reopened", "account_id_hashed string, reopened_ts timestamp"),
         TableSpec("stage_transactions", "date date, account_id_hashed string, transactions_num bigint",
                   partition_by=("date",), cluster_by=("account_id_hashed",)),
-        TableSpec("status_history", "account_id_hashed string, event_ts timestamp, account_status string, "
-                                    "user_id_hashed string, account_type string",
+        TableSpec("status_history", TIMELINE_DDL,
                   description=M.STATUS_HISTORY_DESCRIPTION, comments=M.STATUS_HISTORY_COMMENTS),
-        TableSpec("dim_account", "account_sk string, account_id_hashed string, user_id_hashed string, "
-                                 "account_type string, is_current boolean, valid_from_date date, "
-                                 "valid_to_date date, valid_from_at timestamp, valid_to_at timestamp",
+        TableSpec("dim_account", DIM_ACCOUNT_DDL,
                   description=M.DIM_ACCOUNT_DESCRIPTION, comments=M.DIM_ACCOUNT_COMMENTS),
         TableSpec("user_activity_daily", "date date, user_id_hashed string",
                   partition_by=("date",), cluster_by=("user_id_hashed",)),
@@ -73,6 +88,9 @@ TABLES = {
                   partition_by=("date_day",), cluster_by=("user_id_hashed",)),
         TableSpec("user_metrics_daily", FACT_DDL, partition_by=("date_month",), cluster_by=("date_day",),
                   derived={"date_month": "trunc(date_day, 'month')"}),
+        TableSpec("dim_account_snapshots", f"{DIM_ACCOUNT_DDL}, known_from date, known_to date"),
+        TableSpec("dim_account_repaired", DIM_ACCOUNT_DDL),
+        TableSpec("lifecycle_quarantine", TIMELINE_DDL),
         TableSpec("dim_user", "user_id_hashed string, valid_from_date date, valid_to_date date, "
                               "is_current boolean, accounts bigint"),
         TableSpec("check_history", "run_date date, relation string, check_name string, column_name string, "
@@ -112,6 +130,8 @@ class Warehouse:
             return df
         for column, expr in spec.derived.items():
             df = df.withColumn(column, F.expr(expr))
+        for field in spec.schema:
+            df = df.withMetadata(field.name, field.metadata)
         return df.select(*spec.schema.fieldNames())
 
     def write(self, name: str, df: DataFrame, *, register: bool = False) -> DataFrame:
@@ -135,10 +155,9 @@ class Warehouse:
         overwrite_partitions(self._stored(name, df), self.path(name), spec.partition_by[0], spec.cluster_by)
         return self.read(name)
 
-    def stored_columns(self, name: str) -> tuple[str, T.StructType]:
-        """The description of table ``name`` and its columns with theirs, as stored with its files."""
-        schema = self.spark.read.parquet(self.path(name)).schema
-        return next((f.metadata[TABLE_COMMENT] for f in schema if TABLE_COMMENT in f.metadata), ""), schema
+    def stored_descriptions(self, name: str) -> tuple[str, dict[str, str]]:
+        """The description of table ``name`` and those of its columns, as stored with its files."""
+        return stored_descriptions(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
         spec = TABLES[name]

@@ -20,10 +20,14 @@ def prepare_session(spark: SparkSession) -> None:
     expressions and ``show()`` output are not, so the zone is pinned to UTC.
 
     Tables by day have thousands of folders; listing them takes a few dozen
-    tasks instead of thousands.
+    tasks instead of thousands.  Where the tables lie on a local disk, each file
+    would get a checksum file beside it; leaving those out halves the files.
+    Other file systems keep no such files and ignore the setting.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(LISTING_TASKS))
+    root = spark._jvm.org.apache.hadoop.fs.Path(storage_root(spark))
+    root.getFileSystem(spark._jsc.hadoopConfiguration()).setWriteChecksum(False)
 
 
 def storage_root(spark: SparkSession) -> str:

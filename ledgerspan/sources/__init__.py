@@ -9,8 +9,8 @@ from ledgerspan.sources.schemas import (
     SOURCES,
 )
 from ledgerspan.sources.tables import (
-    TABLE_COMMENT,
     describe,
+    described_schema,
     drop_pending,
     exists,
     fold_in,
@@ -20,6 +20,7 @@ from ledgerspan.sources.tables import (
     register_table,
     replace_partitions,
     stored,
+    stored_descriptions,
     upsert,
     write_table,
 )
@@ -30,8 +31,8 @@ __all__ = [
     "ACCOUNT_REOPENED",
     "ACCOUNT_TRANSACTIONS",
     "SOURCES",
-    "TABLE_COMMENT",
     "describe",
+    "described_schema",
     "drop_pending",
     "exists",
     "fold_in",
@@ -45,6 +46,7 @@ __all__ = [
     "select_declared",
     "source_path",
     "stored",
+    "stored_descriptions",
     "upsert",
     "write_table",
 ]

@@ -11,8 +11,8 @@ Tables are Parquet folders.  Three layouts are used:
 Every rewrite of existing partitions first stages the new rows in a folder of
 its own and only then replaces the target's partitions from that copy, so a
 write never reads the files it is replacing.  A copy is marked once the target
-holds it.  A merge stopped part-way leaves a complete copy without that mark,
-and the next merge puts it in place before it reads the target.
+holds it.  A refresh stopped part-way leaves a complete copy without that mark,
+and the next refresh puts it in place before it reads the target.
 """
 
 from __future__ import annotations
@@ -44,27 +44,52 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-#: Field metadata that holds the description of the whole table.
-TABLE_COMMENT = "table_comment"
+#: Field metadata that holds the descriptions of the whole table and of all its columns.
+TABLE_COMMENT, COLUMN_COMMENTS = "table_comment", "column_comments"
 
 
-def describe(df: DataFrame, comments: dict[str, str] | None, description: str | None = None) -> DataFrame:
-    """Attach column descriptions, and that of the table, as field metadata.
+def described_schema(
+    schema: T.StructType, comments: dict[str, str] | None, description: str | None = None, partition_by: Sequence[str] = ()
+) -> T.StructType:
+    """``schema`` with column descriptions, and that of the table, as field metadata.
 
     Spark keeps field metadata in the Parquet footer, so the descriptions
-    travel with the files and come back on read.
+    travel with the files.  Partition columns are folder names and not in any
+    file, so the first other column holds the descriptions of all.
     """
     if not comments:
-        return df
-    unknown = sorted(set(comments) - set(df.columns))
+        return schema
+    unknown = sorted(set(comments) - set(schema.names))
     if unknown:
         raise ValueError(f"descriptions for unknown column(s): {', '.join(unknown)}")
-    for name, text in comments.items():
-        metadata = {**df.schema[name].metadata, "comment": text}
-        df = df.withMetadata(name, metadata | ({TABLE_COMMENT: description} if description else {}))
+    keeper = next((n for n in schema.names if n not in partition_by), None)
+    fields = []
+    for field in schema:
+        metadata = {**field.metadata, "comment": comments[field.name]} if field.name in comments else dict(field.metadata)
+        if field.name == keeper:
+            metadata |= {TABLE_COMMENT: description or "", COLUMN_COMMENTS: comments}
+        fields.append(T.StructField(field.name, field.dataType, field.nullable, metadata))
+    return T.StructType(fields)
+
+
+def describe(
+    df: DataFrame, comments: dict[str, str] | None, description: str | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Attach descriptions to ``df``, as :func:`described_schema` does."""
+    for field in described_schema(df.schema, comments, description, partition_by):
+        if field.metadata:
+            df = df.withMetadata(field.name, field.metadata)
     return df
 
 
+def stored_descriptions(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
+    """The description of the table at ``path`` and those of its columns, as stored with its files."""
+    for field in spark.read.parquet(path).schema:
+        if COLUMN_COMMENTS in field.metadata:
+            return field.metadata[TABLE_COMMENT], field.metadata[COLUMN_COMMENTS]
+    return "", {}
+
+
 def _layout(df: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
     """Group rows of one partition into few, sorted files, written by all tasks.
 
@@ -99,7 +124,7 @@ def write_table(
     table comment and ``comments`` as column comments.
     """
     spark = df.sparkSession
-    df = describe(df, comments, description)
+    df = describe(df, comments, description, partition_by)
     (
         _layout(df, partition_by, cluster_by)
         .write.mode("overwrite")
@@ -207,18 +232,46 @@ def drop_pending(spark: SparkSession, staging: str) -> None:
         _mark_applied(spark, copy)
 
 
-def _new_copy(staging: str) -> str:
-    return f"{staging}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+_SINCE = "-since-"
+
+
+def _new_copy(staging: str, since=None) -> str:
+    """A folder for a staged copy; that of a window replacement also names the window's first partition."""
+    name = f"{staging}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    return name if since is None else f"{name}{_SINCE}{since}"
 
 
 def _apply(
     spark: SparkSession, copy: str, path: str, schema: T.StructType, partition_by: str, cluster_by: Sequence[str]
 ) -> None:
-    """Replace the partitions of ``path`` that the staged ``copy`` holds; repeating it changes nothing."""
-    overwrite_partitions(read_table(spark, copy, schema), path, partition_by, cluster_by)
+    """Bring ``path`` to what the staged ``copy`` says; repeating it changes nothing.
+
+    The partitions that the copy holds are replaced.  If it replaces a window,
+    the window's other partitions are emptied.
+    """
+    rows = read_table(spark, copy, schema)
+    held = None
+    if _SINCE in copy:
+        since = F.lit(copy.rpartition(_SINCE)[2]).cast(schema[partition_by].dataType)
+        target = read_table(spark, path, schema).where(F.col(partition_by) >= since)
+        held = set(_partition_values(rows, partition_by))
+        gone = sorted(set(_partition_values(target, partition_by)) - held)
+        empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != partition_by]))
+        for value in gone:
+            empty.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_by}={value}")
+    if held is None or held:
+        overwrite_partitions(rows, path, partition_by, cluster_by)
     _mark_applied(spark, copy)
 
 
+def _finish_pending(
+    spark: SparkSession, path: str, staging: str, schema: T.StructType, partition_by: str, cluster_by: Sequence[str]
+) -> None:
+    """Put in place what refreshes that were stopped had already computed."""
+    for copy in pending_copies(spark, staging):
+        _apply(spark, copy, path, schema, partition_by, cluster_by)
+
+
 def upsert(
     spark: SparkSession,
     path: str,
@@ -239,8 +292,7 @@ def upsert(
     and rewritten, through a staged copy in the folder ``staging``, which
     belongs to this table alone.  The batch is computed once.
     """
-    for copy in pending_copies(spark, staging):
-        _apply(spark, copy, path, schema, partition_by, cluster_by)
+    _finish_pending(spark, path, staging, schema, partition_by, cluster_by)
     batch = stored(batch.select(*schema.fieldNames()), "merge-batch")
     touched = _partition_values(batch, partition_by)
     if not touched:
@@ -282,8 +334,7 @@ def fold_in(
     batch twice changes nothing.  The table is made by its first batch.  Returns
     the values of ``partition_by`` that were rewritten.
     """
-    for copy in pending_copies(spark, staging):
-        _apply(spark, copy, path, schema, partition_by, cluster_by)
+    _finish_pending(spark, path, staging, schema, partition_by, cluster_by)
     batch = stored(batch.select(*schema.fieldNames()), "landed-batch")
     touched = _partition_values(batch, partition_by)
     if not touched:
@@ -314,17 +365,7 @@ def replace_partitions(
     partition of that window with no batch row is emptied, and earlier
     partitions are left as they are.
     """
-    drop_pending(spark, staging)
-    batch = batch.select(*schema.fieldNames()).where(F.col(partition_by) >= F.lit(since))
-    existing = set(
-        _partition_values(read_table(spark, path, schema).where(F.col(partition_by) >= F.lit(since)), partition_by)
-    )
-    copy = _new_copy(staging)
-    batch.write.parquet(copy)
-    written = set(_partition_values(read_table(spark, copy, schema), partition_by))
-    if written:
-        _apply(spark, copy, path, schema, partition_by, cluster_by)
-    data_schema = T.StructType([f for f in schema.fields if f.name != partition_by])
-    empty = spark.createDataFrame([], data_schema)
-    for value in sorted(existing - written):
-        empty.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_by}={value}")
+    _finish_pending(spark, path, staging, schema, partition_by, cluster_by)
+    copy = _new_copy(staging, since)
+    batch.select(*schema.fieldNames()).where(F.col(partition_by) >= F.lit(since)).write.parquet(copy)
+    _apply(spark, copy, path, schema, partition_by, cluster_by)

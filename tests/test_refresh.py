@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 import worked as W
@@ -35,7 +36,6 @@ def stored(spark):
     source = logs_dir(spark, "refresh_logs")
     root = new_run_dir(spark, "refresh_state")
     result = B.full_build(spark, source, root, W.AS_OF, checks=False)
-    assert set(result.status.values()) == {"ok"}
     return source, root, result
 
 
@@ -127,8 +127,7 @@ def test_replay_of_two_days(spark):
     B.full_build(spark, source, root, W.d("2024-01-09"), loaded_before=W.ts("2024-01-10 12:00:00"), checks=False)
     for day in (10, 11):
         result = B.daily_refresh(spark, source, root, W.d(f"2024-01-{day}"), loaded_before=W.ts(f"2024-01-{day + 1} 00:00:00"))
-        assert set(result.status.values()) == {"ok"}
-    fact = {r.date_day: (r.daily_active_users, r.users_with_open_account) for r in result.tables["user_metrics_daily"].collect()}
+        fact = {r.date_day: (r.daily_active_users, r.users_with_open_account) for r in result.tables["user_metrics_daily"].collect()}
     # The close of the 9th landed after the 10th was stored as an open day, which a merge never deletes.
     expected = {7: (0, 1), 8: (1, 1), 9: (1, 1), 10: (0, 1), 11: (0, 0)}
     assert {n: fact[W.d(f"2024-01-{n:02d}")] for n in expected} == expected
@@ -136,17 +135,15 @@ def test_replay_of_two_days(spark):
     assert sorted(map(tuple, history)) == [(W.d("2024-01-10"), 38), (W.d("2024-01-11"), 38)]
 
 
-def test_tables_after_a_failed_one_are_skipped(spark, monkeypatch):
+def test_an_error_ends_the_build(spark, monkeypatch):
     def fail(*_):
         raise RuntimeError("no timeline")
 
     monkeypatch.setattr(M, "status_history", fail)
-    result = B.full_build(spark, logs_dir(spark, "failing"), new_run_dir(spark, "failing_build"), W.AS_OF)
-    assert result.status["status_history"].startswith("failed")
-    assert {n for n, s in result.status.items() if s == "ok"} == {
-        "stage_created", "stage_closed", "stage_reopened", "stage_transactions", "dim_date"
-    }
-    assert result.status["user_metrics_daily"].startswith("skipped") and result.status["checks"].startswith("skipped")
+    root = new_run_dir(spark, "failing_build")
+    with pytest.raises(RuntimeError, match="no timeline"):
+        B.full_build(spark, logs_dir(spark, "failing"), root, W.AS_OF)
+    assert {p.name for p in Path(root).iterdir()} == {"stage_created", "stage_closed", "stage_reopened", "stage_transactions"}
 
 
 def test_fact_drift_lists_differing_days(spark):

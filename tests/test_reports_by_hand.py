@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 import worked as W
+from pyspark.sql import functions as F
 
+from ledgerspan.operators import checks as C
 from ledgerspan.operators import date_dimension
 from ledgerspan.plans import analytics as A
 from ledgerspan.plans import metrics as X
@@ -113,3 +115,27 @@ def test_last_instant_keeps_its_day(spark):
     assert [str(v) for v in last.select(utc_date("t").cast("string"), utc_date("u").cast("string")).first()] == [
         "9999-12-31", "1969-12-31"
     ]
+
+
+def test_repeated_keys_and_values(spark):
+    made_up = spark.createDataFrame(
+        [("A", 1), ("A", 1), ("A", 2), (None, 3), (None, 3), (None, 3), ("B", None)], "name string, number int"
+    )
+    assert rows(C.unique_combination(made_up, ["name", "number"])) == {("A", 1, 2), (None, 3, 3)}
+    frequent = C.value_frequencies(made_up, "name").collect()
+    assert [r.row_count for r in frequent] == [3, 3, 1] and {r.name: r.row_count for r in frequent} == {"A": 3, None: 3, "B": 1}
+
+
+def test_drilldown_lists_one_account_in_time_order(spark, model):
+    _, staged, _, _ = model
+    history = M.status_history(staged["stage_created"], staged["stage_closed"], staged["stage_reopened"])
+    found = [(r.event_ts, r.account_status) for r in A.account_drilldown(history, "A3").select(
+        F.date_format("event_ts", "dd HH").alias("event_ts"), "account_status").collect()]
+    assert found == [("02 08", "created"), ("04 18", "closed"), ("04 19", "closed"), ("09 08", "reopened")]
+
+
+def test_year_over_year_pairs_equal_weekdays(spark):
+    columns = "date_day date, daily_active_users long, users_with_open_account long"
+    fact = spark.createDataFrame([(W.d("2023-01-04"), 5, 9), (W.d("2024-01-03"), 7, 11)], columns)
+    found = A.metrics_year_over_year(fact, date_dimension(spark, W.d("2023-01-01"), W.d("2024-02-01")))
+    assert rows(found) == {(W.d("2023-01-04"), 5, None, 9, None), (W.d("2024-01-03"), 7, 5, 11, 9)}

@@ -12,6 +12,7 @@ import worked as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerspan.operators import date_dimension
 from ledgerspan.plans import model as M
 from ledgerspan.plans.warehouse import TABLES, Warehouse
 from ledgerspan.session import new_run_dir
@@ -111,6 +112,38 @@ def test_replace_empties_window_days(spark):
     ).count() == 0
 
 
+@pytest.mark.parametrize("stopped_at", ["before", "after"])
+def test_stopped_window_refresh_loses_nothing(spark, monkeypatch, stopped_at):
+    """A refresh of days 2 and 3 stops half-way; the next one, from day 3 on, also finishes day 2."""
+    w = Warehouse(spark, new_run_dir(spark, "stopped_window"))
+    schema = TABLES["open_users_daily"].schema
+    w.write("open_users_daily", spark.createDataFrame([(DAY1, "U1"), (DAY2, "U1"), (DAY3, "U1")], schema))
+    write = tables.overwrite_partitions
+
+    def stop(df, path, partition_by, cluster_by):
+        if stopped_at == "after":
+            write(df, path, partition_by, cluster_by)
+        shutil.rmtree(f"{path}/date_day={DAY2}")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "overwrite_partitions", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            w.replace_since("open_users_daily", spark.createDataFrame([(DAY2, "U2"), (DAY3, "U2")], schema), DAY2)
+    out = w.replace_since("open_users_daily", spark.createDataFrame([(DAY3, "U3")], schema), DAY3)
+    assert sorted(map(tuple, out.collect())) == [(DAY1, "U1"), (DAY2, "U2"), (DAY3, "U3")]
+
+
+def test_descriptions_cover_partition_columns_and_survive_merges(spark):
+    w = Warehouse(spark, new_run_dir(spark, "descriptions"))
+    w.write("stage_transactions", _counts(spark, [(DAY1, "A", 5)]))
+    w.upsert("stage_transactions", _counts(spark, [(DAY1, "A", 6)]), ["date", "account_id_hashed"])
+    assert w.stored_descriptions("stage_transactions") == M.DESCRIPTIONS["stage_transactions"]
+    w.write("dim_date", date_dimension(spark, DAY1, DAY3))
+    text, comments = w.stored_descriptions("dim_date")
+    assert text and set(comments) == set(w.spark.read.parquet(w.path("dim_date")).columns) and all(comments.values())
+
+
 def test_registering_leaves_other_tables_alone(spark):
     spark.sql("CREATE DATABASE IF NOT EXISTS team")
     spark.sql("DROP TABLE IF EXISTS team.dim_account")
