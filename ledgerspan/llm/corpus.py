@@ -12,10 +12,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerspan.llm.collocations import find_collocations
 from ledgerspan.llm.decontamination import find_contamination
 from ledgerspan.llm.embedding_codes import near_duplicate_vectors
 from ledgerspan.llm.hash_ring import assign_shards
 from ledgerspan.llm.language import identify_languages
+from ledgerspan.llm.merkle import folded, leaf_digest, merkle_manifest, path_digest
 from ledgerspan.llm.quality import score_quality
 from ledgerspan.llm.secret_scan import scan_secrets, vocabulary_words
 from ledgerspan.llm.sentencepiece_codec import encode_and_decode
@@ -25,6 +27,8 @@ from ledgerspan.llm.warc import read_archives, write_archives
 from ledgerspan.session import new_run_dir
 
 SHARDS = 16
+#: Phrases reported per language.
+PHRASES = 2000
 #: Documents that score lower count as bad.
 GOOD_SCORE = 0.3
 
@@ -127,3 +131,29 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     words = vocabulary_words(spark, vocabulary_file("word_bpe_49k.json"))
     found = scan_secrets(_table(spark, folder, "documents"), words)
     return found.select("doc_id", "word", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"), "score", "is_secret")
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests that prove each document's place in the corpus, tried on texts whose line breaks were lost.
+
+    Half of the documents, by a hash of their ids, are checked without the line
+    breaks of their texts; the root shows which of them had any.
+    """
+    head = ("doc_id", "source", "lang", "n_chars")
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    rows = _table(spark, folder, "documents").select(
+        "doc_id",
+        "source",
+        leaf_digest(*map(F.col, head), F.col("text")).alias("leaf"),
+        leaf_digest(*map(F.col, head), altered).alias("found_leaf"),
+    )
+    manifest = merkle_manifest(rows, "leaf", "source", "doc_id")
+    manifest = manifest.withColumn("folded_root", folded(F.col("found_leaf"), F.col("path")))
+    return manifest.select(
+        "doc_id", "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return find_collocations(_table(spark, folder, "documents"), PHRASES)

@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -43,9 +43,17 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base and of its inverse, modulo 2**64."""
+    """At least ``size`` powers of an odd base and of its inverse, modulo 2**64; only the usual number is kept."""
+    return _usual_powers() if size <= SLICE_BYTES else _computed_powers(size)
+
+
+@lru_cache(maxsize=1)
+def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _computed_powers(SLICE_BYTES)
+
+
+def _computed_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     base = 0x5851F42D4C957F2D
     steps = np.full(size, base, dtype=np.uint64), np.full(size, pow(base, -1, 1 << 64), dtype=np.uint64)
     for column in steps:
@@ -76,11 +84,16 @@ class Texts:
 
 @dataclass
 class Words:
-    """Hashes of all words of some texts, in order, and ``bounds`` of each text among them."""
+    """Hashes of all words of some texts, in order, and ``bounds`` of each text among them.
+
+    ``text`` is the text of each word; ``begins`` and ``ends`` are its first and last byte.
+    """
 
     hashes: np.ndarray
     bounds: np.ndarray
     text: np.ndarray
+    begins: np.ndarray
+    ends: np.ndarray
 
 
 def text_runs(column: pa.Array, limit: int = SLICE_BYTES, rows: int = 1 << 20) -> Iterator[Texts]:
@@ -110,7 +123,7 @@ def words_of(texts: Texts, table: np.ndarray) -> Words:
     """Find and hash the words of ``texts``, A-Z taken as a-z; ``table`` flags the bytes of words."""
     data, bounds = texts.data, texts.bounds
     if not len(data):
-        return Words(np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64), np.zeros(0, np.int64))
+        return Words(np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64), *np.zeros((3, 0), np.int64))
     inside = table[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -121,7 +134,7 @@ def words_of(texts: Texts, table: np.ndarray) -> Words:
     edges = bounds[1:][bounds[1:] > 0] - 1
     ends[edges] = inside[edges]
     begins, ends = np.flatnonzero(begins), np.flatnonzero(ends)
-    power, inverse = _powers(1 << max(21, int(len(data) - 1).bit_length()))
+    power, inverse = _powers(len(data))
     sums = _letters()[data]
     sums *= power[: len(data)]
     np.cumsum(sums, out=sums)
@@ -130,7 +143,7 @@ def words_of(texts: Texts, table: np.ndarray) -> Words:
     hashes[later] -= sums[begins[later] - 1]
     hashes *= inverse[begins]
     at = np.searchsorted(begins, bounds)
-    return Words(mixed(hashes), at, np.repeat(np.arange(len(texts)), np.diff(at)))
+    return Words(mixed(hashes), at, np.repeat(np.arange(len(texts)), np.diff(at)), begins, ends)
 
 
 def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
