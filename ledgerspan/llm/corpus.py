@@ -18,6 +18,7 @@ from ledgerspan.llm.embedding_codes import near_duplicate_vectors
 from ledgerspan.llm.hash_ring import assign_shards
 from ledgerspan.llm.language import identify_languages
 from ledgerspan.llm.merkle import folded, leaf_digest, merkle_manifest, path_digest
+from ledgerspan.llm.nearest import top_matches
 from ledgerspan.llm.quality import score_quality
 from ledgerspan.llm.secret_scan import scan_secrets, vocabulary_words
 from ledgerspan.llm.sentencepiece_codec import encode_and_decode
@@ -157,3 +158,10 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return find_collocations(_table(spark, folder, "documents"), PHRASES)
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding, by inner products of components in 64 steps per unit."""
+    steps = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.when(F.isnan(x) | (F.abs(x) == float("inf")), x).otherwise(F.floor(64 * x)))
+    vectors = _table(spark, folder, "embeddings").select("vec_id", steps.alias("vector"))
+    return top_matches(vectors, F.col("vec_id") % 20 == 0, 20).withColumn("score", F.col("score").cast("long"))
