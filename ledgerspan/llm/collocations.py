@@ -8,7 +8,8 @@ they extend, so both passes also see the most frequent extension.
 
 Only phrases of ``least`` occurrences matter, and all parts of such a phrase are
 as frequent.  So words are counted first, then pairs of frequent words, then
-longer phrases made of frequent pairs.  Filters of fixed size keep most rare
+triples of frequent pairs, each as one number; only phrases that may still be
+frequent are then counted word by word.  Filters of fixed size keep most rare
 phrases from being shuffled; whatever they let pass is counted exactly.
 
 Words stand for themselves as 64-bit numbers (:mod:`text_arrays`), which differ
@@ -78,65 +79,71 @@ def _strings(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.Array
     return pa.StringArray.from_buffers(len(sizes), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(_LOWER[data[at]]))
 
 
-def _count_words(batches):
-    """(word, lang, text, n) for the words of each run."""
+def _count_words(batches, frequent: np.ndarray):
+    """(word, lang, text, n) for words that may be frequent; word and text are null for all words of a language."""
     for data, words, _, own, names in _spoken(batches):
+        spoken = np.bincount(own[words.text], minlength=len(names))
+        yield _words(np.zeros(len(names), np.int64), names, [None] * len(names), spoken, null=True)
         found, first, n = np.unique(words.hashes, return_index=True, return_counts=True)
+        known = may_hold(frequent, shingle_hashes(found, 1))
+        found, first, n = found[known], first[known], n[known]
         lang = pa.DictionaryArray.from_arrays(pa.array(own[words.text[first]], pa.int32()), pa.array(names, pa.string()))
-        text = _strings(data, words.begins[first], words.ends[first])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(found.view(np.int64)), lang.cast(pa.string()), text, pa.array(n, pa.int64())], ["word", "lang", "text", "n"]
-        )
+        yield _words(found.view(np.int64), lang.cast(pa.string()), _strings(data, words.begins[first], words.ends[first]), n)
 
 
-def _count_pairs(batches, frequent: np.ndarray):
-    """(pair, n): pairs of words that may both be frequent, by one number each."""
-    held, size = [], 0
+def _words(word: np.ndarray, lang, text, n: np.ndarray, null: bool = False) -> pa.RecordBatch:
+    columns = [pa.array(word, mask=np.full(len(word), null)), pa.array(lang, pa.string()), pa.array(text, pa.string()), pa.array(n, pa.int64())]
+    return pa.RecordBatch.from_arrays(columns, ["word", "lang", "text", "n"])
+
+
+def _count_runs(batches, size: int, shorter: np.ndarray | None):
+    """(print, n): runs of ``size`` words, each as one number, whose shorter runs may both be frequent."""
+    held, total = [], 0
 
     def counted():
-        pairs, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n, pa.int64())], ["pair", "n"])
+        prints, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(n, pa.int64())], ["print", "n"])
 
     for _, words, pieces, _, _ in _spoken(batches):
-        known = may_hold(frequent, words.hashes)
-        held.append(shingle_hashes(words.hashes, 2)[(pieces[1:] == pieces[:-1]) & known[1:] & known[:-1]])
-        size += len(held[-1])
-        if size >= HELD:
+        prints = shingle_hashes(words.hashes, size)
+        if shorter is not None and len(prints):
+            known = may_hold(shorter, shingle_hashes(words.hashes, size - 1))
+            prints = prints[(pieces[size - 1 :] == pieces[: len(prints)]) & known[1:] & known[:-1]]
+        held.append(prints)
+        total += len(prints)
+        if total >= HELD:
             yield counted()
-            held, size = [], 0
-    if size:
+            held, total = [], 0
+    if total:
         yield counted()
 
 
-def _count_phrases(batches, frequent: np.ndarray):
-    """(w1, ..., n): phrases of two words or more of which all pairs may be frequent."""
-    held, size = [], 0
+def _count_phrases(batches, pairs: np.ndarray, triples: np.ndarray):
+    """(w1, ..., n): phrases of two words or more that may be frequent; the longest ones if both their triples may."""
+    held, total = [], 0
 
     def counted():
         rows = np.concatenate(held)
-        order = np.lexsort(rows.T[::-1])
-        rows = rows[order]
+        rows = rows[np.lexsort(rows.T[::-1])]
         new = np.flatnonzero(np.concatenate(([True], (rows[1:] != rows[:-1]).any(axis=1))))
         n = np.diff(np.concatenate((new, [len(rows)])))
-        words = [pa.array(c.view(np.int64), mask=(c == 0) if i > 1 else None) for i, c in enumerate(np.ascontiguousarray(rows[new].T))]
+        words = [pa.array(c.view(np.int64), mask=c == 0) for c in np.ascontiguousarray(rows[new].T)]
         return pa.RecordBatch.from_arrays([*words, pa.array(n, pa.int64())], [*_COLUMNS, "n"])
 
     for _, words, pieces, _, _ in _spoken(batches):
-        linked = (pieces[1:] == pieces[:-1]) & may_hold(frequent, shingle_hashes(words.hashes, 2))
-        going = np.ones(len(words.hashes), dtype=bool)
-        for length in range(2, LONGEST + 1):
-            # A phrase goes on where the shorter one did and the next pair is linked.
-            going = going[:-1] & linked[length - 2 :] if len(going) > 1 else going[:0]
-            at = np.flatnonzero(going)
+        known = {2: may_hold(pairs, shingle_hashes(words.hashes, 2)), 3: may_hold(triples, shingle_hashes(words.hashes, 3))}
+        known[LONGEST] = known[3][1:] & known[3][:-1]
+        for size, kept in known.items():
+            at = np.flatnonzero(kept & (pieces[size - 1 :] == pieces[: len(kept)]))
             rows = np.zeros((len(at), LONGEST), dtype=np.uint64)
-            for k in range(length):
+            for k in range(size):
                 rows[:, k] = words.hashes[at + k]
             held.append(rows)
-            size += len(rows)
-        if size >= HELD:
+            total += len(rows)
+        if total >= HELD:
             yield counted()
-            held, size = [], 0
-    if size:
+            held, total = [], 0
+    if total:
         yield counted()
 
 
@@ -168,21 +175,25 @@ def _cut(k: int) -> Column:
 def count_phrases(docs: DataFrame, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
     """Words (word, lang, text, n) and phrases (w1 to w4, size, n) of ``docs`` (text, lang) with ``least`` occurrences.
 
-    Phrases of one word are among the phrases.  The words hold those of fewer
-    occurrences too.
+    Phrases of one word are among the phrases.  A row of the words without a
+    word counts all words of its language.
     """
     texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"))
-    words = texts.mapInArrow(_count_words, _TYPES).groupBy("word", "lang", "text").agg(F.sum("n").alias("n"))
-    words = stored(words, "words")
-    frequent = words.where(F.col("n") >= least)
-    known = key_filter(frequent, "word", FILTER_BITS)
-    pairs = texts.mapInArrow(lambda batches: _count_pairs(batches, known), "pair bigint, n bigint")
-    pairs = stored(pairs.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "word-pairs")
-    linked = key_filter(pairs, "pair", FILTER_BITS)
+
+    def frequent(size: int, shorter: np.ndarray | None) -> np.ndarray:
+        prints = texts.mapInArrow(lambda batches: _count_runs(batches, size, shorter), "print bigint, n bigint")
+        prints = prints.groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        return key_filter(stored(prints, f"frequent-runs-of-{size}"), "print", FILTER_BITS)
+
+    known = frequent(1, None)
+    pairs = frequent(2, known)
+    triples = frequent(3, pairs)
+    words = texts.mapInArrow(lambda batches: _count_words(batches, known), _TYPES).groupBy("word", "lang", "text").agg(F.sum("n").alias("n"))
+    words = stored(words.where(F.col("word").isNull() | (F.col("n") >= least)), "words")
     schema = ", ".join(f"{c} bigint" for c in [*_COLUMNS, "n"])
-    phrases = texts.mapInArrow(lambda batches: _count_phrases(batches, linked), schema)
+    phrases = texts.mapInArrow(lambda batches: _count_phrases(batches, pairs, triples), schema)
     phrases = phrases.groupBy(*_COLUMNS).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    single = frequent.select(F.col("word").alias("w1"), *[F.lit(None).cast("long").alias(c) for c in _COLUMNS[1:]], "n")
+    single = words.where("word is not null").select(F.col("word").alias("w1"), *[F.lit(None).cast("long").alias(c) for c in _COLUMNS[1:]], "n")
     size = sum((F.col(c).isNotNull().cast("int") for c in _COLUMNS[1:]), F.lit(1))
     return words, stored(phrases.unionByName(single).withColumn("size", size), "phrases")
 
@@ -212,7 +223,7 @@ def find_collocations(docs: DataFrame, top: int, least: int = LEAST) -> DataFram
     best = F.array_min(F.array_compact(F.array(*[_cut(k) for k in range(1, LONGEST)])))
     phrases = stored(phrases.select(*_COLUMNS, F.col("n").alias("a"), best.alias("best")), "scored-phrases")
 
-    named = words.where(F.col("n") >= least)
+    named = words.where("word is not null")
     for i, column in enumerate(_COLUMNS):
         own = named.select(F.col("word").alias(column), F.col("text").alias(f"t{i}"), *(["lang"] if i == 0 else []))
         phrases = phrases.join(own, column, "inner" if i == 0 else "left")
@@ -220,5 +231,5 @@ def find_collocations(docs: DataFrame, top: int, least: int = LEAST) -> DataFram
     found = phrases.select("lang", phrase.alias("phrase"), "a", "best.l", "best.r", "best.score")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     found = found.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
-    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
+    totals = words.where("word is null").select("lang", "n")
     return found.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
