@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspan.llm.corpus import GOOD_SCORE, vocabulary_file
+from ledgerspan.llm.corpus import GOOD_SCORE, corpus_table, vocabulary_file
 from ledgerspan.llm.decontamination import find_contamination
 from ledgerspan.llm.quality import score_quality
 from ledgerspan.llm.secret_scan import redact_secrets, vocabulary_words
@@ -24,7 +24,7 @@ from ledgerspan.llm.sentencepiece_codec import encode_and_decode
 from ledgerspan.llm.shingle_join import near_duplicates
 from ledgerspan.sources import stored
 
-#: Benchmark items of fewer words also occur in texts that repeat no benchmark.
+#: Benchmark items of fewer words also occur in texts that repeat no benchmark; they drop no document.
 SHORTEST_ITEM = 5
 
 
@@ -34,7 +34,7 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    labels = corpus_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
     return score_quality(docs, labels).where(F.col("quality_score") >= GOOD_SCORE).select(docs.columns)
 
 
@@ -43,10 +43,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    """Documents that repeat no passage; which of them repeat a very short item is stored as ``short-item-repeats``."""
     n_words = F.regexp_count(F.lower("text"), F.lit(r"[a-z0-9\x{80}-\x{10FFFF}]+"))
-    benchmark = benchmark.where(n_words >= SHORTEST_ITEM)
-    return _without(docs, find_contamination(docs, benchmark).where("n_hit > 0"))
+    kind = F.when(n_words >= SHORTEST_ITEM, "passage").otherwise("short item")
+    found = find_contamination(docs, corpus_table(spark, folder, "benchmark").select(kind.alias("item_id"), "text"))
+    found = stored(found.where("n_hit > 0").select("doc_id", "n_hit", F.array_contains("items", "passage").alias("repeats")), "benchmark-hits")
+    stored(found.where("not repeats").select("doc_id", "n_hit"), "short-item-repeats")
+    return _without(docs, found.where("repeats"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -71,7 +74,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """The encoded documents of ``folder`` that pass all stages."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = corpus_table(spark, folder, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
     return docs

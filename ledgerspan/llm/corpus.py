@@ -34,7 +34,13 @@ PHRASES = 2000
 GOOD_SCORE = 0.3
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+#: Python workers get rows in batches of about so many bytes, which bounds what a task holds of long texts.
+BATCH_BYTES = 4 << 20
+
+
+def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the corpus; sets the session's batch size for Python workers."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -45,12 +51,12 @@ def vocabulary_file(name: str) -> str:
 
 def document_line_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every line of every document, from encoding each document once."""
-    return count_tokens(_table(spark, folder, "documents"), vocabulary_file("byte_bpe_50k.tiktoken"))
+    return count_tokens(corpus_table(spark, folder, "documents"), vocabulary_file("byte_bpe_50k.tiktoken"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Deal all documents to shards whose row counts differ by one at most."""
-    documents = _table(spark, folder, "documents").select(
+    documents = corpus_table(spark, folder, "documents").select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
@@ -62,7 +68,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they give its text back."""
-    documents = _table(spark, folder, "documents")
+    documents = corpus_table(spark, folder, "documents")
     coded = encode_and_decode(documents, vocabulary_file("piece_bpe_32k.model"))
     return coded.select(
         "doc_id",
@@ -76,13 +82,13 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to WARC archives that hold each payload once, and read the records back."""
     archives = new_run_dir(spark, "warc")
-    write_archives(_table(spark, folder, "pages"), archives)
+    write_archives(corpus_table(spark, folder, "pages"), archives)
     return read_archives(spark, archives).drop("url", "payload")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents repeat benchmark passages, and how many of their words those cover."""
-    found = find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    found = find_contamination(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"))
     return found.select(
         "doc_id",
         "n_words",
@@ -95,7 +101,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
-    return near_duplicates(_table(spark, folder, "documents"))
+    return near_duplicates(corpus_table(spark, folder, "documents"))
 
 
 def _fold(folds: int) -> Column:
@@ -105,8 +111,8 @@ def _fold(folds: int) -> Column:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from labels outside the held-out fifth."""
-    documents = _table(spark, folder, "documents").select("doc_id", "text")
-    labels = _table(spark, folder, "labels").where(_fold(5) != 0).select("doc_id", F.col("quality").alias("label"))
+    documents = corpus_table(spark, folder, "documents").select("doc_id", "text")
+    labels = corpus_table(spark, folder, "labels").where(_fold(5) != 0).select("doc_id", F.col("quality").alias("label"))
     return score_quality(documents, labels).select(
         "doc_id",
         (_fold(5) == 0).alias("held_out"),
@@ -117,21 +123,21 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from those outside the held-out quarter."""
-    documents = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    documents = corpus_table(spark, folder, "documents").select("doc_id", "text", "lang")
     found = identify_languages(documents, documents.where(_fold(4) != 2))
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
 
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of embeddings that are nearly the same."""
-    return near_duplicate_vectors(_table(spark, folder, "embeddings"))
+    return near_duplicate_vectors(corpus_table(spark, folder, "embeddings"))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Candidates for credentials in all documents and whether they are some; values only as digests."""
     words = vocabulary_words(spark, vocabulary_file("word_bpe_49k.json"))
-    found = scan_secrets(_table(spark, folder, "documents"), words)
-    return found.select("doc_id", "word", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"), "score", "is_secret")
+    found = scan_secrets(corpus_table(spark, folder, "documents"), words)
+    return found.select("doc_id", "nth", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"), "score", "is_secret")
 
 
 def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,7 +148,7 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """
     head = ("doc_id", "source", "lang", "n_chars")
     altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
-    rows = _table(spark, folder, "documents").select(
+    rows = corpus_table(spark, folder, "documents").select(
         "doc_id",
         "source",
         leaf_digest(*map(F.col, head), F.col("text")).alias("leaf"),
@@ -157,11 +163,11 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
-    return find_collocations(_table(spark, folder, "documents"), PHRASES)
+    return find_collocations(corpus_table(spark, folder, "documents"), PHRASES)
 
 
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best matches of every twentieth embedding, by inner products of components in 64 steps per unit."""
     steps = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.when(F.isnan(x) | (F.abs(x) == float("inf")), x).otherwise(F.floor(64 * x)))
-    vectors = _table(spark, folder, "embeddings").select("vec_id", steps.alias("vector"))
+    vectors = corpus_table(spark, folder, "embeddings").select("vec_id", steps.alias("vector"))
     return top_matches(vectors, F.col("vec_id") % 20 == 0, 20).withColumn("score", F.col("score").cast("long"))

@@ -139,10 +139,11 @@ def score_quality(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     def scored(batches):
         for batch in batches:
-            text = batch.column("_text")
+            text = batch.column(-1)
             scores = [shared.value.score(counts) for _, counts in _described(text)]
             scores = pa.array(np.concatenate(scores) if scores else np.zeros(0), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], scores], [*batch.schema.names[:-1], "quality_score"])
 
     schema = docs.schema.add("quality_score", "double")
-    return docs.withColumn("_text", F.col("text").cast("string")).mapInArrow(scored, schema)
+    # The name of the added column is replaced and so always free.
+    return docs.withColumn("quality_score", F.col("text").cast("string")).mapInArrow(scored, schema)

@@ -2,7 +2,7 @@
 
 Any run of 16 or more letters, digits and signs with a digit in it is a
 candidate, and so is whatever a text assigns to a word such as ``password``,
-if it has ``SHORTEST`` characters, and the password in an address like
+of any length, and the password in an address like
 ``scheme://user:password@host``.  Most are something else: card numbers,
 identifiers, parts of paths, plain words.
 A random forest tells them apart by length, how often the kind of character
@@ -28,23 +28,22 @@ from ledgerspan.sources import stored
 SAMPLE = 20_000
 TREES, DEPTH = 20, 6
 MASK = "[REDACTED]"
-#: The fewest characters of a password.
-SHORTEST = 6
 
 _SIGNS = "A-Za-z0-9+/_-"
 _RUN = rf"(?<![{_SIGNS}])(?=[A-Za-z+/_-]*[0-9])[{_SIGNS}]{{16,}}"
 _WORDS = r"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|auth|bearer|credentials?)"
 _CREDENTIAL_WORDS = rf"{_WORDS}[\"']?\s*[=:]{{0,2}}\s*[\"']?$"
-# The first look behind is cheap and fails nearly everywhere.
-_AFTER_SIGN = r"(?<=[=:\s\"'])(?<=[=:]\s{0,8}[\"']?)"
-_AFTER_WORD = rf"{_WORDS}[\"']?\s{{0,8}}[=:]{{1,2}}\s{{0,8}}"
+# Marks go where a value begins, after an assignment and in an address; what leads there may have any length.
+_ASSIGNED, _LOGIN = "\ufdd0", "\ufdd1"
+_TO_LOGIN = r"(://[^\s/:@]*:)(?=[^\s/\"'<>]+@)"
+_TO_VALUE = rf"({_WORDS}[\"']?\s*[=:]{{1,2}}\s*)"
 # Values in quotes may hold spaces.  Others end at a space, or where the next setting of a list begins.
-_QUOTED = "|".join(rf"(?<={_AFTER_WORD}{q})(?=\S)(?:\\.|[^{q}\\\n]){{{SHORTEST},128}}+(?={q})" for q in "\"'")
-_BARE = rf"(?<={_AFTER_WORD}[\"']?)(?![=:])[^\s\"']{{{SHORTEST},}}?(?=[.,;)\]}}>]*(?:[\s\"']|\z)|[;&,][\w. -]{{1,30}}=)"
-_LOGIN = rf"(?<=:)(?<=://[^\s/:@]{{0,64}}:)[^\s/\"'<>]{{{SHORTEST},}}(?=@)"
-_CANDIDATE = rf"{_LOGIN}|{_AFTER_SIGN}(?:{_QUOTED}|{_BARE})|{_RUN}"
-# Between words, so that each keeps the space after it.
-_BREAK = r"(?<=\s)(?=\S)"
+_QUOTED = "|".join(rf"(?<={_ASSIGNED}{q})(?=\S)(?:\\.|[^{q}\\\n])++(?={q})" for q in "\"'")
+_BARE = (
+    rf"(?<={_ASSIGNED}[\"']?)(?![=:{_LOGIN}])(?=[^\s\"']*[\p{{L}}\p{{N}}])[^\s\"']+?"
+    r"(?=[.,;)\]}>]*(?:[\s\"']|\z)|[;&,][\w. -]{1,30}=)"
+)
+_CANDIDATE = rf"(?<={_LOGIN})[^\s/\"'<>]+(?=@)|{_QUOTED}|{_BARE}|{_RUN}"
 _FEATURES = [
     "length",
     "transitions",
@@ -67,44 +66,49 @@ def vocabulary_words(spark: SparkSession, path: str) -> DataFrame:
     return pieces.where(F.col("piece").rlike("^[a-z]{4,}</w>$")).select(F.regexp_replace("piece", "</w>$", "").alias("word"))
 
 
-def has_candidate(text: Column) -> Column:
-    """Whether a text holds anything that might be a credential."""
-    return F.coalesce(text.rlike(_CANDIDATE), F.lit(False))
+def _marked(text: Column) -> Column:
+    """``text`` with a mark wherever something is assigned to a credential word or logs in to an address."""
+    text = F.regexp_replace(text, F.lit(_TO_LOGIN), F.lit(f"$1{_LOGIN}"))
+    return F.regexp_replace(text, F.lit(_TO_VALUE), F.lit(f"$1{_ASSIGNED}"))
+
+
+def _plain(text: Column) -> Column:
+    return F.translate(text, _ASSIGNED + _LOGIN, "")
+
+
+def _in_parts(docs: DataFrame) -> DataFrame:
+    """``docs`` (text, ...) that hold candidates, with these as values and the parts of the text around them."""
+    docs = docs.withColumn("marked", _marked(F.col("text"))).where(F.col("marked").rlike(_CANDIDATE))
+    values = F.transform(F.regexp_extract_all("marked", F.lit(_CANDIDATE), F.lit(0)), _plain)
+    parts = F.transform(F.split("marked", _CANDIDATE, -1), _plain)
+    return docs.select(*[c for c in docs.columns if c != "marked"], values.alias("values"), parts.alias("parts"))
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
     """Every candidate in ``docs`` (doc_id, text, source) with the words around it.
 
-    Columns: doc_id, word (its number among the words of the text, from 0),
-    value, source, before (two words and what precedes the value in its own)
-    and after.
+    Columns: doc_id, nth (its number among the candidates of the text, from 0),
+    value, source, own (the value with what touches it), before (two words and
+    what touches the value) and after (the next word).
     """
-    found = docs.select("doc_id", F.col("source").cast("string").alias("source"), F.col("text").cast("string").alias("text"))
-    found = found.where(has_candidate(F.col("text")))
-    # A mark before each candidate tells its word and what precedes it there.  Marks of the text itself become another sign first.
-    mark, other = F.lit("\uffff"), F.lit("\ufffe")
-    marked = F.regexp_replace(F.replace("text", mark, other), F.lit(_CANDIDATE), F.lit("\uffff$0"))
-
-    def places(word: Column, i: Column) -> Column:
-        parts = F.split(word, "\uffff")
-        start = lambda k: F.array_join(F.slice(parts, 1, k + 1), "")
-        return F.transform(F.slice(parts, 2, F.size(parts)), lambda _, k: F.struct(i.alias("word"), start(k).alias("own_start")))
-
-    at = F.flatten(F.transform(F.split(marked, _BREAK), places))
-    values = F.regexp_extract_all("text", F.lit(_CANDIDATE), F.lit(0))
-    found = found.select("doc_id", "source", F.split("text", _BREAK).alias("words"), F.inline(F.arrays_zip(at.alias("at"), values.alias("value"))))
-    found = found.select("doc_id", "source", "words", "value", "at.*")
-    size = F.regexp_count("value", F.lit(r"\s+")) + 1
-    bare = lambda word: F.regexp_replace(word, r"\s+$", "")
-    return found.select(
-        "doc_id",
-        "word",
-        "value",
-        "source",
-        bare(F.array_join(F.slice("words", F.col("word") + 1, size), "")).alias("own"),
-        F.concat_ws(" ", *(bare(F.get("words", F.col("word") - k)) for k in (2, 1)), "own_start").alias("before"),
-        bare(F.coalesce(F.get("words", F.col("word") + size), F.lit(""))).alias("after"),
-    )
+    found = _in_parts(docs.select("doc_id", F.col("source").cast("string").alias("source"), F.col("text").cast("string").alias("text")))
+
+    def around(value: Column, i: Column) -> Column:
+        # The text from the candidate before to the one after is enough to look at.
+        near = lambda k: F.coalesce(F.get("parts", i + k), F.lit(""))
+        beside = lambda k: F.coalesce(F.get("values", i + k), F.lit(""))
+        left = F.concat(F.when(i > 0, F.concat(near(-1), beside(-1))).otherwise(""), near(0))
+        right = F.concat(near(1), beside(1), near(2))
+        return F.struct(
+            i.cast("int").alias("nth"),
+            value.alias("value"),
+            F.concat(F.regexp_extract(left, r"\S*+$", 0), value, F.regexp_extract(right, r"^\S*", 0)).alias("own"),
+            F.regexp_extract(left, r"(?:\S++\s++){0,2}\S*+$", 0).alias("before"),
+            F.regexp_extract(right, r"^\S*\s+(\S+)", 1).alias("after"),
+        )
+
+    found = found.select("doc_id", "source", F.inline(F.transform("values", around)))
+    return found.select("doc_id", "nth", "value", "source", "own", "before", "after")
 
 
 def _named() -> Column:
@@ -123,7 +127,7 @@ def _described(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
     return candidates.join(covered, "value", "left").select(
         *candidates.columns,
         length.cast("double").alias("length"),
-        (F.regexp_count(value, F.lit(changes)) / (length - 1)).alias("transitions"),
+        (F.regexp_count(value, F.lit(changes)) / F.greatest(length - 1, F.lit(1))).alias("transitions"),
         (F.size(F.array_distinct(F.split(value, ""))) / length).alias("distinct_share"),
         (F.regexp_count(value, F.lit("[0-9]")) / length).alias("digit_share"),
         (F.coalesce("covered", F.lit(0)) / length).alias("dictionary_share"),
@@ -174,21 +178,21 @@ def scan_secrets(docs: DataFrame, dictionary: DataFrame, findings: DataFrame | N
 
 
 def redact_secrets(docs: DataFrame, dictionary: DataFrame, findings: DataFrame | None = None) -> DataFrame:
-    """``docs`` with each secret in text replaced by ``MASK`` wherever it stands; all rows and columns stay.
+    """``docs`` with each secret in text replaced by ``MASK``; all rows and columns stay.
 
-    Secrets of under 16 characters are left alone inside longer words.
+    A value that is a secret anywhere in a text is masked wherever it is a
+    candidate there; the same letters inside other words stay.
     """
     secrets = scan_secrets(docs, dictionary, findings).where("is_secret")
-    found = secrets.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("value").alias("_secrets"))
-    # Longer secrets first, as one may hold another.  Texts without candidates are not shuffled.
-    found = found.withColumn("_secrets", F.reverse(F.array_sort(F.transform("_secrets", lambda s: F.struct(F.length(s), s.alias("value"))))))
-    suspect = docs.where(has_candidate(F.col("text").cast("string"))).join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-
-    def hidden(text: Column, secret: Column) -> Column:
-        literal = F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q"))
-        alone = F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), literal, F.lit(r"\E(?![\p{L}\p{N}])"))
-        return F.when(F.length(secret) < 16, F.regexp_replace(text, alone, F.lit(MASK))).otherwise(F.replace(text, secret, F.lit(MASK)))
-
-    masked = F.aggregate("_secrets", F.col("text").cast("string"), lambda text, s: hidden(text, s["value"]))
-    suspect = suspect.withColumn("text", F.coalesce(masked, F.col("text"))).select(docs.columns)
-    return docs.where(~has_candidate(F.col("text").cast("string"))).unionByName(suspect)
+    secrets = stored(secrets.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("value").alias("secrets")), "secrets")
+    text = F.col("text").cast("string")
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), F.col("doc_id").alias("of"), text.alias("text"))
+    rows = rows.join(secrets, F.col("of").eqNullSafe(F.col("id")), "left")
+    # Texts without secrets pass as they are.
+    clean = rows.where("secrets is null").select("row.*")
+    suspect = rows.where("secrets is not null").withColumn("marked", _marked(F.col("text")))
+    values = F.transform(F.regexp_extract_all("marked", F.lit(_CANDIDATE), F.lit(0)), _plain)
+    values = F.transform(values, lambda v: F.when(F.array_contains("secrets", v), F.lit(MASK)).otherwise(v))
+    suspect = suspect.select("row", values.alias("values"), F.transform(F.split("marked", _CANDIDATE, -1), _plain).alias("parts"))
+    masked = F.array_join(F.zip_with("parts", "values", lambda part, value: F.concat(part, F.coalesce(value, F.lit("")))), "")
+    return clean.unionByName(suspect.select(*(masked.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns)))

@@ -2,6 +2,8 @@
 
 import hashlib
 
+from pyspark.sql import functions as F
+
 from ledgerspan.llm.secret_scan import MASK, find_candidates, label_known_formats, redact_secrets, scan_secrets
 
 
@@ -51,7 +53,9 @@ def test_assigned_passwords_of_any_form(spark):
     words = spark.createDataFrame([("order",), ("token",)], "word string")
     found = {r.doc_id: r for r in scan_secrets(docs, words).where("doc_id >= 200").collect()}
     assert {i: r.value for i, r in found.items() if r.is_secret} == {i: s for i, (_, s) in passwords.items()} | {206: "abc\\Ed1"}
-    assert [found[i].word for i in range(200, 206)] == [2, 0, 1, 2, 0, 1]
+    assert [(found[i].before, found[i].after) for i in (200, 201, 203, 205)] == [
+        ('password = "', ""), ("password=", ""), ("first {'pwd': '", "then"), ("Password:  ", "and")
+    ]
     masked = {r.doc_id: r.text for r in redact_secrets(docs, words).collect()}
     assert all(masked[i] == text.replace(secret, MASK) for i, (text, secret) in passwords.items())
     assert masked[206] == f"pass={MASK} but not xabc\\Ed1x \uffff"
@@ -72,3 +76,37 @@ def test_passwords_in_addresses(spark):
     masked = {r.doc_id: r.text for r in redact_secrets(docs, words).collect()}
     assert [masked[i] for i in range(300, 302)] == [text.replace(value, MASK) for _, text, value, _ in addresses[:2]]
     assert masked[303] == addresses[3][1]
+
+
+def test_values_of_any_length_behind_any_lead(spark):
+    # Made up for the test.
+    phrase = "an orchid, 7 lamps and 12 quiet rivers; " * 6 + "x9"
+    user = "a-very-long-service-user-name" * 4
+    secrets = {
+        400: (f'password = "{phrase}"', phrase),
+        401: (f"see mysql://{user}:Zx8-pq41@db/main", "Zx8-pq41"),
+        402: ("pwd: q7x1", "q7x1"),
+        403: ("token" + " " * 20 + "= " + " " * 20 + "k3y!pass9Word", "k3y!pass9Word"),
+        404: ("password=q7x1z and later q7x1z and q7x1zz password=q7x1z", "q7x1z"),
+    }
+    docs = spark.createDataFrame([(i, text, "src") for i, (text, _) in secrets.items()], "doc_id long, text string, source string")
+    found = find_candidates(docs).collect()
+    assert {(i, s) for i, (_, s) in secrets.items()} <= {(r.doc_id, r.value) for r in found}
+    # Reviewed findings, made up for the test, say what is a secret; columns of any name stay.
+    words = spark.createDataFrame([("orchid",)], "word string")
+    wanted = {s for _, s in secrets.values()}
+    findings = find_candidates(docs).withColumn("label", F.when(F.col("value").isin(wanted), 1.0).otherwise(0.0))
+    named = docs.select("*", *[F.lit(i).alias(c) for i, c in enumerate(("id", "_id", "row", "secrets", "values", "marked"))])
+    masked = redact_secrets(named, words, findings)
+    assert masked.columns == named.columns
+    texts = {r.doc_id: r.text for r in masked.collect()}
+    assert {i: texts[i] for i in range(400, 404)} == {i: secrets[i][0].replace(secrets[i][1], MASK) for i in range(400, 404)}
+    assert texts[404] == f"password={MASK} and later q7x1z and q7x1zz password={MASK}"
+
+
+def test_very_long_text(spark):
+    """Thousands of candidates in one text, made up for the test."""
+    text = " ".join(f"token={hashlib.sha1(str(i).encode()).hexdigest()} word" for i in range(5000))
+    docs = spark.createDataFrame([(1, text, None)], "doc_id long, text string, source string")
+    words = spark.createDataFrame([("order",)], "word string")
+    assert redact_secrets(docs, words).first().text == " ".join(f"token={MASK} word" for _ in range(5000))
