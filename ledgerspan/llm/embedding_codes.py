@@ -8,7 +8,8 @@ much go; the rest are compared exactly on the original vectors.
 
 How many tables there are follows from the data: rotations are added until
 ``RECALL`` of sampled vectors meet a copy turned to the very threshold.  Keys
-grow with the logarithm of the number of vectors, which keeps buckets small.
+grow with the logarithm of the number of vectors, which keeps buckets small;
+where ``_ROTATIONS`` rotations are not enough, keys get shorter instead.
 The rotations are learned from at most ``SAMPLE`` vectors; all are indexed.
 """
 
@@ -50,6 +51,17 @@ class HammingTables:
         noise = rng.standard_normal(sample.shape)
         noise -= (noise * sample).sum(axis=1, keepdims=True) * sample
         turned = COSINE * sample + np.sqrt(1 - COSINE**2) * noise / np.maximum(np.linalg.norm(noise, axis=1, keepdims=True), 1e-12)
+        while True:
+            found, recall = HammingTables._rotated(sample, turned, mean, main, key_bits, rng)
+            if recall >= RECALL or key_bits == 1:
+                return found
+            key_bits = key_bits * 3 // 4
+
+    @staticmethod
+    def _rotated(
+        sample: np.ndarray, turned: np.ndarray, mean: np.ndarray, main: np.ndarray, key_bits: int, rng: np.random.Generator
+    ) -> tuple[HammingTables, float]:
+        """Tables with as many rotations as it takes, and the share of ``sample`` that meets its ``turned`` copy."""
         tables = HammingTables(mean, [], key_bits, 0)
         met = np.zeros(len(sample), dtype=bool)
         apart = np.zeros(len(sample), dtype=np.int64)
@@ -58,7 +70,7 @@ class HammingTables:
             met |= (one.keys(sample) == one.keys(turned)).any(axis=1)
             apart += (one.bits(sample) != one.bits(turned)).sum(axis=1)
             tables.rotations.extend(one.rotations)
-        return HammingTables(mean, tables.rotations, key_bits, int(np.quantile(apart, 0.999)) + 1)
+        return HammingTables(mean, tables.rotations, key_bits, int(np.quantile(apart, 0.999)) + 1), float(met.mean())
 
     def bits(self, vectors: np.ndarray) -> np.ndarray:
         return np.hstack([(vectors - self.mean) @ r > 0 for r in self.rotations])
@@ -83,6 +95,7 @@ def _rotation(points: np.ndarray, rng: np.random.Generator) -> np.ndarray:
 def _vectors(column, length: int) -> np.ndarray:
     """Unit vectors in double precision."""
     rows = np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(-1, length)
+    rows = rows / np.abs(rows).max(axis=1, keepdims=True)  # squares of very small or large components are out of range
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 

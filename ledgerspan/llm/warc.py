@@ -3,8 +3,9 @@
 Of pages with equal payloads the one with the smallest page_id is a response
 record with the payload; the others are revisit records that refer to it and
 have headers only.  Payloads of fewer than ``SHARED_BYTES`` bytes are always
-written out, as a reference would take no less room.  Only digests and ids are
-shuffled to decide this.
+written out, as a reference would take no less room.  Only digests, ids and
+addresses are shuffled by digest to decide this, so a payload that fills much of
+the table is never gathered.
 
 Archives are written by Spark's text writer: a WARC record ends with two line
 breaks, which are the writer's line separator.  So they are committed like any
@@ -22,7 +23,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerspan.sources import stored
+
 SHARED_BYTES = 100
+#: Archives are unpacked in pieces of so many bytes.
+PIECE = 1 << 16
 _RECORD_ID = "urn:x-page:"
 _BREAK = "\r\n"
 _READ = "page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, payload binary"
@@ -36,13 +41,13 @@ def resolve_revisits(pages: DataFrame) -> DataFrame:
     """
     pages = pages.select("page_id", "url", F.coalesce(F.col("html").cast("string"), F.lit("")).alias("payload"))
     pages = pages.withColumn("digest", F.sha2("payload", 256))
-    shared = pages.where(F.octet_length("payload") >= SHARED_BYTES).groupBy("digest")
-    # A payload on a single page has no revisits; those digests never meet the pages again.
-    known = F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url"))
-    shared = shared.agg(F.min(known).alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    found = pages.join(shared.drop("n"), "digest", "left")
-    repeats = F.col("original.page_id") < F.col("page_id")
-    return found.withColumn("original", F.when(repeats, F.col("original")))
+    headers = pages.where((F.octet_length("payload") >= SHARED_BYTES) & F.col("page_id").isNotNull()).select("digest", "page_id", "url")
+    headers = stored(headers, "page-headers")
+    # A payload on a single page has no revisits.
+    first = headers.groupBy("digest").agg(F.min(F.struct("page_id", "url")).alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    revisits = headers.join(first, "digest").where(F.col("original.page_id") < F.col("page_id"))
+    revisits = stored(revisits.select("page_id", "digest", "original").distinct(), "revisits")
+    return pages.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "payload", "digest", "original")
 
 
 def _line(name: str, value: Column) -> Column:
@@ -80,22 +85,47 @@ def write_archives(pages: DataFrame, folder: str, written: datetime | None = Non
     found.select(record).write.option("lineSep", _BREAK * 2).option("compression", compression).text(folder)
 
 
+def _unpacked(content: bytes) -> Iterator[bytes]:
+    """An archive in pieces, plain or gzipped in one or many members."""
+    packed, at = content[:2] == b"\x1f\x8b", 0
+    member = zlib.decompressobj(wbits=31)
+    while at < len(content):
+        piece = content[at : at + PIECE]
+        at += len(piece)
+        if packed:
+            piece = member.decompress(piece)
+            if member.eof:
+                at -= len(member.unused_data)
+                member = zlib.decompressobj(wbits=31)
+        yield piece
+
+
 def _records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """(headers, block) of each record of an archive, plain or gzipped in one or many members."""
-    if content[:2] == b"\x1f\x8b":
-        parts = []
-        while content:
-            member = zlib.decompressobj(wbits=31)
-            parts.append(member.decompress(content))
-            content = member.unused_data
-        content = b"".join(parts)
-    at = 0
-    while (start := content.find(b"WARC/", at)) >= 0:
-        end = content.index(b"\r\n\r\n", start)
-        lines = content[start:end].decode("utf-8", "replace").split(_BREAK)[1:]
+    """(headers, block) of each record of an archive; holds little more than one record."""
+    pieces, held, at = _unpacked(content), bytearray(), 0
+
+    def fill(size: int) -> bool:
+        """Hold ``size`` bytes from ``at`` on, if there are as many."""
+        nonlocal at
+        if len(held) - at < size:
+            del held[:at]
+            at = 0
+            while len(held) < size and (piece := next(pieces, None)) is not None:
+                held.extend(piece)
+        return len(held) - at >= size
+
+    while True:
+        while fill(2) and held.startswith(b"\r\n", at):  # line breaks between records
+            at += 2
+        while (end := held.find(b"\r\n\r\n", at)) < 0:
+            if not fill(len(held) - at + 1):
+                return
+        lines = held[at:end].decode("utf-8", "replace").split(_BREAK)[1:]
         headers = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-        at = end + 4 + int(headers["content-length"])
-        yield headers, content[end + 4 : at]
+        start, length = end + 4 - at, int(headers["content-length"])
+        fill(start + length)
+        yield headers, bytes(held[at + start : at + start + length])
+        at += start + length
 
 
 def _page_id(record_id: str | None) -> int | None:

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from ledgerspan.llm import embedding_codes
 from ledgerspan.llm.embedding_codes import near_duplicate_vectors
 
 
@@ -31,3 +32,23 @@ def test_unusable_vectors_link_with_nothing(spark):
     assert found == {(1, 1, 1, True), (2, 1, 1, False), *((i, 0, i, True) for i in range(3, 9))}
     assert {r.n_links for r in near_duplicate_vectors(table.where("vec_id > 2")).collect()} == {0}
     assert near_duplicate_vectors(table.limit(0)).collect() == []
+
+
+def test_tiny_and_huge_vectors(spark):
+    rows = [(1, [1e-200, 0.0]), (2, [3e-200, 0.0]), (3, [0.0, 1e-200]), (4, [1e300, 1e300]), (5, [1.0, 1.0])]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert {(r.vec_id, r.n_links, r.component_id) for r in found.collect()} == {(1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 1, 4), (5, 1, 4)}
+
+
+def test_keys_get_shorter_until_recall_is_reached(monkeypatch):
+    """With two rotations at most, long keys miss many neighbours."""
+    monkeypatch.setattr(embedding_codes, "_ROTATIONS", 2)
+    rng = np.random.default_rng(1)
+    sample = rng.standard_normal((500, 32))
+    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+    tables = embedding_codes.HammingTables.fit(sample, 1 << 26)
+    noise = rng.standard_normal(sample.shape)
+    noise -= (noise * sample).sum(axis=1, keepdims=True) * sample
+    turned = 0.95 * sample + np.sqrt(1 - 0.95**2) * noise / np.linalg.norm(noise, axis=1, keepdims=True)
+    assert tables.key_bits < 23
+    assert (tables.keys(sample) == tables.keys(turned)).any(axis=1).mean() > 0.95
