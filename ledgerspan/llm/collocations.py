@@ -7,10 +7,10 @@ first) hands it the counts of its endings.  Longer phrases lie next to the one
 they extend, so both passes also see the most frequent extension.
 
 Only phrases of ``least`` occurrences matter, and all parts of such a phrase are
-as frequent.  So words are counted first, then pairs of frequent words, then
-triples of frequent pairs, each as one number; only phrases that may still be
-frequent are then counted word by word.  Filters of fixed size keep most rare
-phrases from being shuffled; whatever they let pass is counted exactly.
+as frequent.  So words are counted first, then pairs of frequent words, and so
+on, each as one number; only phrases found frequent are then counted word by
+word.  Filters of fixed size keep most rare phrases from being shuffled;
+whatever they let pass is counted exactly.
 
 Words stand for themselves as 64-bit numbers (:mod:`text_arrays`), which differ
 between languages; two words of a corpus share one with a probability of about
@@ -118,8 +118,8 @@ def _count_runs(batches, size: int, shorter: np.ndarray | None):
         yield counted()
 
 
-def _count_phrases(batches, pairs: np.ndarray, triples: np.ndarray):
-    """(w1, ..., n): phrases of two words or more that may be frequent; the longest ones if both their triples may."""
+def _count_phrases(batches, frequent: dict[int, np.ndarray]):
+    """(w1, ..., n): phrases of two words or more that pass the filter of their size."""
     held, total = [], 0
 
     def counted():
@@ -131,9 +131,8 @@ def _count_phrases(batches, pairs: np.ndarray, triples: np.ndarray):
         return pa.RecordBatch.from_arrays([*words, pa.array(n, pa.int64())], [*_COLUMNS, "n"])
 
     for _, words, pieces, _, _ in _spoken(batches):
-        known = {2: may_hold(pairs, shingle_hashes(words.hashes, 2)), 3: may_hold(triples, shingle_hashes(words.hashes, 3))}
-        known[LONGEST] = known[3][1:] & known[3][:-1]
-        for size, kept in known.items():
+        for size, known in frequent.items():
+            kept = may_hold(known, shingle_hashes(words.hashes, size))
             at = np.flatnonzero(kept & (pieces[size - 1 :] == pieces[: len(kept)]))
             rows = np.zeros((len(at), LONGEST), dtype=np.uint64)
             for k in range(size):
@@ -186,12 +185,13 @@ def count_phrases(docs: DataFrame, least: int = LEAST) -> tuple[DataFrame, DataF
         return key_filter(stored(prints, f"frequent-runs-of-{size}"), "print", FILTER_BITS)
 
     known = frequent(1, None)
-    pairs = frequent(2, known)
-    triples = frequent(3, pairs)
+    longer, last = {}, known
+    for size in range(2, LONGEST + 1):
+        longer[size] = last = frequent(size, last)
     words = texts.mapInArrow(lambda batches: _count_words(batches, known), _TYPES).groupBy("word", "lang", "text").agg(F.sum("n").alias("n"))
     words = stored(words.where(F.col("word").isNull() | (F.col("n") >= least)), "words")
     schema = ", ".join(f"{c} bigint" for c in [*_COLUMNS, "n"])
-    phrases = texts.mapInArrow(lambda batches: _count_phrases(batches, pairs, triples), schema)
+    phrases = texts.mapInArrow(lambda batches: _count_phrases(batches, longer), schema)
     phrases = phrases.groupBy(*_COLUMNS).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     single = words.where("word is not null").select(F.col("word").alias("w1"), *[F.lit(None).cast("long").alias(c) for c in _COLUMNS[1:]], "n")
     size = sum((F.col(c).isNotNull().cast("int") for c in _COLUMNS[1:]), F.lit(1))
