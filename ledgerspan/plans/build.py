@@ -14,7 +14,7 @@ from ledgerspan.plans import model as M
 from ledgerspan.plans.quality import check_report, declared_checks
 from ledgerspan.plans.warehouse import Warehouse
 from ledgerspan.session import prepare_session
-from ledgerspan.sources import read_sources
+from ledgerspan.sources import read_sources, stored
 
 OPEN_USERS_REPAIR_DAYS = 30
 FACT_REPAIR_DAYS = 14
@@ -61,8 +61,11 @@ def expected_view(history: DataFrame) -> DataFrame:
 
 
 def run_checks(raw: dict[str, DataFrame], warehouse: Warehouse, tables: dict[str, DataFrame], as_of: dt.date) -> DataFrame:
-    """Run the declared checks over the written tables, add them to the history and return this run's."""
-    report = check_report(declared_checks(raw, tables)).withColumn("run_date", F.lit(as_of))
+    """Run the declared checks over the written tables, add them to the history and return this run's.
+
+    The report is stored first, as laying out the history reads it twice.
+    """
+    report = stored(check_report(declared_checks(raw, tables)), "check-report").withColumn("run_date", F.lit(as_of))
     history = warehouse.add_run("check_history", report)
     return history.where(F.col("run_date") == F.lit(as_of)).drop("run_date")
 

@@ -27,6 +27,10 @@ from pyspark.sql import types as T
 
 from ledgerspan.session import new_run_dir
 
+#: A table by day is written in at least so many ranges.  Each folder costs the same whatever
+#: it holds, so with few ranges the task with the quietest days would have most of the folders.
+WRITE_RANGES = 64
+
 CREATED_BY = "created_by"
 _OWNER = "ledgerspan"
 _APPLIED = "_APPLIED"
@@ -90,17 +94,17 @@ def stored_descriptions(spark: SparkSession, path: str) -> tuple[str, dict[str,
     return "", {}
 
 
-def _layout(df: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
+def _layout(df: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str], ranges: int = 1) -> DataFrame:
     """Group rows of one partition into few, sorted files, written by all tasks.
 
     Ranges over the partition and cluster keys hold equally many rows each, so
     a small table still spreads over all tasks, a day that holds far more rows
     than the others is split, and neighbouring days share a task.  Sorting by
     the cluster key inside each file gives row-group statistics that prune
-    lookups by that key.
+    lookups by that key.  There are at least ``ranges`` of them.
     """
     if partition_by:
-        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(ranges, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         df = df.repartitionByRange(tasks, *partition_by, *cluster_by)
     if partition_by or cluster_by:
         df = df.sortWithinPartitions(*partition_by, *cluster_by)
@@ -126,7 +130,7 @@ def write_table(
     spark = df.sparkSession
     df = describe(df, comments, description, partition_by)
     (
-        _layout(df, partition_by, cluster_by)
+        _layout(df, partition_by, cluster_by, WRITE_RANGES)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*partition_by)
