@@ -22,17 +22,20 @@ from pyspark.sql import functions as F
 from ledgerspan.operators import checks as C
 from ledgerspan.plans import analytics as A
 from ledgerspan.plans import build as B
+from ledgerspan.plans import forecast, keyed_counts, release
 from ledgerspan.plans import lifecycle as L
 from ledgerspan.plans import metrics as X
 from ledgerspan.plans import model as M
 from ledgerspan.plans import quality as Q
 from ledgerspan.plans.warehouse import Warehouse
 from ledgerspan.session import new_run_dir, prepare_session
-from ledgerspan.sources import ACCOUNT_TRANSACTIONS, describe, read_source, source_path, stored
+from ledgerspan.sources import ACCOUNT_TRANSACTIONS, describe, read_source, read_sources, source_path, stored
 from ledgerspan.sources.schemas import EVENT_TIME, LOADED_AT, NOT_NULL, SOURCES
 
 REPORT_DAY = dt.date(2025, 12, 31)
 STATE_DAY = dt.date(2025, 12, 24)
+#: The activity forecast looks from here into the last month of the logs, so it can be judged.
+FORECAST_DAY = dt.date(2025, 12, 1)
 
 
 def _day_end(day: dt.date) -> dt.datetime:
@@ -321,6 +324,12 @@ def activity_restatement_daily(spark: SparkSession, source_dir: str) -> DataFram
     return A.activity_restatement_daily(raw, M.dim_account(m.history))
 
 
+def user_activity_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The chance of each user with an open account to be active in the next 30 days, from what was known that day."""
+    m = Model(spark, source_dir, FORECAST_DAY, _day_end(FORECAST_DAY))
+    return forecast.activity_chances(m.activity, m.dim, FORECAST_DAY)
+
+
 def metrics_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
     m = Model(spark, source_dir)
     return A.metrics_year_over_year(m.fact, m.calendar)
@@ -497,7 +506,7 @@ def _replay(spark: SparkSession, source_dir: str, job: str) -> B.BuildResult:
     for n in range(1, (REPORT_DAY - STATE_DAY).days + 1):
         day = STATE_DAY + dt.timedelta(days=n)
         result = B.daily_refresh(spark, source_dir, root, day, loaded_before=_day_end(day))
-        return result
+    return result
 
 
 def refresh_replay(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -510,6 +519,22 @@ def check_suite_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return _replay(spark, source_dir, "check_suite_history").warehouse.read("check_history")
 
 
+def fact_account_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts with their period keys, stored as of the state day and brought up to date with the rows loaded since."""
+    cutoff = _day_end(STATE_DAY)
+    state = Model(spark, source_dir, STATE_DAY, cutoff)
+    w = Warehouse(spark, new_run_dir(spark, "fact_account_transactions"))
+    w.write(keyed_counts.TABLE, keyed_counts.with_period_key(state.transactions, state.dim))
+    return keyed_counts.refresh(w, read_sources(spark, source_dir, loaded_from=cutoff), Model(spark, source_dir).dim)
+
+
+def release_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse anew beside the one published on the state day, list what changed and publish it."""
+    prod = Warehouse(spark, build_state(spark, source_dir, "release_prod"))
+    dev = B.full_build(spark, source_dir, new_run_dir(spark, "release_dev"), REPORT_DAY, checks=False).warehouse
+    return release.release(dev, prod)
+
+
 def refresh_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days where the incrementally refreshed fact differs from a full rebuild."""
     refreshed = daily_refresh(spark, source_dir)

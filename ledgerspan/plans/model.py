@@ -130,6 +130,15 @@ CALENDAR_COMMENTS = {
 
 # Descriptions of the other stored tables: the table's own, then its columns'.
 DESCRIPTIONS = {
+    "fact_account_transactions": (
+        "Daily transaction counts with the key of the account period they fall in.",
+        {
+            "date": "Day of the transactions.",
+            "account_id_hashed": "Account the count belongs to.",
+            "account_sk": "Key of the period in dim_account that covers the day; NULL without one.",
+            "transactions_num": "Largest count reported for the account and day.",
+        },
+    ),
     "stage_created": (
         "Account creations, one row per account and creation time.",
         {

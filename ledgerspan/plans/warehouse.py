@@ -13,6 +13,7 @@ a fixed schema and layout:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from ledgerspan.plans import model as M
 from ledgerspan.sources import (
     described_schema,
     drop_pending,
+    fold_in,
     overwrite_partitions,
     read_table,
     replace_partitions,
@@ -82,6 +84,9 @@ TABLES = {
                   description=M.STATUS_HISTORY_DESCRIPTION, comments=M.STATUS_HISTORY_COMMENTS),
         TableSpec("dim_account", DIM_ACCOUNT_DDL,
                   description=M.DIM_ACCOUNT_DESCRIPTION, comments=M.DIM_ACCOUNT_COMMENTS),
+        TableSpec("fact_account_transactions",
+                  "date date, account_id_hashed string, account_sk string, transactions_num bigint",
+                  partition_by=("date",), cluster_by=("account_id_hashed",)),
         TableSpec("user_activity_daily", "date date, user_id_hashed string",
                   partition_by=("date",), cluster_by=("user_id_hashed",)),
         TableSpec("open_users_daily", "date_day date, user_id_hashed string",
@@ -178,6 +183,21 @@ class Warehouse:
         )
         return self.read(name)
 
+    def fold_in(self, name: str, batch: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Add ``batch`` to table ``name``; ``fold`` reduces the rows of each partition it touches."""
+        spec = TABLES[name]
+        fold_in(
+            self.spark,
+            self.path(name),
+            self._stored(name, batch),
+            fold,
+            partition_by=spec.partition_by[0],
+            schema=spec.schema,
+            staging=self.staging(name),
+            cluster_by=spec.cluster_by,
+        )
+        return self.read(name)
+
     def replace_since(self, name: str, batch: DataFrame, since) -> DataFrame:
         """Replace every partition of ``name`` from ``since`` on with ``batch``."""
         spec = TABLES[name]

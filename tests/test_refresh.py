@@ -9,6 +9,7 @@ import pytest
 import worked as W
 
 from ledgerspan.plans import build as B
+from ledgerspan.plans import jobs
 from ledgerspan.plans import metrics as X
 from ledgerspan.plans import model as M
 from ledgerspan.plans.warehouse import Warehouse
@@ -135,6 +136,20 @@ def test_replay_of_two_days(spark):
     assert sorted(map(tuple, history)) == [(W.d("2024-01-10"), 38), (W.d("2024-01-11"), 38)]
 
 
+def test_replay_job_runs_every_day_of_the_week(spark):
+    """Each day's count lands on the next morning, so only the last run can know the last count."""
+    source = new_run_dir(spark, "week_logs")
+    logs = W.raw_logs(spark, created=[("A1", "U1", "uk_retail", W.ts("2025-12-20 09:00:00"))], closed=[], reopened=[],
+                      transactions=[(W.d("2025-12-20"), "A1", 1)], loaded_at=W.ts("2025-12-21 06:00:00"))
+    for day in range(24, 31):
+        landed = W.raw_logs(spark, created=[], closed=[], reopened=[], transactions=[(W.d(f"2025-12-{day}"), "A1", 1)],
+                            loaded_at=W.ts(f"2025-12-{day + 1} 06:00:00"))
+        logs = {name: log.unionByName(landed[name]) for name, log in logs.items()}
+    W.write_logs(logs, source)
+    history = jobs.check_suite_history(spark, source).groupBy("run_date").count().collect()
+    assert sorted(map(tuple, history)) == [(W.d(f"2025-12-{day}"), 38) for day in range(25, 32)]
+
+
 def test_an_error_ends_the_build(spark, monkeypatch):
     def fail(*_):
         raise RuntimeError("no timeline")
