@@ -38,7 +38,7 @@ COVERED = 80
 SCALE = 2_000_000
 NO_LANGUAGE = "und"
 FILTER_BITS = 1 << 24
-#: So many phrases are held in a task before their counts are handed on.
+#: At most about so many phrases are held in a task before their counts are handed on.
 HELD = 1 << 20
 
 _BREAKS = ".,;:!?\n\v\f\r"
@@ -79,13 +79,13 @@ def _strings(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.Array
     return pa.StringArray.from_buffers(len(sizes), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(_LOWER[data[at]]))
 
 
-def _count_words(batches, frequent: np.ndarray):
+def _count_words(batches, frequent: tuple[np.ndarray, np.ndarray]):
     """(word, lang, text, n) for words that may be frequent; word and text are null for all words of a language."""
     for data, words, _, own, names in _spoken(batches):
         spoken = np.bincount(own[words.text], minlength=len(names))
         yield _words(np.zeros(len(names), np.int64), names, [None] * len(names), spoken, null=True)
         found, first, n = np.unique(words.hashes, return_index=True, return_counts=True)
-        known = may_hold(frequent, shingle_hashes(found, 1))
+        known = _may_be_frequent(frequent, shingle_hashes(found, 1))
         found, first, n = found[known], first[known], n[known]
         lang = pa.DictionaryArray.from_arrays(pa.array(own[words.text[first]], pa.int32()), pa.array(names, pa.string()))
         yield _words(found.view(np.int64), lang.cast(pa.string()), _strings(data, words.begins[first], words.ends[first]), n)
@@ -96,54 +96,82 @@ def _words(word: np.ndarray, lang, text, n: np.ndarray, null: bool = False) -> p
     return pa.RecordBatch.from_arrays(columns, ["word", "lang", "text", "n"])
 
 
-def _count_runs(batches, size: int, shorter: np.ndarray | None):
-    """(print, n): runs of ``size`` words, each as one number, whose shorter runs may both be frequent."""
-    held, total = [], 0
+def _may_be_frequent(filters: tuple[np.ndarray, np.ndarray], prints: np.ndarray) -> np.ndarray:
+    """Flags of ``prints`` that pass both filters, which look at different bits: few rare ones do."""
+    lower, upper = filters
+    return may_hold(lower, prints) & may_hold(upper, prints >> np.uint64(32))
+
 
-    def counted():
-        prints, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(n, pa.int64())], ["print", "n"])
+class _Held:
+    """Counts of rows of ``width`` numbers, held in a task until they are too many different ones.
+
+    Repeats are added up here, so a phrase is handed on once for many
+    occurrences and not again with every run of texts.
+    """
 
+    def __init__(self, width: int) -> None:
+        self.width = width
+        self._clear()
+
+    def _clear(self) -> None:
+        self.rows, self.n = np.zeros((0, self.width), np.uint64), np.zeros(0, np.int64)
+        self.fresh, self.waiting = [], 0
+
+    def add(self, rows: np.ndarray) -> bool:
+        """Count ``rows``; true if it is time to hand the counts on."""
+        self.fresh.append(rows)
+        self.waiting += len(rows)
+        if self.waiting >= HELD // 2:
+            self._merge()
+        return len(self.rows) >= HELD // 2
+
+    def _merge(self) -> None:
+        rows = np.concatenate([self.rows, *self.fresh])
+        n = np.concatenate([self.n, np.ones(self.waiting, np.int64)])
+        self.fresh, self.waiting = [], 0
+        if len(rows):
+            order = np.lexsort(rows.T[::-1])
+            rows = rows[order]
+            new = np.flatnonzero(np.concatenate(([True], (rows[1:] != rows[:-1]).any(axis=1))))
+            self.rows, self.n = rows[new], np.add.reduceat(n[order], new)
+
+    def take(self, names: list[str]) -> pa.RecordBatch:
+        """The counts so far, as columns ``names`` and n; a zero is a null.  Counting starts anew."""
+        self._merge()
+        columns = [pa.array(c.view(np.int64), mask=c == 0) for c in np.ascontiguousarray(self.rows.T)]
+        batch = pa.RecordBatch.from_arrays([*columns, pa.array(self.n)], [*names, "n"])
+        self._clear()
+        return batch
+
+
+def _count_runs(batches, size: int, shorter: tuple[np.ndarray, np.ndarray] | None):
+    """(print, n): runs of ``size`` words, each as one number, whose shorter runs may both be frequent."""
+    held = _Held(1)
     for _, words, pieces, _, _ in _spoken(batches):
         prints = shingle_hashes(words.hashes, size)
         if shorter is not None and len(prints):
-            known = may_hold(shorter, shingle_hashes(words.hashes, size - 1))
+            known = _may_be_frequent(shorter, shingle_hashes(words.hashes, size - 1))
             prints = prints[(pieces[size - 1 :] == pieces[: len(prints)]) & known[1:] & known[:-1]]
-        held.append(prints)
-        total += len(prints)
-        if total >= HELD:
-            yield counted()
-            held, total = [], 0
-    if total:
-        yield counted()
+        if held.add(prints[:, None]):
+            yield held.take(["print"])
+    yield held.take(["print"])
 
 
-def _count_phrases(batches, frequent: dict[int, np.ndarray]):
+def _count_phrases(batches, frequent: dict[int, tuple[np.ndarray, np.ndarray]]):
     """(w1, ..., n): phrases of two words or more that pass the filter of their size."""
-    held, total = [], 0
-
-    def counted():
-        rows = np.concatenate(held)
-        rows = rows[np.lexsort(rows.T[::-1])]
-        new = np.flatnonzero(np.concatenate(([True], (rows[1:] != rows[:-1]).any(axis=1))))
-        n = np.diff(np.concatenate((new, [len(rows)])))
-        words = [pa.array(c.view(np.int64), mask=c == 0) for c in np.ascontiguousarray(rows[new].T)]
-        return pa.RecordBatch.from_arrays([*words, pa.array(n, pa.int64())], [*_COLUMNS, "n"])
-
+    held = _Held(LONGEST)
     for _, words, pieces, _, _ in _spoken(batches):
+        full = False
         for size, known in frequent.items():
-            kept = may_hold(known, shingle_hashes(words.hashes, size))
+            kept = _may_be_frequent(known, shingle_hashes(words.hashes, size))
             at = np.flatnonzero(kept & (pieces[size - 1 :] == pieces[: len(kept)]))
             rows = np.zeros((len(at), LONGEST), dtype=np.uint64)
             for k in range(size):
                 rows[:, k] = words.hashes[at + k]
-            held.append(rows)
-            total += len(rows)
-        if total >= HELD:
-            yield counted()
-            held, total = [], 0
-    if total:
-        yield counted()
+            full = held.add(rows)
+        if full:
+            yield held.take(_COLUMNS)
+    yield held.take(_COLUMNS)
 
 
 def _with_parts(phrases: DataFrame, words: list[str], counts: str) -> DataFrame:
@@ -179,10 +207,11 @@ def count_phrases(docs: DataFrame, least: int = LEAST) -> tuple[DataFrame, DataF
     """
     texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"))
 
-    def frequent(size: int, shorter: np.ndarray | None) -> np.ndarray:
+    def frequent(size: int, shorter: tuple[np.ndarray, np.ndarray] | None) -> tuple[np.ndarray, np.ndarray]:
         prints = texts.mapInArrow(lambda batches: _count_runs(batches, size, shorter), "print bigint, n bigint")
         prints = prints.groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        return key_filter(stored(prints, f"frequent-runs-of-{size}"), "print", FILTER_BITS)
+        prints = stored(prints, f"frequent-runs-of-{size}").withColumn("upper", F.shiftrightunsigned("print", 32))
+        return key_filter(prints, "print", FILTER_BITS), key_filter(prints, "upper", FILTER_BITS)
 
     known = frequent(1, None)
     longer, last = {}, known
