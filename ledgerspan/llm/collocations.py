@@ -38,6 +38,8 @@ COVERED = 80
 SCALE = 2_000_000
 NO_LANGUAGE = "und"
 FILTER_BITS = 1 << 24
+#: The phrases of a language are ranked in so many parts first, then the best of each part together.
+PARTS = 256
 #: At most about so many phrases are held in a task before their counts are handed on.
 HELD = 1 << 20
 
@@ -258,7 +260,8 @@ def find_collocations(docs: DataFrame, top: int, least: int = LEAST) -> DataFram
         phrases = phrases.join(own, column, "inner" if i == 0 else "left")
     phrase = F.concat_ws(" ", *[f"t{i}" for i in range(LONGEST)])
     found = phrases.select("lang", phrase.alias("phrase"), "a", "best.l", "best.r", "best.score")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    found = found.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+    for part in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(PARTS))], ["lang"]):
+        order = Window.partitionBy(*part).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        found = found.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
     totals = words.where("word is null").select("lang", "n")
     return found.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
