@@ -8,19 +8,20 @@ they extend, so both passes also see the most frequent extension.
 
 Only phrases of ``least`` occurrences matter, and all parts of such a phrase are
 as frequent.  So words are counted first, then pairs of frequent words, and so
-on, each as one number; only phrases found frequent are then counted word by
-word.  Filters of fixed size keep most rare phrases from being shuffled;
-whatever they let pass is counted exactly.
+on, each as one number; only phrases found frequent are then spelled out, by a
+few texts each instead of all that hold them.  Filters of fixed size keep most
+rare phrases from being shuffled; whatever they let pass is counted exactly.
 
-Words stand for themselves as 64-bit numbers (:mod:`text_arrays`), which differ
-between languages; two words of a corpus share one with a probability of about
-2**-64 times their number.
+Words and phrases stand for themselves as 64-bit numbers (:mod:`text_arrays`),
+which differ between languages; one shares its number with another of the corpus
+with a probability of about 2**-64 times their number.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -104,25 +105,33 @@ def _may_be_frequent(filters: tuple[np.ndarray, np.ndarray], prints: np.ndarray)
     return may_hold(lower, prints) & may_hold(upper, prints >> np.uint64(32))
 
 
+def _marks(words: Words) -> np.ndarray:
+    """For each word a number from 1 to 65,536 that depends on the words of its text alone."""
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words.hashes, dtype=np.uint64)))
+    marks = mixed(total[words.bounds[1:]] - total[words.bounds[:-1]]) & np.uint64(0xFFFF)
+    return marks[words.text] + np.uint64(1)
+
+
 class _Held:
-    """Counts of rows of ``width`` numbers, held in a task until they are too many different ones.
+    """Phrases counted in a task until they are too many different ones.
 
-    Repeats are added up here, so a phrase is handed on once for many
-    occurrences and not again with every run of texts.
+    A row is the number of a phrase and further columns, of which the smallest
+    values stay.  Repeats are added up here, so a phrase is handed on once for
+    many occurrences and not again with every run of texts.
     """
 
-    def __init__(self, width: int) -> None:
-        self.width = width
+    def __init__(self, names: list[str]) -> None:
+        self.names = names
         self._clear()
 
     def _clear(self) -> None:
-        self.rows, self.n = np.zeros((0, self.width), np.uint64), np.zeros(0, np.int64)
+        self.rows, self.n = np.zeros((0, len(self.names)), np.uint64), np.zeros(0, np.int64)
         self.fresh, self.waiting = [], 0
 
-    def add(self, rows: np.ndarray) -> bool:
-        """Count ``rows``; true if it is time to hand the counts on."""
-        self.fresh.append(rows)
-        self.waiting += len(rows)
+    def add(self, *columns: np.ndarray) -> bool:
+        """Count one row per phrase; true if it is time to hand the counts on."""
+        self.fresh.append(np.stack(columns, axis=1))
+        self.waiting += len(columns[0])
         if self.waiting >= HELD // 2:
             self._merge()
         return len(self.rows) >= HELD // 2
@@ -132,48 +141,59 @@ class _Held:
         n = np.concatenate([self.n, np.ones(self.waiting, np.int64)])
         self.fresh, self.waiting = [], 0
         if len(rows):
-            order = np.lexsort(rows.T[::-1])
+            order = np.argsort(rows[:, 0])
             rows = rows[order]
-            new = np.flatnonzero(np.concatenate(([True], (rows[1:] != rows[:-1]).any(axis=1))))
-            self.rows, self.n = rows[new], np.add.reduceat(n[order], new)
+            new = np.flatnonzero(np.concatenate(([True], rows[1:, 0] != rows[:-1, 0])))
+            self.rows, self.n = np.minimum.reduceat(rows, new, axis=0), np.add.reduceat(n[order], new)
 
-    def take(self, names: list[str]) -> pa.RecordBatch:
-        """The counts so far, as columns ``names`` and n; a zero is a null.  Counting starts anew."""
+    def take(self) -> pa.RecordBatch:
+        """The rows so far with their counts n; a zero is a null.  Counting starts anew."""
         self._merge()
         columns = [pa.array(c.view(np.int64), mask=c == 0) for c in np.ascontiguousarray(self.rows.T)]
-        batch = pa.RecordBatch.from_arrays([*columns, pa.array(self.n)], [*names, "n"])
+        batch = pa.RecordBatch.from_arrays([*columns, pa.array(self.n)], [*self.names, "n"])
         self._clear()
         return batch
 
 
 def _count_runs(batches, size: int, shorter: tuple[np.ndarray, np.ndarray] | None):
-    """(print, n): runs of ``size`` words, each as one number, whose shorter runs may both be frequent."""
-    held = _Held(1)
+    """(print, mark, n): runs of ``size`` words, each as one number, whose shorter runs may both be frequent.
+
+    mark is the smallest of the texts that hold the run.
+    """
+    held = _Held(["print", "mark"])
     for _, words, pieces, _, _ in _spoken(batches):
         prints = shingle_hashes(words.hashes, size)
+        marks = _marks(words)[: len(prints)]
         if shorter is not None and len(prints):
             known = _may_be_frequent(shorter, shingle_hashes(words.hashes, size - 1))
-            prints = prints[(pieces[size - 1 :] == pieces[: len(prints)]) & known[1:] & known[:-1]]
-        if held.add(prints[:, None]):
-            yield held.take(["print"])
-    yield held.take(["print"])
+            kept = (pieces[size - 1 :] == pieces[: len(prints)]) & known[1:] & known[:-1]
+            prints, marks = prints[kept], marks[kept]
+        if held.add(prints, marks):
+            yield held.take()
+    yield held.take()
 
 
-def _count_phrases(batches, frequent: dict[int, tuple[np.ndarray, np.ndarray]]):
-    """(w1, ..., n): phrases of two words or more that pass the filter of their size."""
-    held = _Held(LONGEST)
+def _spell_phrases(batches, marked: dict[int, tuple[np.ndarray, np.ndarray]]):
+    """(print, w1, ..., n): the words of phrases whose number and mark pass the filter of their size."""
+    held = _Held(["print", *_COLUMNS])
     for _, words, pieces, _, _ in _spoken(batches):
-        full = False
-        for size, known in frequent.items():
-            kept = _may_be_frequent(known, shingle_hashes(words.hashes, size))
-            at = np.flatnonzero(kept & (pieces[size - 1 :] == pieces[: len(kept)]))
-            rows = np.zeros((len(at), LONGEST), dtype=np.uint64)
-            for k in range(size):
-                rows[:, k] = words.hashes[at + k]
-            full = held.add(rows)
+        marks, full = _marks(words), False
+        for size, known in marked.items():
+            prints = shingle_hashes(words.hashes, size)
+            kept = _may_be_frequent(known, _marked(prints, marks[: len(prints)]))
+            at = np.flatnonzero(kept & (pieces[size - 1 :] == pieces[: len(prints)]))
+            spelled = [words.hashes[at + k] if k < size else np.zeros(len(at), np.uint64) for k in range(LONGEST)]
+            full = held.add(prints[at], *spelled)
         if full:
-            yield held.take(_COLUMNS)
-    yield held.take(_COLUMNS)
+            yield held.take()
+    yield held.take()
+
+
+def _marked(prints, marks):
+    """One number for a phrase and a mark, from arrays or columns; the mark changes both halves."""
+    if isinstance(prints, Column):
+        return prints.bitwiseXOR(marks).bitwiseXOR(F.shiftleft(marks, 32))
+    return prints ^ marks ^ (marks << np.uint64(32))
 
 
 def _with_parts(phrases: DataFrame, words: list[str], counts: str) -> DataFrame:
@@ -209,21 +229,27 @@ def count_phrases(docs: DataFrame, least: int = LEAST) -> tuple[DataFrame, DataF
     """
     texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"))
 
-    def frequent(size: int, shorter: tuple[np.ndarray, np.ndarray] | None) -> tuple[np.ndarray, np.ndarray]:
-        prints = texts.mapInArrow(lambda batches: _count_runs(batches, size, shorter), "print bigint, n bigint")
-        prints = prints.groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        prints = stored(prints, f"frequent-runs-of-{size}").withColumn("upper", F.shiftrightunsigned("print", 32))
-        return key_filter(prints, "print", FILTER_BITS), key_filter(prints, "upper", FILTER_BITS)
+    def filters(keys: DataFrame, key: Column) -> tuple[np.ndarray, np.ndarray]:
+        keys = keys.select(key.alias("lower"), F.shiftrightunsigned(key, 32).alias("upper"))
+        return key_filter(keys, "lower", FILTER_BITS), key_filter(keys, "upper", FILTER_BITS)
+
+    def frequent(size: int, shorter: tuple[np.ndarray, np.ndarray] | None) -> DataFrame:
+        runs = texts.mapInArrow(lambda batches: _count_runs(batches, size, shorter), "print bigint, mark bigint, n bigint")
+        runs = runs.groupBy("print").agg(F.min("mark").alias("mark"), F.sum("n").alias("n")).where(F.col("n") >= least)
+        return stored(runs, f"frequent-runs-of-{size}")
 
-    known = frequent(1, None)
-    longer, last = {}, known
+    known = last = filters(frequent(1, None), F.col("print"))
+    runs, marked = [], {}
     for size in range(2, LONGEST + 1):
-        longer[size] = last = frequent(size, last)
+        runs.append(frequent(size, last))
+        last = filters(runs[-1], F.col("print"))
+        marked[size] = filters(runs[-1], _marked(F.col("print"), F.col("mark")))
     words = texts.mapInArrow(lambda batches: _count_words(batches, known), _TYPES).groupBy("word", "lang", "text").agg(F.sum("n").alias("n"))
     words = stored(words.where(F.col("word").isNull() | (F.col("n") >= least)), "words")
-    schema = ", ".join(f"{c} bigint" for c in [*_COLUMNS, "n"])
-    phrases = texts.mapInArrow(lambda batches: _count_phrases(batches, longer), schema)
-    phrases = phrases.groupBy(*_COLUMNS).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    schema = ", ".join(f"{c} bigint" for c in ["print", *_COLUMNS, "n"])
+    spelled = texts.mapInArrow(lambda batches: _spell_phrases(batches, marked), schema).drop("n")
+    counted = reduce(DataFrame.unionByName, runs).select("print", "n")
+    phrases = spelled.groupBy("print").agg(*[F.min(c).alias(c) for c in _COLUMNS]).join(counted, "print").drop("print")
     single = words.where("word is not null").select(F.col("word").alias("w1"), *[F.lit(None).cast("long").alias(c) for c in _COLUMNS[1:]], "n")
     size = sum((F.col(c).isNotNull().cast("int") for c in _COLUMNS[1:]), F.lit(1))
     return words, stored(phrases.unionByName(single).withColumn("size", size), "phrases")
