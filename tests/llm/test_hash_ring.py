@@ -2,7 +2,38 @@
 
 from pyspark.sql import functions as F
 
-from ledgerspan.llm.hash_ring import assign_shards
+from ledgerspan.llm.hash_ring import PLACES, _ring, assign_shards
+
+
+def _walked(places, ring, shards):
+    """The shard and slot of each row, from walking the ring row by row; ``places`` has them in order."""
+    room = [len(places) // shards + (s < len(places) % shards) for s in range(shards)]
+    filled, found = [0] * shards, {}
+    waiting = [(row, next((i for i, node in enumerate(ring) if node[0] >= place), 0)) for row, place in enumerate(places)]
+    while waiting:
+        turned_away = []
+        for row, at in waiting:
+            shard = ring[at][1]
+            if filled[shard] < room[shard]:
+                found[row] = (shard, filled[shard])
+                filled[shard] += 1
+            else:
+                turned_away.append((row, at))
+        waiting = []
+        for row, at in turned_away:
+            while filled[ring[at][1]] == room[ring[at][1]]:
+                at = (at + 1) % len(ring)
+            waiting.append((row, at))
+    return [found[row] for row in range(len(places))]
+
+
+def test_same_as_walking_row_by_row(spark):
+    # A third of the rows share one key, so their shard and those after it overflow.
+    rows = spark.range(1_500).select(F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("key"), "id")
+    hashed = F.xxhash64("key")
+    placed = assign_shards(rows, ["key"], 6).withColumn("place", F.pmod(hashed, F.lit(PLACES)))
+    placed = placed.orderBy("place", hashed, "id").collect()
+    assert [(r.shard, r.slot) for r in placed] == _walked([r.place for r in placed], _ring(rows, 6), 6)
 
 
 def test_even_shards_and_few_moves(spark):
