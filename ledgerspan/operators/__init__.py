@@ -8,6 +8,7 @@ from ledgerspan.operators.intervals import (
     coverage_changes,
     disjoint_intervals,
     expand_days,
+    expand_days_in_place,
     running_segments,
     totals_on_days,
 )
@@ -31,6 +32,7 @@ __all__ = [
     "distinct_rows",
     "event_timeline",
     "expand_days",
+    "expand_days_in_place",
     "first_per_key",
     "max_per_key",
     "next_end_after_start",
