@@ -6,6 +6,7 @@ import datetime as dt
 
 from ledgerspan.operators import checks as C
 from ledgerspan.operators.day_sets import repeated_days
+from ledgerspan.plans.analytics import open_users_drift
 
 SCHEMA = "date_day date, user_id_hashed string"
 DAY, USER = "date_day", ["user_id_hashed"]
@@ -31,3 +32,12 @@ def test_repeated_days_are_those_of_a_plain_count(spark):
     for table in _tables(spark):
         found = sorted(map(str, repeated_days(table, DAY, USER).collect()))
         assert found and found == sorted(map(str, C.unique_combination(table, [DAY, *USER]).collect()))
+
+
+def test_drift_lists_each_differing_day(spark):
+    first = dt.date(2020, 1, 1)
+    stored = _rows(spark, _stretch("A", first, 100) + _stretch("B", first, 3))
+    rebuilt = _rows(spark, _stretch("A", first, 99) + _stretch("C", first, 1))
+    assert sorted(map(tuple, open_users_drift(stored, rebuilt).collect())) == [
+        (first, 1, 1), (dt.date(2020, 1, 2), 1, 0), (dt.date(2020, 1, 3), 1, 0), (dt.date(2020, 4, 9), 1, 0)
+    ]
