@@ -7,6 +7,7 @@ import datetime as dt
 from ledgerspan.operators import checks as C
 from ledgerspan.operators.day_sets import repeated_days
 from ledgerspan.plans.analytics import open_users_drift
+from ledgerspan.plans.release import day_changes, row_changes
 
 SCHEMA = "date_day date, user_id_hashed string"
 DAY, USER = "date_day", ["user_id_hashed"]
@@ -34,6 +35,12 @@ def test_repeated_days_are_those_of_a_plain_count(spark):
         assert found and found == sorted(map(str, C.unique_combination(table, [DAY, *USER]).collect()))
 
 
+def test_release_counts_of_day_sets_are_those_of_rows(spark):
+    old, new = _tables(spark)
+    for a, b in ((old, new), (new, old), (old.distinct(), new.distinct()), (old, old), (old.limit(0), new)):
+        assert day_changes("t", a, b, DAY, USER).collect() == row_changes("t", a, b).collect()
+
+
 def test_drift_lists_each_differing_day(spark):
     first = dt.date(2020, 1, 1)
     stored = _rows(spark, _stretch("A", first, 100) + _stretch("B", first, 3))
