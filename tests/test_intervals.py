@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -104,6 +105,12 @@ def test_both_covered_matches_brute_force(spark, seed):
     assert got == {d: len(ca.get(d, set()) & cb.get(d, set())) for d in all_days(50)}
 
 
+def test_both_covered_moves_intervals_once_and_uncut(spark):
+    a = spark.createDataFrame([("u", BASE, BASE)], "entity string, start date, end date")
+    plan = both_covered_changes(a, a, ["entity"], "start", "end", unique_starts=True)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(entity#\d+, day#\d+", plan)
+
+
 def test_grouped_segments_match_brute_force(spark):
     rows = random_intervals(7, 400, 20, 60)
     df = spark.createDataFrame(rows, SCHEMA)
