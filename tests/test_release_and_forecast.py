@@ -41,6 +41,19 @@ def test_late_close_changes_the_keys_of_stored_counts(spark):
         assert len(rows) == len(expected) and set(map(tuple, rows)) == expected
 
 
+def test_counts_are_moved_once_to_get_their_keys(spark):
+    """Counts meet the periods of their account and are not grouped again; rows of other accounts stay where they are read."""
+    raw = W.raw_logs(spark)
+    counts = spark.createDataFrame([(W.d("2024-01-02"), f"A{n}", 1) for n in range(500)],
+                                   "date date, account_id_hashed string, transactions_num bigint")
+    keyed = keyed_counts.with_period_key(counts, dimension(raw))
+    assert "hashpartitioning(date" not in keyed._jdf.queryExecution().executedPlan().toString()
+    assert keyed.count() == 500
+    one = counts.where("account_id_hashed = 'A7'").select("account_id_hashed")
+    left = [r.account_id_hashed for r in keyed_counts.near(counts, one).collect()]
+    assert "A7" in left and len(left) < 5
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_refreshed_keys_equal_those_of_a_full_build(spark, data_root, folder):
     source = f"{data_root}/{folder}"
