@@ -9,6 +9,7 @@ from ledgerspan.sources.schemas import (
     SOURCES,
 )
 from ledgerspan.sources.tables import (
+    deal_by_day,
     describe,
     described_schema,
     drop_pending,
@@ -31,6 +32,7 @@ __all__ = [
     "ACCOUNT_REOPENED",
     "ACCOUNT_TRANSACTIONS",
     "SOURCES",
+    "deal_by_day",
     "describe",
     "described_schema",
     "drop_pending",

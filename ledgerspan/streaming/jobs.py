@@ -64,10 +64,12 @@ class LiveTable:
 
     ``part`` is the column that says which part of the table a row lives in; it
     is a function of the key, and only parts that a batch touches are rewritten.
+    ``in_place``: ``fold`` groups by ``part`` too, so it can run in the tasks that
+    write the parts.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str, schema: str, part: str,
-                 fold: Callable[[DataFrame], DataFrame]):
+                 fold: Callable[[DataFrame], DataFrame], in_place: bool = False):
         self.spark = spark
         self.path = f"{root}/{name}"
         self.staging = f"{root}/_staging/{name}"
@@ -75,11 +77,12 @@ class LiveTable:
         self.schema = T._parse_datatype_string(schema)
         self.part = part
         self.fold = fold
+        self.in_place = in_place
 
     def merge(self, batch: DataFrame) -> list:
         """Fold ``batch`` into the table; returns the parts it touched."""
         return fold_in(self.spark, self.path, batch, self.fold, partition_by=self.part, schema=self.schema,
-                       staging=self.staging)
+                       staging=self.staging, in_place=self.in_place)
 
     def read(self) -> DataFrame:
         """The table as it stands; empty before its first batch."""
@@ -139,7 +142,7 @@ def stream_stage_lifecycle(spark: SparkSession, source_dir: str, root: str | Non
 def _staged_transactions(spark: SparkSession, root: str) -> LiveTable:
     """Staged counts by day, keeping the largest count per (date, account)."""
     schema = "date date, account_id_hashed string, transactions_num bigint"
-    return LiveTable(spark, root, "stage_transactions", schema, "date", M.stage_transactions)
+    return LiveTable(spark, root, "stage_transactions", schema, "date", M.stage_transactions, in_place=True)
 
 
 def stream_stage_transactions(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import worked as W
 from compare import same_rows
+from pyspark.sql import functions as F
 
 from ledgerspan import streaming as S
 from ledgerspan.plans import jobs
@@ -77,3 +78,20 @@ def test_all_jobs_resume_after_a_restart(spark):
     for name in ("state", "events"):
         ok, msg = same_rows(results[name], rows(jobs_by_name[name](spark, folder)))
         assert ok, msg
+
+
+def test_landed_counts_are_folded_by_the_tasks_that_write_their_days(spark):
+    """Every day of a staged copy lies in one file, so writing it by day moves nothing."""
+    counts = [(W.d(f"2024-01-{n % 28 + 1:02d}"), f"A{n % 90}", n) for n in range(1000)]
+    folder = W.write_logs(W.raw_logs(spark, transactions=counts), new_run_dir(spark, "stream_days"))
+    root = new_run_dir(spark, "stream_days_state")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        staged = S.stream_stage_transactions(spark, folder, root)
+    finally:
+        spark.conf.unset(setting)
+    assert staged.count() == len({(day, account) for day, account, _ in counts})
+    copy = spark.read.parquet(f"{root}/_staging/stage_transactions/*").withColumn("file", F.input_file_name())
+    assert copy.select("file").distinct().count() > 1
+    assert copy.groupBy("date").agg(F.count_distinct("file").alias("n")).where("n > 1").count() == 0
