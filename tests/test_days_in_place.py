@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from ledgerspan.operators.intervals import PIECE_DAYS, expand_days, expand_days_in_place
+from ledgerspan.sources import deal_by_day
 
 
 def test_days_are_expanded_where_they_are_written(spark, monkeypatch):
@@ -25,3 +26,11 @@ def test_days_are_expanded_where_they_are_written(spark, monkeypatch):
     split = expand_days_in_place(stretches, "start", "end", "day")
     assert sorted(split.collect()) == sorted(days.collect())
     assert split.rdd.getNumPartitions() > stretches.count() * 100 // PIECE_DAYS // 50
+
+
+def test_repeated_rows_are_dropped_where_their_day_is_written(spark):
+    rows = [(dt.date(2024, 1, n % 20 + 1), f"u{n % 7}") for n in range(400)] + [(None, "u1")] * 2 + [(dt.date(2024, 1, 1), None)] * 2
+    pairs = spark.createDataFrame(rows, "date date, user string")
+    dealt = deal_by_day(pairs, "date", "user")
+    assert dealt._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted(map(str, dealt.collect())) == sorted(map(str, pairs.distinct().collect()))
