@@ -48,3 +48,23 @@ def test_drift_lists_each_differing_day(spark):
     assert sorted(map(tuple, open_users_drift(stored, rebuilt).collect())) == [
         (first, 1, 1), (dt.date(2020, 1, 2), 1, 0), (dt.date(2020, 1, 3), 1, 0), (dt.date(2020, 4, 9), 1, 0)
     ]
+
+
+def test_repeats_are_sought_by_short_hashes(spark, monkeypatch):
+    """Long ids are not shuffled to find repeated days, and entities of one hash are told apart."""
+    from ledgerspan.operators import day_sets
+
+    plans = []
+    write = day_sets.stored
+
+    def keep_plan(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(day_sets, "stored", keep_plan)
+    table = _tables(spark)[0]
+    assert repeated_days(table, DAY, USER).count() == 2
+    groups = [line for line in plans[0].splitlines() if "Aggregate [" in line]
+    assert groups and not any("user_id_hashed" in line.split("], [")[0] for line in groups)
+    monkeypatch.setattr(day_sets.F, "xxhash64", lambda *_: day_sets.F.lit(7).cast("long"))
+    assert repeated_days(table, DAY, USER).count() == 2
