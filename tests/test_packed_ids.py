@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from ledgerspan.functions import packed_id, unpacked_id
+from ledgerspan.plans import metrics as X
 from ledgerspan.plans import model as M
 
 
@@ -18,9 +19,11 @@ def test_packed_ids_come_back_and_hashes_take_half_the_room(spark):
     assert len(rows[0].p) == 17
 
 
-def test_staging_moves_packed_ids(spark):
-    """The shuffle of the counts carries ids as bytes."""
+def test_staging_and_activity_move_packed_ids(spark):
+    """Every shuffle of the counts, and of the windows of active users, carries ids as bytes."""
     logs = spark.createDataFrame([(dt.date(2024, 1, 1), "00ff" * 8, 1)], "date date, account_id_hashed string, transactions_num long")
-    before_shuffle = M.stage_transactions(logs)._jdf.queryExecution().executedPlan().toString().rpartition("Exchange hashpartitioning")[2]
-    assert "unhex" in before_shuffle
+    activity = spark.createDataFrame([(dt.date(2024, 1, 1), "00ff" * 8)], "date date, user_id_hashed string")
+    for df in (M.stage_transactions(logs), X.rolling_changes(activity)):
+        before_shuffle = df._jdf.queryExecution().executedPlan().toString().rpartition("Exchange hashpartitioning")[2]
+        assert "unhex" in before_shuffle
     assert M.stage_transactions(logs).collect() == logs.collect()
