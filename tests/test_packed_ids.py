@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from ledgerspan.functions import packed_id, unpacked_id
+from ledgerspan.operators import checks as C
 from ledgerspan.plans import metrics as X
 from ledgerspan.plans import model as M
 
@@ -19,6 +20,13 @@ def test_packed_ids_come_back_and_hashes_take_half_the_room(spark):
     assert len(rows[0].p) == 17
 
 
+def test_repeated_combinations_keep_their_text(spark):
+    rows = [("AB", 1), ("AB", 1), ("ab", 1), ("ab", 2), (None, 3), (None, 3)]
+    found = C.unique_combination(spark.createDataFrame(rows, "id string, n int"), ["id", "n"])
+    assert sorted(map(tuple, found.collect()), key=str) == [("AB", 1, 2), (None, 3, 2)]
+    assert found.columns == ["id", "n", "row_count"]
+
+
 def test_staging_and_activity_move_packed_ids(spark):
     """Every shuffle of the counts, and of the windows of active users, carries ids as bytes."""
     logs = spark.createDataFrame([(dt.date(2024, 1, 1), "00ff" * 8, 1)], "date date, account_id_hashed string, transactions_num long")
