@@ -150,6 +150,21 @@ def test_replay_job_runs_every_day_of_the_week(spark):
     assert sorted(map(tuple, history)) == [(W.d(f"2025-12-{day}"), 38) for day in range(25, 32)]
 
 
+def test_drift_job_rebuilds_every_day_from_the_tables_of_the_run(spark, monkeypatch):
+    """A count that landed long after its day is in the rebuilt fact only; activity is derived for the state and the run."""
+    source, derived, derive = new_run_dir(spark, "drift_logs"), [], M.user_activity_daily
+    first = W.raw_logs(spark, created=[("A1", "U1", "uk_retail", W.ts("2025-10-01 09:00:00"))], closed=[], reopened=[],
+                       transactions=[(W.d("2025-10-05"), "A1", 1)], loaded_at=W.ts("2025-10-06 06:00:00"))
+    late = W.raw_logs(spark, created=[], closed=[], reopened=[], loaded_at=W.ts("2025-12-31 06:00:00"),
+                      transactions=[(W.d("2025-11-01"), "A1", 1), (W.d("2025-12-30"), "A1", 1)])
+    W.write_logs({name: log.unionByName(late[name]) for name, log in first.items()}, source)
+    monkeypatch.setattr(M, "user_activity_daily", lambda *a, **k: derived.append(1) or derive(*a, **k))
+    drift = {r.date_day: (r.stored_seven_day_active_users, r.rebuilt_seven_day_active_users)
+             for r in jobs.refresh_drift_report(spark, source).collect()}
+    assert drift == {W.d(f"2025-11-{n:02d}"): (0, 1) for n in range(1, 8)}
+    assert len(derived) == 2
+
+
 def test_an_error_ends_the_build(spark, monkeypatch):
     def fail(*_):
         raise RuntimeError("no timeline")
